@@ -1,0 +1,48 @@
+"""The few file-system calls that Spark's readers and writers don't offer."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on the cluster's file system, local or not."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        file_system, path = self._hadoop()
+        return file_system.exists(path)
+
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        file_system, path = self._hadoop()
+        if not file_system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the `column=value` folders in this one."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
+    def create(self) -> None:
+        file_system, path = self._hadoop()
+        file_system.mkdirs(path)
+
+    def rename_to(self, target: "Folder") -> None:
+        """Give the folder a new name in one step. The name must be free."""
+        file_system, source = self._hadoop()
+        _, destination = target._hadoop()
+        if file_system.exists(destination):
+            raise FileExistsError(target.path)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def _hadoop(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

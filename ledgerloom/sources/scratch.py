@@ -1,0 +1,37 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in this application's part of the shared checkpoint folder."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/ledgerloom-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, write them to scratch and read them back.
+
+    This cuts the lineage as a checkpoint does, and being Parquet the result also has a known size and
+    lets later steps read only the columns they need.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    return context.getCheckpointDir()
