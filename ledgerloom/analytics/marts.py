@@ -1,8 +1,6 @@
 """Pre-aggregated tables for dashboards."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import gross_value, net_value, transaction_count
@@ -10,39 +8,65 @@ from ledgerloom.model import MONEY_TOTAL
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.warehouse.star import Star
 
-ATTRIBUTES = ("month_start", "province", "product_type", "channel")
-_PROVINCE_BIT = 4
+# The attributes of the summary, each with the bit that marks it as rolled up.
+ROLLUP_BITS = {"month_start": 8, "province": 4, "product_type": 2, "channel": 1}
 
+# The attributes that vary within a customer. Every subset of them is a prefix of one of the sort orders.
+_VARYING = ("month_start", "product_type", "channel")
+_SORT_ORDERS = (_VARYING, ("product_type", "channel"), ("channel", "month_start"))
 
-def transaction_summary(star: Star) -> DataFrame:
-    """Transactions, different customers and value for every subset of the four attributes.
 
-    `rollup_mask` has a bit for each attribute that is rolled up: 8, 4, 2 and 1 in the order above.
+def transaction_summary(star: Star) -> DataFrame:
+    """Transactions, different customers and value for each of the 16 subsets of the four attributes.
 
-    A customer lives in one province, so counts of customers add up over provinces. Only the eight subsets
-    of the other attributes are therefore worked out per customer, and province is rolled up from those.
+    A cube with a distinct count would shuffle every transaction 16 times. Instead, one of a customer's
+    cells in each group is marked. The marks add up like any other measure, so only the finest groups,
+    which are few, have to be cubed.
     """
-    facts = star.dated(star.transactions).withColumn("month_start", F.trunc("full_date", "month"))
-    for dimension, key, attribute in [
-        (star.accounts, "product_key", "product_type"),
-        (star.clients, "client_key", "province"),
-    ]:
-        facts = skew_safe_join(facts, dimension.select(key, attribute), [key], keys_like=star.transactions)
-
-    varying = [name for name in ATTRIBUTES if name != "province"]
-    subsets = [subset for size in range(len(varying) + 1) for subset in combinations(varying, size)]
-    per_customer = facts.groupingSets(
-        [["client_key", "province", *subset] for subset in subsets], "client_key", *ATTRIBUTES
-    ).agg(F.grouping_id().alias("mask"), transaction_count(), net_value(), gross_value())
-
-    measures = {
-        "transactions": F.sum("transactions"),
-        "customers": F.count("*"),
-        "net_value": F.sum("net_value").cast(MONEY_TOTAL),
-        "gross_value": F.sum("gross_value").cast(MONEY_TOTAL),
-    }
-    summary = per_customer.groupingSets([["mask", *ATTRIBUTES], ["mask", *varying]], "mask", *ATTRIBUTES).agg(
-        F.grouping("province").alias("all_provinces"), *(value.alias(name) for name, value in measures.items())
+    marks = _customer_marks()
+    measures = ["transactions", "net_value", "gross_value", *(f"customers_{mask}" for mask in marks)]
+    totals = [F.sum(name).alias(name) for name in measures]
+    cube = (
+        _customer_cells(star)
+        .withColumns({f"customers_{mask}": mark for mask, mark in marks.items()})
+        .groupBy(*ROLLUP_BITS)
+        .agg(*totals)
+        .cube(*ROLLUP_BITS)
+        .agg(F.grouping_id().cast("int").alias("rollup_mask"), *totals)
     )
-    rollup_mask = F.col("mask") + F.col("all_provinces") * _PROVINCE_BIT
-    return summary.select(rollup_mask.cast("int").alias("rollup_mask"), *ATTRIBUTES, *measures)
+    mask_within_customer = F.col("rollup_mask").bitwiseAND(~ROLLUP_BITS["province"])
+    customers = F.coalesce(*(F.when(mask_within_customer == mask, F.col(f"customers_{mask}")) for mask in marks))
+    return cube.select(
+        "rollup_mask",
+        *ROLLUP_BITS,
+        "transactions",
+        customers.alias("customers"),
+        F.col("net_value").cast(MONEY_TOTAL),
+        F.col("gross_value").cast(MONEY_TOTAL),
+    )
+
+
+def _customer_cells(star: Star) -> DataFrame:
+    """One row per customer, month, product type and channel, which bounds the rows of a busy customer."""
+    month = F.trunc("full_date", "month").alias("month_start")
+    facts = star.dated(star.transactions).select("client_key", "product_key", month, "channel", "amount")
+    types = star.accounts.select("product_key", "product_type")
+    return (
+        skew_safe_join(facts, types, ["product_key"], keys_like=star.transactions)
+        .groupBy("client_key", *_VARYING)
+        .agg(transaction_count(), net_value(), gross_value())
+        .join(star.clients.select("client_key", "province"), "client_key")
+    )
+
+
+def _customer_marks() -> dict[int, Column]:
+    """By rollup mask of the varying attributes: 1 on a customer's first cell in each group, else 0."""
+    marks = {}
+    for order in _SORT_ORDERS:
+        sorted_cells = Window.partitionBy("client_key").orderBy(*order)
+        for length in range(len(order) + 1):
+            kept = order[:length]
+            mask = sum(ROLLUP_BITS[name] for name in _VARYING if name not in kept)
+            group = F.struct("client_key", *kept)
+            marks.setdefault(mask, (~F.lag(group).over(sorted_cells).eqNullSafe(group)).cast("int"))
+    return marks

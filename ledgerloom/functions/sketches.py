@@ -8,8 +8,5 @@ _LOG_REGISTERS = 14
 
 
 def distinct_sketch(name: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the column's non-null values, of any type.
-
-    Values are hashed first, because the sketch would otherwise pass over empty strings.
-    """
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _LOG_REGISTERS)
+    """Aggregate: a HyperLogLog sketch of the non-null values of an integer column."""
+    return F.hll_sketch_agg(name, _LOG_REGISTERS)

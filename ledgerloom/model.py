@@ -102,6 +102,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def attributes(self) -> list[str]:
+        """All columns but the key."""
+        return [name for name in self.columns if name != self.key]
+
     @property
     def unique(self) -> list[str]:
         return [column for column in (self.key, self.business_key) if column]

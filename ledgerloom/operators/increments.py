@@ -1,28 +1,41 @@
 """Telling new rows from ones seen before, for tables whose rows are identified by their content."""
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.operators.joins import is_small, skew_safe_join
 
-_BEFORE_ANY_BATCH = (datetime.date.min - datetime.date(1970, 1, 1)).days - 1
+# The most identities whose 8-byte hashes are broadcast.
+BROADCAST_IDENTITIES = 1_000_000
 
+# When stored rows arrived, in days since 1970: before any batch.
+_LONG_AGO = -(2**31)
 
-def mark_seen(rows: DataFrame, stored: DataFrame, identity: Sequence[Column], batch: str | None = None) -> DataFrame:
+
+def mark_seen(
+    rows: DataFrame,
+    stored: DataFrame,
+    identity: Sequence[Column],
+    day: str | None = None,
+    batch: str | None = None,
+) -> DataFrame:
     """Add `seen`: whether a stored row, or a row of an earlier batch, has the same identity.
 
-    `identity` is evaluated on both frames, and a null in it matches nothing. `batch` names a date column
-    of `rows`; with it, several batches are judged in one pass as if they had been stored one after the
-    other. Equal rows of one batch don't count against each other, so repeats keep their number.
+    Equal rows of one batch don't count against each other, so repeats keep their number.
+
+    `identity` is evaluated on both frames, and a null in it matches nothing. `day` names the part of it
+    that dates a row, which spares most of a large stored table the comparison. `batch` names a date column
+    of `rows`; with it, several batches are judged in one pass as if they had been stored in turn.
     """
+    if day and not is_small(stored):
+        stored = _possible_matches(stored, rows, identity, day)
     names = [f"_identity_{position}" for position in range(len(identity))]
     keys = [column.alias(name) for column, name in zip(identity, names)]
     arrival = F.unix_date(batch) if batch else F.lit(None).cast("int")
 
-    sightings = stored.select(*keys, F.lit(_BEFORE_ANY_BATCH).alias("_arrival"))
+    sightings = stored.select(*keys, F.lit(_LONG_AGO).alias("_arrival"))
     if batch:
         dated = rows.where(F.col(batch).isNotNull())
         sightings = sightings.unionByName(dated.select(*keys, arrival.alias("_arrival")))
@@ -33,6 +46,29 @@ def mark_seen(rows: DataFrame, stored: DataFrame, identity: Sequence[Column], ba
     return matched.select(*rows.columns, seen.alias("seen"))
 
 
-def unseen(rows: DataFrame, stored: DataFrame, identity: Sequence[Column], batch: str | None = None) -> DataFrame:
+def unseen(
+    rows: DataFrame,
+    stored: DataFrame,
+    identity: Sequence[Column],
+    day: str | None = None,
+    batch: str | None = None,
+) -> DataFrame:
     """The rows that `mark_seen` does not mark."""
-    return mark_seen(rows, stored, identity, batch).where(~F.col("seen")).drop("seen")
+    return mark_seen(rows, stored, identity, day, batch).where(~F.col("seen")).drop("seen")
+
+
+def _possible_matches(stored: DataFrame, rows: DataFrame, identity: Sequence[Column], day: str) -> DataFrame:
+    """Stored rows that include all which equal one of `rows`.
+
+    Only re-sent and late rows reach back into the stored days. Parquet statistics skip what is older than
+    all of them. If they are few, their hashes also filter the rest during the scan, so that a small
+    delivery does not shuffle a large history.
+    """
+    reaching_back = rows.where(F.col(day) <= stored.agg(F.max(day)).scalar())
+    count, earliest = reaching_back.agg(F.count("*"), F.min(day)).first()
+    stored = stored.where(F.col(day) >= earliest)
+    if count > BROADCAST_IDENTITIES:
+        return stored
+    fingerprint = F.xxhash64(*identity).alias("_fingerprint")
+    wanted = F.broadcast(reaching_back.select(fingerprint))
+    return stored.select("*", fingerprint).join(wanted, "_fingerprint", "left_semi").drop("_fingerprint")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import shuffle_partitions
+
 # A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 # The share of rows inspected to find hot keys. It shapes the partitioning, never the result.
@@ -34,7 +36,7 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     on = list(on)
-    if _is_small(lookup) or _is_small(rows):
+    if is_small(lookup) or is_small(rows):
         return rows.join(lookup, on, how)
 
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
@@ -58,7 +60,7 @@ def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     counts = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.select("key", share.alias("share")).where(F.col("share") >= HOT_SHARE).collect()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     slices = {
         key: math.ceil(share * partitions * SLICES_PER_PARTITION)
         for key, share in sorted(hot, key=lambda row: -row.share)
@@ -66,7 +68,7 @@ def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: count for key, count in slices.items() if count > 1}
 
 
-def _is_small(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame) -> bool:
     """Whether all that the DataFrame reads is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,8 +1,9 @@
 """Numbering and tiling rows in a global order, without sending them through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.scratch import materialize
@@ -17,40 +18,27 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str =
     The rows are sorted into ranges and numbered within each; a range then only needs the number of rows
     before it. The order should have no ties, as equal rows share a range.
     """
-    return _positioned(rows, order_by, name).drop("_total")
+    positioned, _ = _positioned(rows, order_by, name)
+    return positioned
 
 
 def with_tile(rows: DataFrame, order_by: Sequence[Column | str], tiles: int, name: str = "tile") -> DataFrame:
     """Add what `ntile(tiles)` over all rows gives: equal groups, the first ones taking the spare rows."""
-    position, total = F.col("_position"), F.col("_total")
-    size, spare = F.call_function("div", total, F.lit(tiles)), total % tiles
-    passed = [(position > size * tile + F.least(spare, F.lit(tile))).cast("int") for tile in range(1, tiles)]
-    positioned = _positioned(rows, order_by, "_position")
-    return positioned.withColumn(name, sum(passed, F.lit(1))).drop("_position", "_total")
+    positioned, total = _positioned(rows, order_by, name)
+    size, spare = divmod(total, tiles)
+    ends = [size * tile + min(spare, tile) for tile in range(1, tiles)]
+    return positioned.withColumn(name, sum(((F.col(name) > end).cast("int") for end in ends), F.lit(1)))
 
 
-def _positioned(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def _positioned(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """The rows with their positions, and how many there are."""
+    index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
+    numbered = rows.orderBy(*order_by).withColumns({"_range": F.spark_partition_id(), "_index": index})
     # Range bounds come from a sample and differ between evaluations, so the ranges are written once.
-    ranged = materialize(
-        rows.orderBy(*order_by).withColumns(
-            {
-                "_range": F.spark_partition_id(),
-                "_index": F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK),
-            }
-        ),
-        "ranges",
-    )
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    in_order = Window.orderBy("_range")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_range")
-        .count()
-        .select(
-            "_range",
-            (F.sum("count").over(in_order) - F.col("count")).alias("_before"),
-            F.sum("count").over(everything).alias("_total"),
-        )
-    )
-    position = F.col("_before") + F.col("_index") + 1
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, position.alias(name), "_total")
+    ranged = materialize(numbered, "ranges")
+
+    # One count per shuffle partition, however many rows there are.
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    position = F.lit(before)[F.col("_range")] + F.col("_index") + 1
+    return ranged.select(*rows.columns, position.alias(name)), before[-1]

@@ -14,7 +14,7 @@ Short texts in crowded blocks use deletions, and all others use pieces.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import frequencies
+from ledgerloom.operators.frames import frequencies, shuffle_partitions
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.sources.scratch import materialize
 
@@ -34,27 +34,35 @@ def similar_texts(
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna()
     sizes = frequencies(texts.distinct(), ["block"], "block_size").where(F.col("block_size") > 1)
     texts = materialize(skew_safe_join(texts.distinct(), sizes, ["block"], keys_like=texts), "texts")
+    # Signatures outweigh their texts a hundredfold, so partitions sized for the texts would be too few.
+    texts = texts.repartition(shuffle_partitions(texts), "block", "text")
 
     def uses_deletions(length: Column) -> Column:
         return (F.col("block_size") >= crowded_block) & (length <= LONG_TEXT)
 
     length = F.length("text")
-    as_shorter = _own_pieces(texts.where(~uses_deletions(length)), max_edits).unionByName(
-        _deletions(texts.where(uses_deletions(length)), max_edits)
-    )
     partners = texts.withColumn("size", F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length)))
-    as_longer = _partner_pieces(partners.where(~uses_deletions(F.col("size"))), max_edits).unionByName(
-        _deletions(texts.where(uses_deletions(length - max_edits)), max_edits)
+    by_pieces = _sharing_a_signature(
+        _own_pieces(texts.where(~uses_deletions(length)), max_edits),
+        _partner_pieces(partners.where(~uses_deletions(F.col("size"))), max_edits),
+    )
+    variants = _deletions(texts.where(uses_deletions(length - max_edits)), max_edits)
+    distance = F.levenshtein("text_a", "text_b", max_edits).alias("distance")
+    return (
+        by_pieces.unionByName(_sharing_a_signature(variants, variants))
+        .select(F.col("block").alias(block), "text_a", "text_b", distance)
+        .where(F.col("distance") >= 0)
+        .distinct()
     )
 
+
+def _sharing_a_signature(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    """Candidate pairs. The hint stops Spark, which underestimates exploded rows, from broadcasting them."""
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        as_shorter.withColumnRenamed("text", "text_a")
-        .join(as_longer.withColumnRenamed("text", "text_b").hint("merge"), ["signature", "block"])
+        shorter.withColumnRenamed("text", "text_a")
+        .join(longer.withColumnRenamed("text", "text_b").hint("merge"), ["signature", "block"])
         .where((F.length(a) < F.length(b)) | ((F.length(a) == F.length(b)) & (a < b)))
-        .select(F.col("block").alias(block), a, b, F.levenshtein(a, b, max_edits).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
     )
 
 

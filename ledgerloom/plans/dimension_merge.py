@@ -18,7 +18,7 @@ def upsert_clients(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     spec = model.DIM_CLIENT
     clients = cleaning.clean_clients(extract.select("client_number", *model.CLIENT_ATTRIBUTES))
     screened = materialize(dimensions.screen_clients(clients, warehouse.calendar), "incoming-clients")
-    warehouse.quarantine(spec).add(screened, spec.columns[1:])
+    warehouse.quarantine(spec).add(screened, spec.attributes)
     merged = merges.merge_clients(accepted(screened), warehouse.table(spec).read())
     _publish(warehouse, spec, merged)
     return merged.select(*spec.columns, "previous_key", "merge_action")
@@ -30,7 +30,7 @@ def update_accounts(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     enrollments = cleaning.clean_enrollments(route(batches, model.STG_PRODUCT))
     enrollments = enrollments.where(F.col("account_number") != model.UNKNOWN_ACCOUNT)
     screened = materialize(dimensions.screen_accounts(enrollments), "incoming-accounts")
-    warehouse.quarantine(spec).add(dimensions.conflicting_enrollments(enrollments, screened), spec.columns[1:])
+    warehouse.quarantine(spec).add(dimensions.conflicting_enrollments(enrollments, screened), spec.attributes)
     merged = merges.merge_accounts(accepted(screened), warehouse.table(spec).read())
     _publish(warehouse, spec, merged)
     return merged.select(*spec.columns, "source_batch", "previous_key", "merge_action")

@@ -16,7 +16,7 @@ from ledgerloom.operators.increments import unseen
 from ledgerloom.operators.keys import highest_key, with_unique_keys
 from ledgerloom.quality.constraints import require_valid
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.tables import Draft
 from ledgerloom.warehouse import cleaning, dimensions, facts
 from ledgerloom.warehouse.quarantine import accepted
@@ -72,7 +72,8 @@ class GoldLoad:
             model.FACT_INTERACTION: self._new_interactions,
         }[spec]
         stored = self.warehouse.read(spec)
-        return checked_draft(self.warehouse, spec, new_rows(stored), stored)
+        with scratch_scope():
+            return checked_draft(self.warehouse, spec, new_rows(stored), stored)
 
     def _new_days(self, stored: DataFrame) -> DataFrame:
         return self.warehouse.calendar.missing_days(stored)
@@ -82,7 +83,7 @@ class GoldLoad:
         clients = cleaning.clean_clients(self.staged[model.STG_CLIENT])
         screened = dimensions.screen_clients(clients, self.warehouse.calendar)
         candidates = materialize(dimensions.unstored_members(screened, stored, spec), "new-clients")
-        self.warehouse.quarantine(spec).add(candidates, spec.columns[1:])
+        self.warehouse.quarantine(spec).add(candidates, spec.attributes)
         return dimensions.with_member_keys(accepted(candidates), stored, spec)
 
     def _new_accounts(self, stored: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ class GoldLoad:
         screened = stack([dimensions.screen_accounts(enrollments), unknown])
         candidates = materialize(dimensions.unstored_members(screened, stored, spec), "new-accounts")
         conflicts = dimensions.conflicting_enrollments(enrollments, candidates)
-        self.warehouse.quarantine(spec).add(conflicts, spec.columns[1:])
+        self.warehouse.quarantine(spec).add(conflicts, spec.attributes)
         accounts = dimensions.with_member_keys(accepted(candidates), stored, spec)
         return accounts.withColumn("source_batch", F.col("batch_date"))
 
@@ -117,14 +118,16 @@ class GoldLoad:
     def _new_facts(
         self, spec: TableSpec, resolved: DataFrame, stored: DataFrame, identity: Sequence[Column]
     ) -> DataFrame:
-        resolved = materialize(resolved, f"resolved-{spec.name}")
-        delivered_columns = [name for name in model.EXTRACT_COLUMNS if name in resolved.columns]
-        self.warehouse.quarantine(spec).add(resolved, delivered_columns)
-
-        loadable = accepted(resolved).select(*spec.columns[1:], *batch_columns(resolved))
-        # Older facts cannot equal a delivered one, and Parquet statistics let the scan pass them over.
-        rivals = stored.where(F.col("date_key") >= loadable.agg(F.min("date_key")).scalar())
-        new = unseen(loadable, rivals, identity, *batch_columns(loadable))
+        # Both outcomes are read from one written copy, in which only rejected rows keep their business keys.
+        delivered = [name for name in model.EXTRACT_COLUMNS if name in resolved.columns]
+        is_rejected = F.col("reason").isNotNull()
+        evidence = {name: F.when(is_rejected, F.col(name)) for name in delivered if name not in spec.columns}
+        resolved = materialize(resolved.withColumns(evidence), f"resolved-{spec.name}")
+        self.warehouse.quarantine(spec).add(resolved, delivered)
+
+        loadable = accepted(resolved).select(*spec.attributes, *batch_columns(resolved))
+        batch = "batch_date" if batch_columns(loadable) else None
+        new = unseen(loadable, stored, identity, day="date_key", batch=batch)
         return with_unique_keys(arranged_by_month(new), stored, spec.key)
 
     def _members(self, spec: TableSpec) -> DataFrame:

@@ -55,12 +55,14 @@ def attribute_conflicts(extract: DataFrame) -> DataFrame:
         comparable = _CASE_FOLDING[name](F.trim(name)) if name in _CASE_FOLDING else F.trim(name)
         versions[f"{name}_versions"] = F.count_distinct(comparable)
     # Spark copies each row once per distinct count, so a client's many equal rows are collapsed first.
+    # Counting the collapsed rows is what keeps the optimizer from dropping that step as redundant.
     return (
         extract.select("client_number", *model.CLIENT_ATTRIBUTES)
         .distinct()
         .groupBy("client_number")
-        .agg(*(count.alias(name) for name, count in versions.items()))
-        .where(F.greatest(*versions) > 1)
+        .agg(F.count("*").alias("variants"), *(count.alias(name) for name, count in versions.items()))
+        .where((F.col("variants") > 1) & (F.greatest(*versions) > 1))
+        .drop("variants")
     )
 
 

@@ -20,7 +20,9 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
         )
 
-    return rows.agg(F.array(*map(measures, rows.columns)).alias("columns")).select(F.inline("columns"))
+    # Hashes let the sketch take values of any type, and empty strings, which it would otherwise pass over.
+    hashes = rows.select([F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in rows.columns])
+    return hashes.agg(F.array(*map(measures, rows.columns)).alias("columns")).select(F.inline("columns"))
 
 
 def heavy_keys(

@@ -9,8 +9,8 @@ from ledgerloom.functions.events import event_kind, is_event
 from ledgerloom.functions.labels import all_labels, any_of
 from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import is_blank, tidy
-from ledgerloom.operators.frames import frequencies
 from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Table, replace_split
 
 REVIEW_SCHEMA = model.with_columns(model.EXTRACT.schema, findings=model.TEXT)
@@ -19,8 +19,7 @@ REVIEW_SCHEMA = model.with_columns(model.EXTRACT.schema, findings=model.TEXT)
 def with_findings(extract: DataFrame) -> DataFrame:
     """Every raw row with `findings`: the comma-joined names of all that is wrong with it, or empty."""
     keyed = extract.withColumn("_account", tidy("account_number"))
-    enrolled = frequencies(keyed.where(is_event(model.ENROLLMENT)), ["_account"], "_enrollments")
-    rows = skew_safe_join(keyed, enrolled, ["_account"], "left").withColumns(
+    rows = skew_safe_join(keyed, _suspect_accounts(keyed), ["_account"], "left").withColumns(
         {"_kind": event_kind(), "_day": parse_date("event_date")}
     )
     kind, day, enrollments = F.col("_kind"), F.col("_day"), F.col("_enrollments")
@@ -31,7 +30,7 @@ def with_findings(extract: DataFrame) -> DataFrame:
         "before_signup": day < parse_date("signup_date"),
         "bad_money": any_of(~is_blank(name) & parse_money(name).isNull() for name in model.MONEY_COLUMNS),
         "repeated_account": (kind == model.ENROLLMENT) & (enrollments > 1),
-        "orphan_account": (kind == model.TRANSACTION) & enrollments.isNull(),
+        "orphan_account": (kind == model.TRANSACTION) & (F.col("_account").isNull() | (enrollments == 0)),
     }
     return rows.select(*extract.columns, all_labels(findings).alias("findings"))
 
@@ -45,3 +44,13 @@ def split_for_review(extract: DataFrame, folder: str) -> tuple[DataFrame, DataFr
     judged = with_findings(extract).withColumn("verdict", verdict)
     replace_split(judged, "verdict", {"review": review, "passed": passed})
     return review.read(), passed.read()
+
+
+def _suspect_accounts(keyed: DataFrame) -> DataFrame:
+    """The accounts that are not enrolled exactly once, with their number of enrollments.
+
+    They are written out so that their size is known: while they are few, the wide rows need no shuffle.
+    """
+    enrollments = F.count_if(is_event(model.ENROLLMENT)).alias("_enrollments")
+    accounts = keyed.dropna(subset="_account").groupBy("_account").agg(enrollments)
+    return materialize(accounts.where(F.col("_enrollments") != 1), "suspect-accounts")

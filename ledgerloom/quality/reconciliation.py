@@ -27,7 +27,7 @@ def transaction_outcomes(extract: DataFrame, star: Star, calendar: Calendar = DE
     transactions = clean_transactions(route(extract, model.STG_TRANSACTION))
     resolved = resolve_transactions(transactions, star.clients, star.accounts, calendar)
     resolved = materialize(resolved.drop("client_number", "account_number", "event_date"), "resolved")
-    marked = mark_seen(resolved, star.transactions, transaction_identity())
+    marked = mark_seen(resolved, star.transactions, transaction_identity(), day="date_key")
 
     loadable = first_label({"already_stored": F.col("seen"), "new_on_unknown_account": F.col("is_orphan")}, "new")
     month = F.when(calendar.covers(F.col("date_key")), month_key(F.col("date_key")))

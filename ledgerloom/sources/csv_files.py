@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import first_label
 from ledgerloom.model import EXTRACT, EXTRACT_COLUMNS, EXTRACT_WIDTHS
-from ledgerloom.operators.frames import stack
+from ledgerloom.operators.frames import frequencies, stack
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.sources.scratch import materialize
 
@@ -61,12 +61,11 @@ def read_delivery(spark: SparkSession, folder: str) -> CsvDelivery:
     accepted = skew_safe_join(lines, refused, ["path"], "left_anti")
     file_name = _file_name(F.col("path")).alias("file_name")
 
-    fits = F.col("line").rlike(_FITTING_RECORD)
-    parsed = accepted.where(fits).select(
+    parsed = accepted.where(F.col("line").rlike(_FITTING_RECORD)).select(
         file_name, F.from_csv("line", EXTRACT.schema.simpleString(), _CSV_OPTIONS).alias("record")
     )
     values = (F.nullif(F.col("record")[name], F.lit("")).alias(name) for name in EXTRACT_COLUMNS)
-    rejections = stack([refused.withColumn("reason", F.lit("bad_header")), _bad_lines(accepted.where(~fits))])
+    rejections = stack([refused.withColumn("reason", F.lit("bad_header")), _bad_lines(accepted)])
     return CsvDelivery(parsed.select("file_name", *values), rejections.select(file_name, "line", "reason"))
 
 
@@ -83,18 +82,14 @@ def _files_without_header(lines: DataFrame) -> DataFrame:
     )
 
 
-def _bad_lines(unfit: DataFrame) -> DataFrame:
-    """Why lines of accepted files don't land. A file's repeated headers are reported once."""
-    is_header = F.col("line") == HEADER
-    reason = first_label({"value_too_long": F.col("line").rlike(_WELL_FORMED_RECORD)}, "malformed_record")
-    repeated_headers = (
-        unfit.where(is_header)
-        .groupBy("path", "line")
-        .count()
-        .where(F.col("count") > 1)
-        .select("path", "line", F.lit("repeated_header").alias("reason"))
-    )
-    return stack([unfit.where(~is_header).select("path", "line", reason.alias("reason")), repeated_headers])
+def _bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines of accepted files that don't land, and why. A file's repeated headers are reported once."""
+    line = F.col("line")
+    headers = frequencies(lines.where(line == HEADER), ["path", "line"], "copies")
+    repeated_headers = headers.where(F.col("copies") > 1).withColumn("reason", F.lit("repeated_header"))
+    reason = first_label({"value_too_long": line.rlike(_WELL_FORMED_RECORD)}, "malformed_record")
+    unfit = lines.where((line != HEADER) & ~line.rlike(_FITTING_RECORD)).withColumn("reason", reason)
+    return stack([unfit, repeated_headers])
 
 
 def _file_name(uri: Column) -> Column:

@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers don't offer."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +15,12 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop_path()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop_path()
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -30,19 +31,20 @@ class Folder:
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def create(self) -> None:
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop_path()
         file_system.mkdirs(path)
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a new name in one step. The name must be free."""
-        file_system, source = self._hadoop()
-        _, destination = target._hadoop()
+        file_system, source = self.hadoop_path()
+        _, destination = target.hadoop_path()
         if file_system.exists(destination):
             raise FileExistsError(target.path)
         file_system.mkdirs(destination.getParent())
         if not file_system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def _hadoop(self):
+    def hadoop_path(self) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system that holds the folder, and its path there."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in this application's part of the shared checkpoint folder."""
@@ -21,9 +28,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     lets later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, scratch_path(spark, purpose))
+    rows.write.mode("errorifexists").parquet(folder.path)
+    _made_in_scope.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the folders that `materialize` created in it on this thread.
+
+    Use it around work whose outcome is stored elsewhere, so that a long-running job does not pile them up.
+    """
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = folder.hadoop_path()
+            file_system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom import model
 from ledgerloom.analytics.lifecycle import DEFAULT_RULES, LifecycleRules, client_recency
-from ledgerloom.functions.dates import parse_date
+from ledgerloom.functions.dates import date_key, parse_date
+from ledgerloom.functions.events import is_event
 from ledgerloom.functions.text import is_blank, tidied
 from ledgerloom.sources.tables import KeyedTable
 from ledgerloom.streaming.inbox import DeliveryJob
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
-from ledgerloom.warehouse.cleaning import clean_email, clean_mobile_number, clean_transactions
-from ledgerloom.warehouse.staging import route
+from ledgerloom.warehouse.cleaning import clean_email, clean_mobile_number
 from ledgerloom.warehouse.star import Star
 
 CONTACT_DETAILS = ("first_name", "last_name", "email", "mobile_number", "province", "city")
@@ -30,6 +30,8 @@ class ContactView(DeliveryJob):
     The state is one running aggregate per client, so it doesn't matter how rows are ordered or split.
     """
 
+    columns = ("client_number", *CONTACT_DETAILS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.contacts = KeyedTable(spark, f"{self.folder}/contacts", CONTACTS_SCHEMA, ["client_number"])
@@ -49,11 +51,17 @@ class ContactView(DeliveryJob):
                 "last_batch",
             )
         )
-        return {"contacts": clients.writeStream.outputMode("update").foreachBatch(self.contacts.upsert)}
+        return {"contacts": clients.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def result(self) -> DataFrame:
         return self.contacts.read()
 
+    def _store(self, changed: DataFrame, number: int) -> None:
+        if self.contacts.has_load(number):
+            # Stored before a crash. The micro-batch must still run, because that is what commits its state.
+            changed.write.format("noop").mode("append").save()
+        self.contacts.upsert(changed, number)
+
 
 class LifecycleTracker(DeliveryJob):
     """Each stored customer's last transaction date, starting from the warehouse's facts.
@@ -62,6 +70,8 @@ class LifecycleTracker(DeliveryJob):
     their rows being rewritten.
     """
 
+    columns = ("client_number", "event_type", "event_date")
+
     def __init__(
         self, star: Star, folder: str, calendar: Calendar = DEFAULT_CALENDAR, rules: LifecycleRules = DEFAULT_RULES
     ):
@@ -73,9 +83,11 @@ class LifecycleTracker(DeliveryJob):
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
         self._seed()
-        transactions = clean_transactions(route(deliveries, model.STG_TRANSACTION))
-        usable = transactions.where(self.calendar.covers(F.col("date_key")))
-        days = usable.select("client_number", parse_date("event_date").alias("day"))
+        days = (
+            deliveries.where(is_event(model.TRANSACTION))
+            .select(*tidied("client_number"), parse_date("event_date").alias("day"))
+            .where(self.calendar.covers(date_key("day")))
+        )
         return {"recency": days.writeStream.foreachBatch(self._advance)}
 
     def result(self) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerloom import model
 from ledgerloom.sources.tables import Table
@@ -13,19 +15,23 @@ from ledgerloom.warehouse.staging import batch_dates
 
 
 class Inbox:
-    """Deliveries appear here whole, by a folder rename, so a micro-batch never holds part of one."""
+    """Deliveries appear here whole, by a folder rename, so a micro-batch never holds part of one.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, model.BATCHES.schema)
+    An inbox that serves a single job need only keep the `columns` of the extract that the job reads.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = model.EXTRACT_COLUMNS):
+        self.table = Table(spark, folder, _delivery_schema(columns))
 
     def deliver(self, batches: DataFrame, name: str) -> None:
         """Publish one or more whole batches, after all earlier ones. A name is only delivered once."""
         self.table.append(batches, name)
 
-    def stream(self) -> DataFrame:
+    def stream(self, columns: Sequence[str]) -> DataFrame:
+        """The arriving rows. Spark does not prune a stream's columns, so only these are declared."""
         folder = self.table.version_folder()
         folder.create()
-        reader = self.table.spark.readStream.schema(model.BATCHES.schema)
+        reader = self.table.spark.readStream.schema(_delivery_schema(columns))
         # Spark would otherwise skip files that were written over a week before the newest it has seen.
         return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder.path)
 
@@ -33,6 +39,9 @@ class Inbox:
 class DeliveryJob(ABC):
     """A streaming job that keeps its tables and its progress under one folder."""
 
+    # The columns of the extract that the job reads.
+    columns: Sequence[str] = model.EXTRACT_COLUMNS
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -49,7 +58,7 @@ class DeliveryJob(ABC):
         """Go on from the saved progress. `trigger` is passed to Spark, such as processingTime="1 hour"."""
         return [
             sink.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
-            for name, sink in self.sinks(inbox.stream()).items()
+            for name, sink in self.sinks(inbox.stream(self.columns)).items()
         ]
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -71,3 +80,7 @@ class DeliveryJob(ABC):
             inbox.deliver(batches.where(F.col("batch_date").between(first, last)), f"{first}-to-{last}")
             self.catch_up(inbox)
         return self.result()
+
+
+def _delivery_schema(columns: Sequence[str]) -> StructType:
+    return StructType([model.BATCHES.schema[name] for name in ("batch_date", *columns)])

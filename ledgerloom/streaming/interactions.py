@@ -33,6 +33,8 @@ class InteractionLog(DeliveryJob):
     expired and would grow on the executors for ever.
     """
 
+    columns = ("event_type", *model.STG_INTERACTION.columns)
+
     def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR):
         super().__init__(spark, folder)
         self.calendar = calendar
@@ -54,4 +56,5 @@ class InteractionLog(DeliveryJob):
             *map(or_empty, ("channel", "interaction_type", "resolved_flag")),
         ]
         distinct = arrived.select(INTERACTIONS_SCHEMA.names).distinct()
-        self.interactions.append(unseen(distinct, self.interactions.read(), identity), number)
+        new = unseen(distinct, self.interactions.read(), identity, day="interaction_date")
+        self.interactions.append(new, number)

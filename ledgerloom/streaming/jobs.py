@@ -53,5 +53,5 @@ def stream_lifecycle_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(job: DeliveryJob, data_dir: str) -> DataFrame:
-    inbox = Inbox(job.spark, scratch_path(job.spark, "inbox"))
+    inbox = Inbox(job.spark, scratch_path(job.spark, "inbox"), job.columns)
     return job.backfill(inbox, read_batches(job.spark, data_dir))

@@ -22,6 +22,8 @@ from ledgerloom.warehouse.staging import route
 from ledgerloom.warehouse.star import Star
 from ledgerloom.warehouse.store import Warehouse
 
+TRANSACTION_COLUMNS = ("event_type", *model.STG_TRANSACTION.columns)
+
 COUNTED_SCHEMA = model.schema_of(
     client_number=model.TEXT,
     account_number=model.TEXT,
@@ -48,6 +50,8 @@ ALERTS_SCHEMA = model.schema_of(
 class TransactionLoader(DeliveryJob):
     """Runs the warehouse's own transaction load on each micro-batch, with the dimensions as stored."""
 
+    columns = TRANSACTION_COLUMNS
+
     def __init__(self, warehouse: Warehouse):
         # The progress lives with the warehouse, because load ids are made from its batch numbers.
         super().__init__(warehouse.spark, f"{warehouse.root}/control/transaction_stream")
@@ -59,7 +63,7 @@ class TransactionLoader(DeliveryJob):
     def result(self) -> DataFrame:
         """The facts that came from batches, each with its batch_date."""
         spec = model.FACT_TRANSACTION
-        return self.warehouse.table(spec).read().dropna(subset="batch_date").select("batch_date", *spec.columns[1:])
+        return self.warehouse.table(spec).read().dropna(subset="batch_date").select("batch_date", *spec.attributes)
 
     def _load(self, staged: DataFrame, number: int) -> None:
         GoldLoad(self.warehouse, {model.STG_TRANSACTION: staged}, f"stream-{number}").run([model.FACT_TRANSACTION])
@@ -72,6 +76,8 @@ class MonthlyTotals(DeliveryJob):
     ones there and then adds just those to the totals, each step at most once.
     """
 
+    columns = TRANSACTION_COLUMNS
+
     def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR):
         super().__init__(spark, folder)
         self.calendar = calendar
@@ -91,7 +97,8 @@ class MonthlyTotals(DeliveryJob):
             *map(or_empty, ("client_number", "account_number", "transaction_type", "channel")),
             F.coalesce("amount", F.lit(0)),
         ]
-        self.counted.append(unseen(arrived, self.counted.read(), identity, "batch_date"), number)
+        new = unseen(arrived, self.counted.read(), identity, day="transaction_date", batch="batch_date")
+        self.counted.append(new, number)
 
         added = (
             self.counted.read_load(number)
@@ -116,6 +123,8 @@ class SpikeAlerts(DeliveryJob):
     The means are worked out when the job first starts and then kept, so a restart judges rows the same way.
     """
 
+    columns = TRANSACTION_COLUMNS
+
     def __init__(self, star: Star, folder: str, factor: int = spikes.SPIKE_FACTOR):
         super().__init__(star.spark, folder)
         self.star = star

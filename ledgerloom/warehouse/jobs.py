@@ -59,7 +59,7 @@ def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.open(spark, data_dir)
     transactions = clean_transactions(spark, data_dir)
     resolved = facts.resolve_transactions(transactions, star.clients, star.accounts, DEFAULT_CALENDAR)
-    return accepted(resolved).select(model.FACT_TRANSACTION.columns[1:])
+    return accepted(resolved).select(model.FACT_TRANSACTION.attributes)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
