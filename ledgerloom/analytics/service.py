@@ -19,7 +19,8 @@ def is_resolved() -> Column:
 def mean_interactions(star: Star) -> DataFrame:
     """Interactions of each type per customer who had any of that type, so never below 1."""
     mean = ratio(F.count("*"), F.count_distinct("client_key"), DecimalType(10, 2))
-    return star.interactions.groupBy("interaction_type").agg(mean.alias("mean_interactions")).orderBy("interaction_type")
+    means = star.interactions.groupBy("interaction_type").agg(mean.alias("mean_interactions"))
+    return means.orderBy("interaction_type")
 
 
 def interaction_channels(star: Star) -> DataFrame:

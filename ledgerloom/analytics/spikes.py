@@ -111,7 +111,7 @@ def clipped_account_baselines(star: Star, factor: int = SPIKE_FACTOR) -> DataFra
         "account_number",
         F.col("kept_rows").alias("kept_transactions"),
         F.col("removed_rows").alias("removed_transactions"),
-        "rounds",
+        F.col("steps").alias("rounds"),
         ratio(F.col("kept_total"), F.col("kept_rows") * 100).alias("baseline_mean"),
         ratio(F.col("largest_kept"), F.lit(100)).alias("largest_kept"),
     )

@@ -36,7 +36,7 @@ def near_duplicate_clients(clients: DataFrame, max_edits: int = 2) -> DataFrame:
     namesakes = (
         frequencies(named, ["date_of_birth", "name"], "clients")
         .where(F.col("clients") > 1)
-        .select("date_of_birth", F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance"))
+        .selectExpr("date_of_birth", "name AS text_a", "name AS text_b", "0 AS distance")
     )
     matches = materialize(similar_texts(named, "date_of_birth", "name", max_edits).unionByName(namesakes), "names")
     for side in ("a", "b"):

@@ -19,7 +19,11 @@ def resolve_identities(clients: DataFrame) -> DataFrame:
     """
     # The length says where the first name ends, which no separator could: names may hold any character.
     name_and_birth = F.concat(
-        F.col("date_of_birth").cast("string"), F.length("first_name").cast("string"), F.lit(":"), "first_name", "last_name"
+        F.col("date_of_birth").cast("string"),
+        F.length("first_name").cast("string"),
+        F.lit(":"),
+        "first_name",
+        "last_name",
     )
     edges = star_edges(match_values(clients, name_and_birth), "client_key", ["match_rule", "match_value"])
     labels = connected_components(edges).withColumnRenamed("node", "client_key")

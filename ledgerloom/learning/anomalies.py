@@ -70,7 +70,10 @@ def _habits(star: Star, sized: DataFrame) -> DataFrame:
             F.sum(F.col("residual") ** 2).alias("residual_squares"),
         )
         .withColumns(
-            {name: F.sum(name).over(account) for name in ("account_rows", "amounts", "residual_sum", "residual_squares")}
+            {
+                name: F.sum(name).over(account)
+                for name in ("account_rows", "amounts", "residual_sum", "residual_squares")
+            }
         )
         .join(star.known_accounts.select("product_key", "account_number"), "product_key")
     )

@@ -1,5 +1,7 @@
 """Iterated outlier clipping per group, for groups of any size."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -12,75 +14,77 @@ from ledgerloom.sources.scratch import materialize
 BAND_SIZE = 250_000
 
 _TOTAL = DecimalType(38, 0)
+# Where a sweep stands: what is still kept, and the ceiling above which its current step removes values.
+_STATE = "struct<kept_rows long, kept_total decimal(38), largest_kept long, ceiling long, steps int, settled boolean>"
 
 
 def clip_repeatedly(rows: DataFrame, key: str, value: str, factor: int, band_size: int = BAND_SIZE) -> DataFrame:
-    """Remove each group's positive values of at least `factor` times its mean, until none is left to remove.
+    """Remove each group's positive values of at least `factor` times its mean, step by step, until none is left.
 
     Keys must not be null, and values are whole numbers from 0. Returns per key: kept_rows, removed_rows,
-    kept_total, largest_kept, and the number of `rounds` that removed something.
+    kept_total, largest_kept, and the number of `steps` that removed something.
 
-    Values leave from the top, so any number of rounds can be played in one sweep down the sorted values,
-    without a Spark job per round. A sweep covers a band below the largest value still kept: everything
+    Values leave from the top, so any number of steps can be played in one sweep down the sorted values,
+    without a Spark job per step. A sweep covers a band below the largest value still kept: everything
     for a small group, and a range of `band_size` whole numbers for a large one, which cannot hold more
     different values than that. A group whose sweep runs off the end of its band goes into another pass.
     """
     if factor <= 1:
         raise ValueError("a factor of 1 or less would remove every value")
     histogram = materialize(frequencies(rows, [key, F.col(value).alias("value")], "copies"), "histogram")
+    first_ceiling = _ceiling(F.sum(_weight(F.col("value"), F.col("copies"))), F.sum("copies"), factor)
     unsettled = histogram.groupBy(key).agg(
         F.sum("copies").alias("all_rows"),
-        F.sum("copies").alias("kept_rows"),
-        _ceiling(F.sum(_weight(F.col("value"), F.col("copies"))), F.sum("copies"), factor).alias("ceiling"),
-        F.max("value").alias("largest_kept"),
-        F.lit(0).alias("rounds"),
+        F.least(first_ceiling, F.max("value")).alias("ceiling"),
+        (F.max("value") > first_ceiling).cast("int").alias("steps"),
     )
     settled = []
     while True:
         swept = materialize(_sweep(histogram, unsettled, key, factor, band_size), "swept")
         settled.append(swept.where("settled"))
-        unsettled = swept.where(~F.col("settled")).drop("settled", "kept_total")
+        unsettled = swept.where(~F.col("settled")).select(unsettled.columns)
         if unsettled.isEmpty():
             break
     removed_rows = (F.col("all_rows") - F.col("kept_rows")).alias("removed_rows")
-    return stack(settled).select(key, "kept_rows", removed_rows, "kept_total", "largest_kept", "rounds")
+    return stack(settled).select(key, "kept_rows", removed_rows, "kept_total", "largest_kept", "steps")
 
 
 def _sweep(histogram: DataFrame, groups: DataFrame, key: str, factor: int, band_size: int) -> DataFrame:
-    """Finish each group's current round, which removes all above `ceiling`, and go on through the band."""
+    """Finish each group's current step, which removes all above `ceiling`, and go on through the band."""
     value, copies, ceiling = F.col("value"), F.col("copies"), F.col("ceiling")
-    in_band = (F.col("kept_rows") <= band_size) | (value > ceiling - band_size)
-    is_first_removal = (F.col("rounds") == 0) & (F.col("largest_kept") > ceiling)
+    in_band = (F.col("all_rows") <= band_size) | (value > ceiling - band_size)
     remaining = (
         skew_safe_join(histogram, groups, [key])
         .where(value <= ceiling)
-        .groupBy(key, "all_rows", "ceiling", (F.col("rounds") + is_first_removal.cast("int")).alias("rounds"))
+        .groupBy(groups.columns)
         .agg(
             F.sum(copies).alias("kept_rows"),
             F.sum(_weight(value, copies)).alias("kept_total"),
-            F.max(value).alias("largest_kept"),
-            F.sort_array(F.collect_list(F.when(in_band, F.struct(value, copies))), asc=False).alias("band"),
+            F.collect_list(F.when(in_band, F.struct(value, copies))).alias("band"),
+            F.max(F.when(~in_band, value)).alias("next_value"),
         )
     )
-
-    def step(state: Column, entry: Column) -> Column:
-        # A value under the current ceiling ends that round; the next one starts from the new mean.
-        starts_round = entry.value <= state.ceiling
-        new_ceiling = _ceiling(state.kept_total, state.kept_rows, factor)
-        stays = state.withField("largest_kept", entry.value).withField("settled", F.lit(True))
-        leaves = F.struct(
-            (state.kept_rows - entry.copies).alias("kept_rows"),
-            (state.kept_total - _weight(entry.value, entry.copies)).alias("kept_total"),
-            F.when(starts_round, new_ceiling).otherwise(state.ceiling).alias("ceiling"),
-            (state.rounds + starts_round.cast("int")).alias("rounds"),
-            state.largest_kept.alias("largest_kept"),
-            F.lit(False).alias("settled"),
-        )
-        return F.when(state.settled, state).when(entry.value <= new_ceiling, stays).otherwise(leaves)
-
-    start = F.struct("kept_rows", "kept_total", "ceiling", "rounds", "largest_kept", F.lit(False).alias("settled"))
-    nullable = "struct<kept_rows long, kept_total decimal(38), ceiling long, rounds int, largest_kept long, settled boolean>"
-    return remaining.select(key, "all_rows", F.inline(F.array(F.aggregate("band", start.cast(nullable), step))))
+    # The sweep ends with a look at the next value below the band. That either settles the group or puts
+    # the ceiling under that value, so every pass makes progress, even if its band is empty.
+    look_ahead = F.struct(F.col("next_value").alias("value"), F.lit(0).cast("long").alias("copies"))
+    entries = F.array_append(F.sort_array("band", asc=False), look_ahead)
+    start = F.struct("kept_rows", "kept_total", F.lit(None), "ceiling", "steps", F.lit(False)).cast(_STATE)
+    end = F.aggregate(entries, start, partial(_visit, factor))
+    return remaining.select(key, "all_rows", F.inline(F.array(end)))
+
+
+def _visit(factor: int, state: Column, entry: Column) -> Column:
+    """The state after the largest value still kept has either been removed or has ended the clipping."""
+    starts_step = entry.value <= state.ceiling
+    new_ceiling = _ceiling(state.kept_total, state.kept_rows, factor)
+    stays = state.withField("largest_kept", entry.value).withField("settled", F.lit(True))
+    leaves = (
+        state.withField("kept_rows", state.kept_rows - entry.copies)
+        .withField("kept_total", state.kept_total - _weight(entry.value, entry.copies))
+        .withField("ceiling", F.when(starts_step, new_ceiling).otherwise(state.ceiling))
+        .withField("steps", state.steps + starts_step.cast("int"))
+    )
+    return F.when(state.settled, state).when(entry.value <= new_ceiling, stays).otherwise(leaves)
 
 
 def _weight(value: Column, copies: Column) -> Column:

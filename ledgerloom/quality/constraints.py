@@ -60,6 +60,11 @@ def constraint_report(specs: Iterable[TableSpec], read: Reader) -> DataFrame:
     return stack(reports)
 
 
+def audit_warehouse(read: Reader) -> DataFrame:
+    """The column audit of all five Gold tables."""
+    return stack(audit_columns(spec, read) for spec in model.GOLD_TABLES)
+
+
 def audit_columns(spec: TableSpec, read: Reader) -> DataFrame:
     """One row per column of a table, with its counts and whether it passes its declared rules."""
     rows = read(spec)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import model
-from ledgerloom.operators.frames import stack
 from ledgerloom.quality import constraints, findings, reconciliation
 from ledgerloom.quality.gate import Gate
 from ledgerloom.sources.datasets import read_batches, read_extract, read_table
@@ -19,8 +18,7 @@ def gate_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every column of the five warehouse tables against its keys, references and not-null rules."""
-    star = Star.open(spark, data_dir)
-    return stack(constraints.audit_columns(spec, star.read) for spec in model.GOLD_TABLES)
+    return constraints.audit_warehouse(Star.open(spark, data_dir).read)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from ledgerloom.sources.scratch import materialize
 
 HEADER = ",".join(EXTRACT_COLUMNS)
 
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Only a doubled quote is special. By default the parser also gives meaning to backslashes and NUL characters.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def _record_pattern(repeats: list[str]) -> str:
@@ -65,8 +66,9 @@ def read_delivery(spark: SparkSession, folder: str) -> CsvDelivery:
         file_name, F.from_csv("line", EXTRACT.schema.simpleString(), _CSV_OPTIONS).alias("record")
     )
     values = (F.nullif(F.col("record")[name], F.lit("")).alias(name) for name in EXTRACT_COLUMNS)
-    rejections = stack([refused.withColumn("reason", F.lit("bad_header")), _bad_lines(accepted)])
-    return CsvDelivery(parsed.select("file_name", *values), rejections.select(file_name, "line", "reason"))
+    bad_lines = _bad_lines(accepted).select(file_name, "line", "reason")
+    bad_files = refused.select(file_name, F.lit("bad_header").alias("reason")).distinct()
+    return CsvDelivery(parsed.select("file_name", *values), stack([bad_lines, bad_files]))
 
 
 def _files_without_header(lines: DataFrame) -> DataFrame:

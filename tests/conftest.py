@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom import model
 from ledgerloom.session import start_session
+from ledgerloom.warehouse.store import Warehouse
+from tests.awkward_data import calendar_rows, write_awkward_data
+from tests.builders import account, day, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -44,8 +48,41 @@ def large_data(data_root) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def settings(spark):
+    """A function that changes a Spark setting for the length of one test."""
+    original = {}
+
+    def change(name: str, value: str) -> None:
+        original.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(settings):
     """Treat every table as too large to broadcast, so that joins take the route they take at scale."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """A data folder with nothing but a calendar and the Unknown member."""
+    tables = {
+        model.DIM_DATE: calendar_rows(day("2024-01-01"), day("2024-12-31")),
+        model.DIM_PRODUCT: [account(1, "Unknown", account_number="UNKNOWN")],
+    }
+    return write_data_folder(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """An empty warehouse."""
+    return Warehouse(spark, tmp_path / "warehouse")
