@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.lifecycle import DEFAULT_RULES, LifecycleRules
-from ledgerloom.analytics.products import account_usage
 from ledgerloom.analytics.service import is_resolved
 from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.money import gross_value, net_value, ratio, transaction_count
@@ -31,8 +30,7 @@ TIER_NAMES = (
 
 def client_values(star: Star) -> DataFrame:
     """Every client with the gross_value of all its transactions, 0 if it has none."""
-    values = star.transactions.groupBy("client_key").agg(gross_value())
-    return star.clients.join(values, "client_key", "left").fillna(0, "gross_value")
+    return star.clients.join(star.gross_values, "client_key", "left").fillna(0, "gross_value")
 
 
 def value_tiers(star: Star, names: Sequence[str] = TIER_NAMES) -> DataFrame:
@@ -75,7 +73,7 @@ def single_customer_view(star: Star, rules: LifecycleRules = DEFAULT_RULES) -> D
         .groupBy("client_key")
         .agg(transaction_count(), net_value(), gross_value(), F.max("full_date").alias("last_transaction_date"))
     )
-    holding = account_usage(star).groupBy("client_key").agg(F.count_distinct("product_type").alias("product_types"))
+    holding = star.account_usage.groupBy("client_key").agg(F.count_distinct("product_type").alias("product_types"))
     contacting = (
         star.dated(star.interactions, how="left")
         .groupBy("client_key")

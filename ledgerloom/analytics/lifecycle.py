@@ -37,9 +37,7 @@ DEFAULT_RULES = LifecycleRules()
 
 def client_recency(star: Star) -> DataFrame:
     """Every client with signup_date and last_transaction_date, which is null if it never transacted."""
-    latest = F.max("full_date").alias("last_transaction_date")
-    last_transactions = star.dated(star.transactions).groupBy("client_key").agg(latest)
-    return star.clients_with_signup.join(last_transactions, "client_key", "left")
+    return star.clients_with_signup.join(star.last_transactions, "client_key", "left")
 
 
 def active_customers(star: Star, days: int = 90) -> DataFrame:

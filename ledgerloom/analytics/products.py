@@ -9,20 +9,9 @@ from ledgerloom import model
 from ledgerloom.functions.money import percentage, ratio
 from ledgerloom.functions.text import tidied
 from ledgerloom.operators.frames import frequencies
-from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.warehouse.star import Star
 
 
-def account_usage(star: Star) -> DataFrame:
-    """One row per client and known account it has transacted on, with the account's product_type.
-
-    The product dimension records no owner, so this is what holding a product means in the warehouse.
-    """
-    used = star.transactions.select("client_key", "product_key").distinct()
-    types = star.known_accounts.select("product_key", "product_type")
-    return skew_safe_join(used, types, ["product_key"], keys_like=star.transactions)
-
-
 def customers_per_product(star: Star) -> DataFrame:
     """Customers who hold each product type, largest first."""
     holdings = _holdings(star).join(star.clients, "client_key", "left_semi")
@@ -89,13 +78,13 @@ def credit_utilisation(star: Star, threshold: Decimal = Decimal("0.90")) -> Data
 
 
 def _holdings(star: Star) -> DataFrame:
-    return account_usage(star).select("client_key", "product_type").distinct()
+    return star.account_usage.select("client_key", "product_type").distinct()
 
 
 def _cross_sell_targets(star: Star, has: str, lacks: str) -> DataFrame:
     """Among holders of either type, those whose every holding is of the first."""
     return (
-        account_usage(star)
+        star.account_usage
         .where(F.col("product_type").isin(has, lacks))
         .groupBy("client_key")
         .agg(F.bool_and(F.col("product_type") != lacks).alias("is_target"))

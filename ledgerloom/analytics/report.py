@@ -48,7 +48,8 @@ QUESTIONS = {
 
 def write_business_report(star: Star, folder: str) -> dict[str, DataFrame]:
     """Replace the report in `folder` and return its tables."""
-    results = {name: partial(question, star) for name, question in QUESTIONS.items()}
+    shared = star.precomputed()
+    results = {name: partial(question, shared) for name, question in QUESTIONS.items()}
     return write_report(star.spark, folder, results)
 
 
@@ -66,6 +67,6 @@ def headlines(report: Mapping[str, DataFrame]) -> DataFrame:
         "savings_without_credit_card": report["cross_sell_count"],
         "cards_near_limit": report["credit_utilisation"].select("near_limit"),
     }
-    side_by_side = stack(rows.toDF(name) for name, rows in counts.items())
-    totals = side_by_side.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    in_own_columns = stack(rows.toDF(name) for name, rows in counts.items())
+    totals = in_own_columns.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
     return as_rows(totals, "measure", "total")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.products import account_usage
 from ledgerloom.identity.duplicates import match_values
 from ledgerloom.operators.components import connected_components, star_edges
 from ledgerloom.operators.frames import frequencies
@@ -42,7 +41,7 @@ def resolve_identities(clients: DataFrame) -> DataFrame:
 def shared_account_groups(star: Star) -> DataFrame:
     """The clients who are tied to others by using the same accounts, with their group's size and accounts."""
     of_clients = skew_safe_join(
-        account_usage(star), star.clients.select("client_key"), ["client_key"], "left_semi", star.transactions
+        star.account_usage, star.clients.select("client_key"), ["client_key"], "left_semi", star.transactions
     )
     usage = materialize(of_clients.select("client_key", "product_key"), "account-usage")
     labels = connected_components(star_edges(usage, "client_key", ["product_key"]))

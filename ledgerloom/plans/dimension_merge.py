@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.model import TableSpec
-from ledgerloom.plans.gold_load import checked_draft
+from ledgerloom.quality.constraints import require_valid
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.warehouse import cleaning, dimensions, merges
 from ledgerloom.warehouse.quarantine import accepted
@@ -37,5 +37,8 @@ def update_accounts(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
 
 def _publish(warehouse: Warehouse, spec: TableSpec, merged: DataFrame) -> None:
-    if not merged.where(F.col("merge_action") != "unchanged").isEmpty():
-        checked_draft(warehouse, spec, merged).replace()
+    """Store a new version if anything changed. Old flaws in rows that did not change hold nothing up."""
+    is_changed = F.col("merge_action") != "unchanged"
+    if not merged.where(is_changed).isEmpty():
+        require_valid(spec, merged.where(is_changed), warehouse.referenced, stored=merged.where(~is_changed))
+        warehouse.table(spec).replace(merged)

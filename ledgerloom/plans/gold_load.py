@@ -25,6 +25,8 @@ from ledgerloom.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+LANES_PER_MONTH = 16
+
 
 class GoldLoad:
     """One load of staged rows. It only ever adds rows, and only those that are not stored yet.
@@ -73,7 +75,7 @@ class GoldLoad:
         }[spec]
         stored = self.warehouse.read(spec)
         with scratch_scope():
-            return checked_draft(self.warehouse, spec, new_rows(stored), stored)
+            return _checked_draft(self.warehouse, spec, new_rows(stored), stored)
 
     def _new_days(self, stored: DataFrame) -> DataFrame:
         return self.warehouse.calendar.missing_days(stored)
@@ -140,26 +142,24 @@ class GoldLoad:
 
 
 def arranged_by_month(fact_rows: DataFrame) -> DataFrame:
-    """Facts laid out for their monthly folders: adaptive execution merges small months and splits big ones."""
+    """Facts laid out for their monthly folders, in files of an even size.
+
+    Most of a delivery falls in one month, so each month starts out as several lanes. Adaptive execution
+    then merges small lanes and splits large ones.
+    """
+    lane = F.spark_partition_id() % LANES_PER_MONTH
     return (
-        fact_rows.withColumn("month_key", month_key(F.col("date_key")))
-        .hint("rebalance", "month_key")
+        fact_rows.withColumns({"month_key": month_key(F.col("date_key")), "_lane": lane})
+        .hint("rebalance", "month_key", "_lane")
+        .drop("_lane")
         .sortWithinPartitions("month_key", "date_key")
     )
 
 
-def checked_draft(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, stored: DataFrame | None = None) -> Draft:
-    """Write rows for a Gold table and check what was written. `stored` holds the rows they will join.
-
-    Dates are checked against the warehouse's calendar, which the date dimension is filled from, so that
-    a table can also be loaded on its own.
-    """
-
-    def referenced(parent: TableSpec) -> DataFrame:
-        return warehouse.calendar.days(warehouse.spark) if parent is model.DIM_DATE else warehouse.read(parent)
-
+def _checked_draft(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, stored: DataFrame) -> Draft:
+    """Write rows for a Gold table, and check that what was written may join the stored rows."""
     draft = warehouse.table(spec).draft(with_batch_date(rows))
-    require_valid(spec, draft.read(), referenced, stored)
+    require_valid(spec, draft.read(), warehouse.referenced, stored)
     return draft
 
 
@@ -171,4 +171,4 @@ def ensure_unknown_member(warehouse: Warehouse) -> None:
         member = dimensions.unknown_member(warehouse.spark).withColumns(
             {spec.key: highest_key(stored, spec.key) + 1, "source_batch": F.col("batch_date")}
         )
-        checked_draft(warehouse, spec, member, stored).append("unknown-member")
+        _checked_draft(warehouse, spec, member, stored).append("unknown-member")

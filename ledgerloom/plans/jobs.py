@@ -11,7 +11,7 @@ from ledgerloom import model
 from ledgerloom.analytics.transactions import monthly_transaction_value
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.frames import stack
-from ledgerloom.plans import batch_load, dimension_merge, gold_load, master_load
+from ledgerloom.plans import batch_load, dimension_merge, gold_load, late_clients, master_load
 from ledgerloom.plans.gold_load import GoldLoad
 from ledgerloom.plans.monthly_summary import MonthlySummary
 from ledgerloom.sources.archive import restore_files
@@ -118,6 +118,17 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_load.load_batches(Warehouse.scratch(spark, data_dir), read_batches(spark, data_dir))
 
 
+def release_waiting_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load transactions ahead of their clients, as a stream does, and release them once those are stored.
+
+    Returns the facts that came out of quarantine, without their own keys.
+    """
+    spec = model.FACT_TRANSACTION
+    warehouse = Warehouse.scratch(spark, data_dir)
+    GoldLoad(warehouse, stage(read_extract(spark, data_dir))).run([spec]).run(model.DIMENSIONS)
+    return late_clients.release_waiting_facts(warehouse).added(spec).select(spec.attributes)
+
+
 def scd1_upsert_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite changed clients from the extract and insert new ones. Returns the merged dimension."""
     return dimension_merge.upsert_clients(Warehouse.scratch(spark, data_dir), read_extract(spark, data_dir))

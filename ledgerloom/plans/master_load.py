@@ -1,9 +1,12 @@
 """The whole way from delivered files to the star schema. A stage that fails ends the run."""
 
 import logging
+import operator
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.model import TableSpec
@@ -44,10 +47,15 @@ def land_files(warehouse: Warehouse, delivery_folder: str, load_id: str | None =
 
 
 def stage_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None = None) -> dict[TableSpec, DataFrame]:
-    """Replace the four Silver tables with the extract's rows and read them back."""
+    """Replace the four Silver tables with the extract's rows, quarantine unrouted rows, and read Silver back."""
     staged = staging.stage(extract)
-    side_by_side(warehouse.spark, lambda spec: warehouse.table(spec).replace(staged[spec], load_id), staged)
-    report_left_out(extract)
+    unrouted = staging.unrouted(extract).withColumn("reason", F.lit("unknown_event_type"))
+    steps = [
+        *(partial(warehouse.table(spec).replace, rows, load_id) for spec, rows in staged.items()),
+        partial(warehouse.quarantine(model.EXTRACT).add, unrouted, model.EXTRACT_COLUMNS),
+        partial(report_left_out, extract),
+    ]
+    side_by_side(warehouse.spark, operator.call, steps)
     return {spec: warehouse.read(spec) for spec in staged}
 
 

@@ -108,6 +108,15 @@ ADDED_INTERACTIONS = f"""
     FROM fact_crm_interaction
 """
 
+RELEASE_WAITING_TRANSACTIONS = f"""
+    SELECT client_key,
+           coalesce(product_key, (SELECT product_key FROM dim_product WHERE account_number = 'UNKNOWN')) AS product_key,
+           date_key, transaction_type, channel, amount
+    FROM ({warehouse.transactions("activity_extract")}) JOIN ({LOAD_DIM_CLIENT}) USING (client_number)
+    LEFT JOIN (SELECT * FROM dim_product UNION ALL {LOAD_DIM_PRODUCT}) USING (account_number)
+    WHERE {on_calendar("event_day")}
+"""
+
 
 def _additions_by_batch(source: str) -> str:
     """Everything is stated by business key, with the date from which it is stored."""

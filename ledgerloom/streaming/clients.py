@@ -85,7 +85,7 @@ class LifecycleTracker(DeliveryJob):
         self._seed()
         days = (
             deliveries.where(is_event(model.TRANSACTION))
-            .select(*tidied("client_number"), parse_date("event_date").alias("day"))
+            .select(F.trim("client_number").alias("client_number"), parse_date("event_date").alias("day"))
             .where(self.calendar.covers(date_key("day")))
         )
         return {"recency": days.writeStream.foreachBatch(self._advance)}

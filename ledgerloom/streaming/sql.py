@@ -6,14 +6,21 @@ from ledgerloom.functions.sql import (
     IS_INTERACTION,
     IS_TRANSACTION,
     NET_VALUE,
+    money,
     month_of,
     on_calendar,
     ratio,
+    trimmed,
     valid_date,
 )
 from ledgerloom.warehouse import sql as warehouse
 
 _TRANSACTIONS = f"({warehouse.transactions('activity_batches', 'batch_date,')})"
+_TRIMMED_TRANSACTIONS = f"""(
+    SELECT {trimmed("client_number")} AS client_number, {trimmed("account_number")} AS account_number,
+           {valid_date("event_date")} AS event_day, {money("amount")} AS amount
+    FROM activity_batches WHERE {IS_TRANSACTION}
+)"""
 
 STREAM_ROUTE_EVENTS = f"""
     SELECT batch_date,
@@ -64,13 +71,13 @@ STREAM_SPIKE_ALERTS = f"""
     )
     SELECT DISTINCT account_number, event_day AS transaction_date, amount, {ratio("total", "n")} AS account_mean,
            {ratio("abs(amount)::DECIMAL(30, 2) * n", "total", precision=28)} AS times_mean
-    FROM {_TRANSACTIONS} JOIN baselines USING (account_number)
+    FROM {_TRIMMED_TRANSACTIONS} JOIN baselines USING (account_number)
     WHERE event_day IS NOT NULL AND abs(amount)::DECIMAL(30, 2) * n >= 3 * total
 """
 
 STREAM_LIFECYCLE_STATE = f"""
     WITH streamed AS (
-        SELECT client_number, max(event_day) AS latest FROM {_TRANSACTIONS}
+        SELECT client_number, max(event_day) AS latest FROM {_TRIMMED_TRANSACTIONS}
         WHERE {on_calendar("event_day")} GROUP BY 1
     ),
     recency AS (

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom import model
 from ledgerloom.analytics import spikes
 from ledgerloom.functions.dates import parse_date
+from ledgerloom.functions.events import is_event
 from ledgerloom.functions.labels import any_of
-from ledgerloom.functions.money import net_value, transaction_count
+from ledgerloom.functions.money import net_value, parse_money, transaction_count
 from ledgerloom.functions.text import or_empty
 from ledgerloom.operators.increments import unseen
 from ledgerloom.operators.joins import skew_safe_join
@@ -85,8 +86,13 @@ class MonthlyTotals(DeliveryJob):
         self.totals = KeyedTable(spark, f"{self.folder}/totals", TOTALS_SCHEMA, ["month_start", "transaction_type"])
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        usable = _dated_transactions(deliveries).where(~any_of(event_defects(self.calendar).values()))
-        return {"totals": usable.select(*COUNTED_SCHEMA.names, "batch_date").writeStream.foreachBatch(self._count)}
+        usable = (
+            clean_transactions(route(deliveries, model.STG_TRANSACTION))
+            .where(~any_of(event_defects(self.calendar).values()))
+            .withColumn("transaction_date", parse_date("event_date"))
+            .select(*COUNTED_SCHEMA.names, "batch_date")
+        )
+        return {"totals": usable.writeStream.foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -123,7 +129,7 @@ class SpikeAlerts(DeliveryJob):
     The means are worked out when the job first starts and then kept, so a restart judges rows the same way.
     """
 
-    columns = TRANSACTION_COLUMNS
+    columns = ("event_type", "event_date", "account_number", "amount")
 
     def __init__(self, star: Star, folder: str, factor: int = spikes.SPIKE_FACTOR):
         super().__init__(star.spark, folder)
@@ -136,8 +142,12 @@ class SpikeAlerts(DeliveryJob):
         if self.baselines.version() == 0:
             baselines = spikes.account_baselines(self.star.transactions, self.star.known_accounts)
             self.baselines.replace(baselines.where(F.col("baseline_total") > 0))
-        arrived = _dated_transactions(deliveries).select("account_number", "transaction_date", "amount").dropna()
-        return {"alerts": arrived.writeStream.foreachBatch(self._alert)}
+        arrived = deliveries.where(is_event(model.TRANSACTION)).select(
+            F.trim("account_number").alias("account_number"),
+            parse_date("event_date").alias("transaction_date"),
+            parse_money("amount").alias("amount"),
+        )
+        return {"alerts": arrived.dropna().writeStream.foreachBatch(self._alert)}
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -152,8 +162,3 @@ class SpikeAlerts(DeliveryJob):
             .withColumns({"account_mean": spikes.baseline_mean(), "times_mean": spikes.times_mean(value)})
         )
         self.alerts.append(alerts, number)
-
-
-def _dated_transactions(deliveries: DataFrame) -> DataFrame:
-    transactions = clean_transactions(route(deliveries, model.STG_TRANSACTION))
-    return transactions.withColumn("transaction_date", parse_date("event_date"))

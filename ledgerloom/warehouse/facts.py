@@ -10,6 +10,9 @@ from ledgerloom.model import TableSpec
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.warehouse.calendar import Calendar
 
+# The one reason for rejecting a fact that can go away: a later delivery may bring the client.
+CLIENT_NOT_STORED = "client_not_stored"
+
 
 def resolve_transactions(
     transactions: DataFrame, dim_client: DataFrame, dim_product: DataFrame, calendar: Calendar
@@ -63,7 +66,7 @@ def interaction_identity() -> list[Column]:
 
 
 def _rejection(calendar: Calendar) -> Column:
-    return first_label({**event_defects(calendar), "client_not_stored": F.col("client_key").isNull()})
+    return first_label({**event_defects(calendar), CLIENT_NOT_STORED: F.col("client_key").isNull()})
 
 
 def _look_up(events: DataFrame, dimension: DataFrame, spec: TableSpec, keys_like: DataFrame) -> DataFrame:

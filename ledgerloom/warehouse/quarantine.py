@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.text import or_empty
-from ledgerloom.model import DATE, TEXT, schema_of
+from ledgerloom.model import DATE, TEXT, schema_of, text_schema
 from ledgerloom.operators.increments import unseen
 from ledgerloom.sources.tables import Table
 from ledgerloom.warehouse.staging import with_batch_date
@@ -34,10 +35,15 @@ class Quarantine:
 
     def add(self, screened: DataFrame, columns: Sequence[str]) -> None:
         """Keep these columns of the rejected rows. Rows that an earlier run kept are not kept again."""
-        record = F.to_json(F.struct(*columns)).alias("record")
+        # Values are kept as text, because JSON readers take numbers as doubles and would lose cents.
+        record = F.to_json(F.struct(*columns).cast(text_schema(columns))).alias("record")
         entries = with_batch_date(rejected(screened)).select("batch_date", "reason", record)
         identity = [or_empty(F.col("batch_date").cast(TEXT)), F.col("reason"), F.col("record")]
         self.table.append(unseen(entries, self.read(), identity), uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def records(self, schema: StructType) -> DataFrame:
+        """The entries, each with the columns of its record."""
+        return self.read().withColumn("values", F.from_json("record", schema)).select("*", "values.*").drop("values")

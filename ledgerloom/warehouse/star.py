@@ -1,5 +1,6 @@
 """The star schema as analyses see it."""
 
+import copy
 import datetime
 from collections.abc import Callable
 from functools import cached_property
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.functions.dates import date_key
+from ledgerloom.functions.money import gross_value
 from ledgerloom.model import TableSpec
+from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.datasets import read_table
+from ledgerloom.sources.scratch import materialize
 
 
 class Star:
-    """The five warehouse tables, each opened when it is first used.
+    """The five warehouse tables, each opened when it is first used, and the summaries that analyses share.
 
     Analyses take their reference date from the data, never from the clock: it is the day of the latest
     transaction. Pass `as_of` to look back from another day instead; later facts are then left out.
@@ -62,7 +67,28 @@ class Star:
         """All clients with their signup_date, which is null if unknown."""
         return self.clients.join(self._days("signup_date_key", "signup_date"), "signup_date_key", "left")
 
-    @property
+    @cached_property
+    def account_usage(self) -> DataFrame:
+        """One row per client and known account it has transacted on, with the account's product_type.
+
+        The product dimension records no owner, so this is what holding a product means in the warehouse.
+        """
+        used = self.transactions.select("client_key", "product_key").distinct()
+        types = self.known_accounts.select("product_key", "product_type")
+        return skew_safe_join(used, types, ["product_key"], keys_like=self.transactions)
+
+    @cached_property
+    def gross_values(self) -> DataFrame:
+        """The gross_value of each client_key that has transactions."""
+        return self.transactions.groupBy("client_key").agg(gross_value())
+
+    @cached_property
+    def last_transactions(self) -> DataFrame:
+        """The last_transaction_date of each client_key that has one."""
+        latest = F.max("full_date").alias("last_transaction_date")
+        return self.dated(self.transactions).groupBy("client_key").agg(latest)
+
+    @cached_property
     def as_of(self) -> Column:
         """The reference date; null if there are no transactions to take it from."""
         if self._fixed_day:
@@ -73,6 +99,18 @@ class Star:
         """`as_of` as a value, which runs a job. Without transactions any day will do, and it is 1970-01-01."""
         return self.spark.range(1).select(self.as_of).first()[0] or datetime.date(1970, 1, 1)
 
+    def precomputed(self) -> "Star":
+        """The same star with its summaries of the facts written once, for asking it many questions."""
+        shared = copy.copy(self)
+
+        def store(name: str) -> None:
+            setattr(shared, name, materialize(getattr(self, name), name))
+
+        side_by_side(self.spark, store, ["account_usage", "gross_values", "last_transactions"])
+        if not self._fixed_day:
+            shared.as_of = shared.last_transactions.agg(F.max("last_transaction_date")).scalar()
+        return shared
+
     def dated(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the full_date of each row's date_key. By default, rows off the calendar are left out."""
         return facts.join(self._days("date_key", "full_date"), "date_key", how)

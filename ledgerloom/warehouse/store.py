@@ -60,6 +60,13 @@ class Warehouse:
         """The declared columns of the table as it is stored right now."""
         return self.table(spec).read().select(spec.columns)
 
+    def referenced(self, spec: TableSpec) -> DataFrame:
+        """The rows of a dimension that new rows may refer to.
+
+        For dates that is the calendar which the dimension is filled from, so a table can be loaded on its own.
+        """
+        return self.calendar.days(self.spark) if spec is model.DIM_DATE else self.read(spec)
+
     def quarantine(self, spec: TableSpec) -> Quarantine:
         return Quarantine(self.spark, f"{self.root}/quarantine/{spec.name}")
 

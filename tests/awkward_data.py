@@ -121,10 +121,10 @@ def _stored_rows(chance: random.Random) -> dict:
 
     money = [Decimal(text) for text in ("0", "5", "5", "-5.01", "0.5", "7", "90", "100", "-900")]
     days = [day("2025-08-20") - datetime.timedelta(back) for back in (0, 1, 2, 5, 30, 90, 91, 180, 181, 365, 366)]
-    date_keys = [*map(key_of, days), 20240229, 20240301, 20240301, 20220101, 20261231]
+    date_keys = [*map(key_of, days), 20240229, 20240301, 20240301, 20220101, 20261231, 19000101]
     client_keys, product_keys = chance.sample(range(-3, 90), 40), chance.sample(range(-3, 90), 20)
-    client_numbers = [f"C{number}" for number in range(9)] + [f"S{number}" for number in range(31)]
-    account_numbers = ["UNKNOWN", *(f"A{number}" for number in range(19))]
+    client_numbers = [f"C{number}" for number in range(9)] + ["", *(f"S{number}" for number in range(30))]
+    account_numbers = ["UNKNOWN", *(f"A{number}" for number in range(18)), ""]
     return {
         model.DIM_CLIENT: [
             (

@@ -11,6 +11,7 @@ from ledgerloom.model import DIM_CLIENT, DIM_PRODUCT, FACT_INTERACTION, FACT_TRA
 from ledgerloom.plans import gold_load, jobs, sql
 from ledgerloom.plans.batch_load import load_batches
 from ledgerloom.plans.gold_load import GoldLoad, ensure_unknown_member
+from ledgerloom.plans.late_clients import release_waiting_facts
 from ledgerloom.plans.master_load import load_extract, load_files
 from ledgerloom.quality.constraints import ConstraintViolation
 from ledgerloom.sources.csv_files import HEADER
@@ -35,8 +36,10 @@ DELIVERY = [
     contact(),
     contact(resolved_flag="y"),
     contact(event_date=None),
+    payment(event_type="Statement Request"),
 ]
 REJECTIONS = {
+    model.EXTRACT: {("unknown_event_type",): 1},
     DIM_CLIENT: {("signup_off_calendar",): 1},
     DIM_PRODUCT: {("conflicting_enrollments",): 2},
     FACT_TRANSACTION: {("bad_date",): 1, ("no_client",): 1, ("client_not_stored",): 1},
@@ -103,6 +106,20 @@ def test_rows_that_break_a_constraint_are_not_published(spark, warehouse, monkey
     assert contents(warehouse, model.FACTS) == [{}, {}]
 
 
+def test_facts_are_released_once_their_client_is_stored_even_across_a_crash(spark, warehouse):
+    largest = "9999999999999999.99"
+    early = [payment(amount=largest), payment(amount=largest), payment(event_date=None), payment("C2"), contact()]
+    GoldLoad(warehouse, stage(extract(spark, *early))).run(model.FACTS)
+    GoldLoad(warehouse, stage(extract(spark, enrollment()))).run([DIM_CLIENT])
+    with crash_before_publishing("gold/fact_crm_interaction"), pytest.raises(Crash):
+        release_waiting_facts(warehouse)
+    release_waiting_facts(warehouse)
+
+    assert bag(warehouse.read(FACT_TRANSACTION), "amount") == {(Decimal(largest),): 2}
+    assert warehouse.read(FACT_INTERACTION).count() == 1
+    assert [rejections(warehouse)[spec] for spec in model.FACTS] == [{("bad_date",): 1, ("client_not_stored",): 1}, {}]
+
+
 def test_the_unknown_member_is_added_once(warehouse):
     ensure_unknown_member(warehouse)
     ensure_unknown_member(warehouse)
@@ -115,7 +132,7 @@ def test_loading_the_same_files_again_doubles_nothing(warehouse, tmp_path):
     (delivery / "good.csv").write_text("\n".join([HEADER, *map(csv_line, DELIVERY), "cut,short"]))
     (delivery / "bad.csv").write_text(csv_line(payment()))
     totals = bag(load_files(warehouse, str(delivery)))
-    assert ("bronze", "stg_activity_extract", 13, None) in totals
+    assert ("bronze", "stg_activity_extract", len(DELIVERY), None) in totals
     assert ("gold", "fact_transaction", 3, Decimal(-10)) in totals
     assert bag(load_files(warehouse, str(delivery))) == totals
     assert bag(warehouse.quarantine(model.LANDING).read(), "reason") == {("bad_header",): 1, ("malformed_record",): 1}
