@@ -124,6 +124,11 @@ def resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.resolution_rates(Star.open(spark, data_dir))
 
 
+def resolution_by_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each CRM channel resolves, allowing for the types of case that it gets."""
+    return service.resolution_by_case_mix(Star.open(spark, data_dir))
+
+
 def leading_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top channel by transaction count, net and gross value, and for each interaction type."""
     return service.leading_channels(Star.open(spark, data_dir))

@@ -55,6 +55,24 @@ def resolution_rates(star: Star, z: float = 1.96) -> DataFrame:
     )
 
 
+def resolution_by_case_mix(star: Star) -> DataFrame:
+    """Each channel's resolved interactions, beside the number that its mix of types would lead one to expect.
+
+    The expectation gives every interaction the bank-wide resolved share of its type. So a channel that
+    merely gets the hard cases has a `performance` of 1, and one that handles them badly has less.
+    """
+    of_type = Window.partitionBy("interaction_type")
+    usual_share = F.sum("resolved").over(of_type) / F.sum("interactions").over(of_type)
+    return (
+        star.interactions.groupBy("interaction_type", "channel")
+        .agg(F.count("*").alias("interactions"), F.count_if(is_resolved()).alias("resolved"))
+        .withColumn("expected", F.col("interactions") * usual_share)
+        .groupBy("channel")
+        .agg(*(F.sum(name).alias(name) for name in ("interactions", "resolved", "expected")))
+        .withColumn("performance", F.try_divide("resolved", "expected"))
+    )
+
+
 def leading_channels(star: Star) -> DataFrame:
     """The top channel by transaction count, net and gross value, and per interaction type. Ties all stay."""
     subjects = [F.col("transactions").alias("transaction_count"), "net_value", "gross_value"]

@@ -5,6 +5,8 @@ is not. Means come from aggregates that are joined back, never from a window ove
 transactions, which would put a busy account into one task.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,7 +115,7 @@ def clipped_account_baselines(star: Star, factor: int = SPIKE_FACTOR) -> DataFra
         F.col("removed_rows").alias("removed_transactions"),
         F.col("steps").alias("rounds"),
         ratio(F.col("kept_total"), F.col("kept_rows") * 100).alias("baseline_mean"),
-        ratio(F.col("largest_kept"), F.lit(100)).alias("largest_kept"),
+        (F.col("largest_kept") * Decimal("0.01")).cast(model.MONEY).alias("largest_kept"),
     )
 
 

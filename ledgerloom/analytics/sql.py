@@ -187,6 +187,15 @@ RESOLUTION_RATES = f"""
     FROM rates
 """
 
+RESOLUTION_BY_CASE_MIX = """
+    SELECT channel, count(*) AS interactions, count(*) FILTER (resolved_flag = 'Y') AS resolved,
+           sum(chance) AS expected, resolved / nullif(expected, 0) AS performance
+    FROM (
+        SELECT *, avg(if(resolved_flag = 'Y', 1, 0)) OVER (PARTITION BY interaction_type) AS chance
+        FROM fact_crm_interaction
+    ) GROUP BY 1
+"""
+
 LEADING_CHANNELS = f"""
     WITH channels AS ({CHANNEL_USAGE}),
     scores(subject, interaction_type, channel, points) AS (

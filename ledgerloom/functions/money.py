@@ -23,14 +23,16 @@ def parse_money(text: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column, result: DecimalType = MONEY) -> Column:
     """The quotient of two integer or money columns, rounded once to `result`; null if the divisor is 0.
 
-    Spark rounds a wide decimal quotient to six places, so rounding it again can be a cent off. Here
-    the only division has a whole number as its result. The denominator must not be negative.
+    Spark rounds a wide decimal quotient to six places, so rounding it again can be a cent too high.
+    Multiplying back finds those cases. The denominator must not be negative.
     """
     exact = DecimalType(38, 3)
     divisor = F.nullif(denominator.cast(exact), F.lit(0))
     shifted = F.abs(numerator.cast(exact)) * 10**result.scale + divisor * Decimal("0.5")
-    magnitude = (shifted - shifted % divisor) / divisor * Decimal(1).scaleb(-result.scale)
-    return (magnitude * F.when(numerator < 0, -1).otherwise(1)).cast(result)
+    estimate = F.floor(shifted / divisor)
+    units = estimate - (estimate * divisor > shifted).cast("int")
+    unit = Decimal(1).scaleb(-result.scale)
+    return (units * F.when(numerator < 0, -unit).otherwise(unit)).cast(result)
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import frequencies
-from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.operators.joins import many_to_many_join
 from ledgerloom.operators.similarity import similar_texts
 from ledgerloom.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def near_duplicate_clients(clients: DataFrame, max_edits: int = 2) -> DataFrame:
     matches = materialize(similar_texts(named, "date_of_birth", "name", max_edits).unionByName(namesakes), "names")
     for side in ("a", "b"):
         bearers = named.withColumnsRenamed({"client_number": side, "name": f"text_{side}"})
-        matches = skew_safe_join(bearers, matches, ["date_of_birth", f"text_{side}"])
+        matches = many_to_many_join(bearers, matches, ["date_of_birth", f"text_{side}"])
 
     return matches.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("client_a"),

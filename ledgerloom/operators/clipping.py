@@ -32,19 +32,23 @@ def clip_repeatedly(rows: DataFrame, key: str, value: str, factor: int, band_siz
     if factor <= 1:
         raise ValueError("a factor of 1 or less would remove every value")
     histogram = materialize(frequencies(rows, [key, F.col(value).alias("value")], "copies"), "histogram")
-    first_ceiling = _ceiling(F.sum(_weight(F.col("value"), F.col("copies"))), F.sum("copies"), factor)
-    unsettled = histogram.groupBy(key).agg(
-        F.sum("copies").alias("all_rows"),
-        F.least(first_ceiling, F.max("value")).alias("ceiling"),
-        (F.max("value") > first_ceiling).cast("int").alias("steps"),
+    totals = histogram.groupBy(key).agg(
+        F.sum("copies").alias("kept_rows"),
+        F.sum(_weight(F.col("value"), F.col("copies"))).alias("kept_total"),
+        F.max("value").alias("largest_kept"),
+    )
+    has_outlier = F.col("largest_kept") > F.col("ceiling")
+    groups = totals.withColumn("ceiling", _ceiling(F.col("kept_total"), F.col("kept_rows"), factor)).withColumns(
+        {"all_rows": F.col("kept_rows"), "steps": has_outlier.cast("int"), "settled": ~has_outlier}
     )
     settled = []
     while True:
-        swept = materialize(_sweep(histogram, unsettled, key, factor, band_size), "swept")
-        settled.append(swept.where("settled"))
-        unsettled = swept.where(~F.col("settled")).select(unsettled.columns)
+        groups = materialize(groups, "clipped-groups")
+        settled.append(groups.where("settled"))
+        unsettled = groups.where(~F.col("settled")).select(key, "all_rows", "ceiling", "steps")
         if unsettled.isEmpty():
             break
+        groups = _sweep(histogram, unsettled, key, factor, band_size)
     removed_rows = (F.col("all_rows") - F.col("kept_rows")).alias("removed_rows")
     return stack(settled).select(key, "kept_rows", removed_rows, "kept_total", "largest_kept", "steps")
 

@@ -1,4 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+If either side's input is under Spark's broadcast threshold, the join is left to Spark. Otherwise each hot
+key is cut into slices in proportion to its share of the rows, and its partners are repeated once per slice.
+Adaptive execution cannot be relied on for this: it leaves a skewed join alone when one side is an aggregate
+on the join key, as most lookups are.
+"""
 
 import math
 from collections.abc import Sequence
@@ -25,51 +31,58 @@ def skew_safe_join(
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` for a lookup with few rows per key and rows with any number.
 
-    If either side's input is under Spark's broadcast threshold, the join is left to Spark. Otherwise
-    each hot key is cut into slices in proportion to its share of the rows, and its lookup rows are
-    repeated once per slice. Adaptive execution cannot be relied on for this: it leaves a skewed join
-    alone when one side is an aggregate on the join key, as most lookups are.
-
     Finding the hot keys takes one pass over the key columns of `rows`. Where that is costly,
     `keys_like` names a cheaper DataFrame with the same distribution of keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    on = list(on)
-    if is_small(lookup) or is_small(rows):
-        return rows.join(lookup, on, how)
+    salt = []
+    if not (is_small(lookup) or is_small(rows)):
+        rows, lookup, salt = _sliced(rows, lookup, on, "_slice", rows if keys_like is None else keys_like)
+    return rows.join(lookup, [*on, *salt], how).drop(*salt)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if is_small(left) or is_small(right):
+        return left.join(right, list(on))
+    sliced_left, repeated_right, left_salt = _sliced(left, right, on, "_left_slice", left)
+    sliced_right, repeated_left, right_salt = _sliced(repeated_right, sliced_left, on, "_right_slice", right)
+    return repeated_left.join(sliced_right, [*on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
 
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    slices = _slices_of_hot_keys(rows if keys_like is None else keys_like, key_hash)
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that the DataFrame reads is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) <= threshold
+
+
+def _sliced(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], name: str, keys_like: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with the slice column `name`, and the columns to add to the join key: none if no key is hot."""
+    key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
+    slices = _slices_of_hot_keys(keys_like, key_hash)
     if not slices:
-        return rows.join(lookup, on, how)
+        return rows, partners, []
 
     by_hash = F.map_from_arrays(F.lit(list(slices)).cast("array<long>"), F.lit(list(slices.values())))
-    is_hot = key_hash.isin(list(slices))
+    count = F.when(key_hash.isin(list(slices)), by_hash[key_hash]).otherwise(1)
     # The partition id spreads identical copies. Unlike a random number, neither part of the hash
     # depends on row order, so a retried task sends every row where the lost task sent it.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    sliced = rows.withColumn("_slice", F.when(is_hot, F.pmod(spread, by_hash[key_hash])).otherwise(0))
-    last_slice = F.when(is_hot, by_hash[key_hash] - 1).otherwise(0).cast("long")
-    repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
-    return sliced.join(repeated, [*on, "_slice"], how).drop("_slice")
+    spread = F.hash(F.spark_partition_id(), *rows.columns)
+    every_slice = F.explode(F.sequence(F.lit(0), count - 1))
+    return rows.withColumn(name, F.pmod(spread, count)), partners.withColumn(name, every_slice), [name]
 
 
 def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The number of slices for the hash of each hot key, heaviest first."""
+    """The number of slices for the hash of each hot key, heaviest first. None gets more than it has rows."""
     counts = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.select("key", share.alias("share")).where(F.col("share") >= HOT_SHARE).collect()
-    partitions = shuffle_partitions(rows)
+    hot = counts.withColumn("share", share).where(F.col("share") >= HOT_SHARE).collect()
+    for_all_rows = shuffle_partitions(rows) * SLICES_PER_PARTITION
     slices = {
-        key: math.ceil(share * partitions * SLICES_PER_PARTITION)
-        for key, share in sorted(hot, key=lambda row: -row.share)
+        key: min(seen, math.ceil(share * for_all_rows)) for key, seen, share in sorted(hot, key=lambda row: -row.share)
     }
     return {key: count for key, count in slices.items() if count > 1}
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that the DataFrame reads is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) <= threshold

@@ -1,14 +1,14 @@
 """An exact self-join on edit distance that never compares all pairs of a block.
 
 Texts are only compared if they share a signature, and any two within the distance are sure to share one.
-There are two kinds of signature, and the shorter text of a pair decides which kind finds it:
+There are two kinds of signature:
 
 * Pieces (Li, Deng, Wang and Feng, 2011). Of k + 1 pieces of a text, k edits leave one intact and near its
-  place. These signatures are few, but a short piece such as a common first name matches many texts.
+  place. These signatures are few, but a piece such as a common first name matches many texts.
 * Deletions (Bocek, Hunt and Stiller, 2007). Two texts within k edits become equal when at most k characters
   are deleted from each. These signatures are many, but match only texts that really are close.
 
-Short texts in crowded blocks use deletions, and all others use pieces.
+Texts that share a rare piece are compared at once. Those that share a common one are matched by deletions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,69 +18,68 @@ from ledgerloom.operators.frames import frequencies, shuffle_partitions
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.sources.scratch import materialize
 
-# From this many different texts in a block on, chance matches of pieces cost more than deletions do.
-CROWDED_BLOCK = 5_000
-# Beyond this length pieces are selective enough for any block, and deletions would be too many.
-LONG_TEXT = 36
+# A piece is common if more texts have it than this many times their length: longer texts have more deletions.
+TEXTS_PER_CHARACTER = 4
+
+_MATCH = ["signature", "block"]
 
 
 def similar_texts(
-    rows: DataFrame, block: str, text: str, max_edits: int, crowded_block: int = CROWDED_BLOCK
+    rows: DataFrame, block: str, text: str, max_edits: int, texts_per_character: float = TEXTS_PER_CHARACTER
 ) -> DataFrame:
     """Each two different texts of one block that are at most `max_edits` apart, once.
 
     Returns the block, text_a, text_b and their Levenshtein distance. Rows with a null are ignored.
     """
-    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna()
-    sizes = frequencies(texts.distinct(), ["block"], "block_size").where(F.col("block_size") > 1)
-    texts = materialize(skew_safe_join(texts.distinct(), sizes, ["block"], keys_like=texts), "texts")
-    # Signatures outweigh their texts a hundredfold, so partitions sized for the texts would be too few.
-    texts = texts.repartition(shuffle_partitions(texts), "block", "text")
-
-    def uses_deletions(length: Column) -> Column:
-        return (F.col("block_size") >= crowded_block) & (length <= LONG_TEXT)
-
-    length = F.length("text")
-    partners = texts.withColumn("size", F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length)))
-    by_pieces = _sharing_a_signature(
-        _own_pieces(texts.where(~uses_deletions(length)), max_edits),
-        _partner_pieces(partners.where(~uses_deletions(F.col("size"))), max_edits),
-    )
-    variants = _deletions(texts.where(uses_deletions(length - max_edits)), max_edits)
-    distance = F.levenshtein("text_a", "text_b", max_edits).alias("distance")
-    return (
-        by_pieces.unionByName(_sharing_a_signature(variants, variants))
-        .select(F.col("block").alias(block), "text_a", "text_b", distance)
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
+    texts = _spread(materialize(texts, "texts"))
+    pieces, stretches = _own_pieces(texts, max_edits), _partner_pieces(texts, max_edits)
+    owners = frequencies(pieces, [*_MATCH, F.length("text").alias("size")], "texts")
+    common = materialize(owners.where(F.col("texts") > F.col("size") * texts_per_character).select(_MATCH), "pieces")
+
+    rare_pieces = skew_safe_join(pieces, common, _MATCH, "left_anti")
+    by_pieces = skew_safe_join(_side(stretches, "text_b"), _side(rare_pieces, "text_a"), _MATCH)
 
+    crowded = skew_safe_join(stretches, common, _MATCH, "left_semi").select("block", "text").distinct()
+    variants = _deletions(_spread(crowded), max_edits)
+    # The hint stops Spark, which underestimates exploded rows, from broadcasting them.
+    by_deletions = _side(variants, "text_a").join(_side(variants, "text_b").hint("merge"), _MATCH)
 
-def _sharing_a_signature(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    """Candidate pairs. The hint stops Spark, which underestimates exploded rows, from broadcasting them."""
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        shorter.withColumnRenamed("text", "text_a")
-        .join(longer.withColumnRenamed("text", "text_b").hint("merge"), ["signature", "block"])
+        by_pieces.unionByName(by_deletions)
         .where((F.length(a) < F.length(b)) | ((F.length(a) == F.length(b)) & (a < b)))
+        .select(F.col("block").alias(block), a, b, F.levenshtein(a, b, max_edits).alias("distance"))
+        .where(F.col("distance") >= 0)
+        .distinct()
     )
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """Signatures far outweigh their texts, so partitions that are sized for the texts would be too few."""
+    return texts.repartition(shuffle_partitions(texts), "text", "block")
+
+
+def _side(signatures: DataFrame, name: str) -> DataFrame:
+    return signatures.withColumnRenamed("text", name)
+
+
 def _own_pieces(texts: DataFrame, max_edits: int) -> DataFrame:
     pieces = _with_piece_bounds(texts.withColumn("size", F.length("text")), max_edits)
     return pieces.select("block", "text", _piece_signature(shift=F.lit(0)))
 
 
 def _partner_pieces(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Every stretch of the text that could be an intact piece of a partner of length `size`.
+    """Every stretch of the text that could be an intact piece of a partner that is no longer than it.
 
     Some intact piece i has at most i edits before it and `max_edits` - i after it, which limits how far
     it can have shifted from either end.
     """
-    piece, shift = F.col("piece"), F.col("shift")
-    growth = F.length("text") - F.col("size")
+    piece, shift, length = F.col("piece"), F.col("shift"), F.length("text")
+    partner_sizes = F.sequence(F.greatest(length - max_edits, F.lit(0)), length)
+    growth = length - F.col("size")
     return (
-        _with_piece_bounds(texts, max_edits)
+        _with_piece_bounds(texts.withColumn("size", F.explode(partner_sizes)), max_edits)
         .withColumn("shift", F.explode(F.sequence(-piece, piece)))
         .where(F.abs(growth - shift) <= max_edits - piece)
         .select("block", "text", _piece_signature(shift))

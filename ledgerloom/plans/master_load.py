@@ -40,9 +40,11 @@ def load_extract(
 
 def land_files(warehouse: Warehouse, delivery_folder: str, load_id: str | None = None) -> DataFrame:
     """Replace Bronze with the folder's valid records, quarantine the rest, and read Bronze back."""
-    delivery = read_delivery(warehouse.spark, delivery_folder)
-    warehouse.quarantine(model.LANDING).add(delivery.rejections, ["file_name", "line"])
-    warehouse.table(model.LANDING).replace(delivery.records, load_id)
+    bronze = warehouse.table(model.LANDING)
+    if not bronze.consists_of(load_id):
+        delivery = read_delivery(warehouse.spark, delivery_folder)
+        warehouse.quarantine(model.LANDING).add(delivery.rejections, ["file_name", "line"], load_id)
+        bronze.replace(delivery.records, load_id)
     return warehouse.read(model.LANDING)
 
 
@@ -52,7 +54,7 @@ def stage_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None
     unrouted = staging.unrouted(extract).withColumn("reason", F.lit("unknown_event_type"))
     steps = [
         *(partial(warehouse.table(spec).replace, rows, load_id) for spec, rows in staged.items()),
-        partial(warehouse.quarantine(model.EXTRACT).add, unrouted, model.EXTRACT_COLUMNS),
+        partial(warehouse.quarantine(model.EXTRACT).add, unrouted, model.EXTRACT_COLUMNS, load_id),
         partial(report_left_out, extract),
     ]
     side_by_side(warehouse.spark, operator.call, steps)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.functions.events import is_event
 from ledgerloom.operators.frames import frequencies
-from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.operators.joins import many_to_many_join
+from ledgerloom.sources.scratch import materialize
 
 # How each client attribute's case is evened out before versions are counted; the others keep theirs.
 _CASE_FOLDING = {
@@ -77,13 +78,17 @@ def _events(extract: DataFrame, event_type: str) -> DataFrame:
 
 def _transactions_with_enrollments(extract: DataFrame, column: str, transacted: str, enrolled: str) -> DataFrame:
     """How many pairs of a transaction and an enrollment of one account show each two values of `column`."""
-    transactions = _events(extract, model.TRANSACTION).withColumnRenamed(column, transacted)
-    enrollments = _events(extract, model.ENROLLMENT).withColumnRenamed(column, enrolled)
-    joined = skew_safe_join(
-        frequencies(transactions, ["account", "account_number", transacted], "transactions"),
-        frequencies(enrollments, ["account", enrolled], "enrollments"),
-        ["account"],
-        keys_like=transactions,
+    filled = extract.dropna(subset=["account_number", column])
+    counts = filled.groupBy("account_number", column).agg(
+        F.count_if(is_event(model.TRANSACTION)).alias("transactions"),
+        F.count_if(is_event(model.ENROLLMENT)).alias("enrollments"),
+    )
+    counts = materialize(counts, "account-values").withColumn("account", F.trim("account_number"))
+    transactions = counts.select("account", "account_number", F.col(column).alias(transacted), "transactions")
+    by_trimmed_account = counts.groupBy("account", F.col(column).alias(enrolled))
+    enrollments = by_trimmed_account.agg(F.sum("enrollments").alias("enrollments"))
+    joined = many_to_many_join(
+        transactions.where(F.col("transactions") > 0), enrollments.where(F.col("enrollments") > 0), ["account"]
     )
     pairs = F.col("transactions") * F.col("enrollments")
     return joined.select("account_number", transacted, enrolled, pairs.alias("pairs"))

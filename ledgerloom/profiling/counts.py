@@ -32,6 +32,15 @@ def events_before_signup() -> dict[str, Column]:
     return {"events_before_signup": parse_date("event_date") < parse_date("signup_date")}
 
 
+def all_checks() -> dict[str, Column]:
+    return {
+        **missing(["client_number", *model.CLIENT_ATTRIBUTES]),
+        **invalid_dates(),
+        **invalid_numbers(),
+        **events_before_signup(),
+    }
+
+
 def row_count(extract: DataFrame) -> DataFrame:
     return extract.agg(F.count("*").alias("total_rows"))
 
@@ -46,13 +55,7 @@ def scorecard(extract: DataFrame) -> DataFrame:
     The checks share one pass that needs no shuffle. The distinct count is kept apart, because in the
     same aggregate every counter would be shuffled once per client.
     """
-    checks = {
-        "total_rows": F.lit(True),
-        **missing(["client_number", *model.CLIENT_ATTRIBUTES]),
-        **invalid_dates(),
-        **invalid_numbers(),
-        **events_before_signup(),
-    }
+    checks = {"total_rows": F.lit(True), **all_checks()}
     return as_rows(count_where(extract, checks), "measure", "row_count").unionByName(
         as_rows(distinct_clients(extract), "measure", "row_count")
     )

@@ -17,6 +17,11 @@ from ledgerloom.model import CLIENT_ATTRIBUTES, DATE_COLUMNS, EXTRACT_COLUMNS, M
 _MISSING = count_where(f"{tidy('@')} IS NULL") + " AS missing_@"
 _INVALID_DATE = count_where(f"{tidy('@')} IS NOT NULL AND {valid_date('@')} IS NULL") + " AS invalid_@"
 _INVALID_NUMBER = count_where(f"{tidy('@')} IS NOT NULL AND {money('@')} IS NULL") + " AS invalid_@"
+ALL_CHECK_COUNTS = f"""
+    {each(_MISSING, ["client_number", *CLIENT_ATTRIBUTES])},
+    {each(_INVALID_DATE, DATE_COLUMNS)}, {each(_INVALID_NUMBER, MONEY_COLUMNS)},
+    count(*) FILTER ({valid_date("event_date")} < {valid_date("signup_date")}) AS events_before_signup
+"""
 _PAIRS = f"""
     (SELECT * FROM activity_extract WHERE {IS_TRANSACTION}) t
     JOIN (SELECT * FROM activity_extract WHERE {IS_ENROLLMENT}) e
@@ -40,19 +45,12 @@ PROFILE_EVENTS_BEFORE_SIGNUP = f"""
     FROM activity_extract WHERE {valid_date("event_date")} < {valid_date("signup_date")}
 """
 
-PROFILE_EXTRACT = each(
-    "SELECT * FROM (UNPIVOT (@) ON COLUMNS(*) INTO NAME measure VALUE row_count)",
-    [
-        PROFILE_ROW_COUNT,
-        PROFILE_DISTINCT_CLIENTS,
-        PROFILE_MISSING_KEYS,
-        PROFILE_MISSING_VALUES,
-        PROFILE_INVALID_DATES,
-        PROFILE_INVALID_NUMBERS,
-        PROFILE_EVENTS_BEFORE_SIGNUP,
-    ],
-    " UNION ALL ",
-)
+PROFILE_EXTRACT = f"""
+    SELECT * FROM (UNPIVOT (
+        SELECT count(*) AS total_rows, count(DISTINCT client_number) AS distinct_clients, {ALL_CHECK_COUNTS}
+        FROM activity_extract
+    ) ON COLUMNS(*) INTO NAME measure VALUE row_count)
+"""
 
 PROFILE_EVENT_TYPES = "SELECT event_type, count(*) AS row_count FROM activity_extract GROUP BY 1"
 

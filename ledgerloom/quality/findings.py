@@ -7,9 +7,9 @@ from ledgerloom import model
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.events import event_kind, is_event
 from ledgerloom.functions.labels import all_labels, any_of
-from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import is_blank, tidy
 from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.profiling.counts import invalid_numbers
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Table, replace_split
 
@@ -28,7 +28,7 @@ def with_findings(extract: DataFrame) -> DataFrame:
         "unknown_event": ~kind.isin(*model.EVENT_TYPES),
         "bad_event_date": day.isNull(),
         "before_signup": day < parse_date("signup_date"),
-        "bad_money": any_of(~is_blank(name) & parse_money(name).isNull() for name in model.MONEY_COLUMNS),
+        "bad_money": any_of(invalid_numbers().values()),
         "repeated_account": (kind == model.ENROLLMENT) & (enrollments > 1),
         "orphan_account": (kind == model.TRANSACTION) & (F.col("_account").isNull() | (enrollments == 0)),
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import model
-from ledgerloom.quality import constraints, findings, reconciliation
+from ledgerloom.quality import constraints, drift, findings, reconciliation
 from ledgerloom.quality.gate import Gate
 from ledgerloom.sources.datasets import read_batches, read_extract, read_table
 from ledgerloom.sources.scratch import scratch_path
@@ -16,6 +16,11 @@ def gate_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Gate(spark, scratch_path(spark, "gate")).admit(read_batches(spark, data_dir))
 
 
+def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's rates of missing and unreadable values, and whether they break with the batches before."""
+    return drift.batch_drift(read_batches(spark, data_dir))
+
+
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every column of the five warehouse tables against its keys, references and not-null rules."""
     return constraints.audit_warehouse(Star.open(spark, data_dir).read)

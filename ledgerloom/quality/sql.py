@@ -10,10 +10,12 @@ from ledgerloom.functions.sql import (
     money,
     month_of,
     on_calendar,
+    percentage,
     tidy,
     valid_date,
 )
 from ledgerloom.model import TableSpec
+from ledgerloom.profiling.sql import ALL_CHECK_COUNTS
 from ledgerloom.warehouse import sql as warehouse
 
 GATE_BATCH_LOAD = f"""
@@ -34,6 +36,23 @@ GATE_BATCH_LOAD = f"""
     FROM delivered GROUP BY 1
 """
 
+BATCH_DRIFT = f"""
+    WITH tallies AS (UNPIVOT (
+        SELECT batch_date, row_number() OVER (ORDER BY batch_date) AS place, count(*) AS n, {ALL_CHECK_COUNTS},
+               count(*) FILTER (NOT ({IS_ENROLLMENT} OR {IS_TRANSACTION} OR {IS_INTERACTION})) AS unknown_event_type
+        FROM activity_batches GROUP BY 1
+    ) ON COLUMNS(* EXCLUDE (batch_date, place, n)) INTO NAME measure VALUE x),
+    compared AS (
+        SELECT t.batch_date, t.measure, t.n, t.x, sum(e.n) AS m, sum(e.x) AS y
+        FROM tallies t LEFT JOIN tallies e ON e.measure = t.measure AND t.place - e.place BETWEEN 1 AND 8 GROUP BY ALL
+    )
+    SELECT batch_date, measure, n AS total_rows, x AS failing_rows,
+           {percentage("x", "n")} AS failing_pct, {percentage("y", "m")} AS usual_pct,
+           coalesce((x * m - y * n) ** 2 * (n + m) > 16 * n * m * (x + y) * (n + m - x - y)
+                    AND greatest(x * m, y * n) >= 2 * least(x * m, y * n), false) AS drifted
+    FROM compared
+"""
+
 
 def _repeated(name: str) -> str:
     return f"count({name}) - count(DISTINCT {name})"

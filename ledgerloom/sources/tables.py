@@ -75,6 +75,10 @@ class Table:
         """Whether this load was ever appended in full."""
         return any((self.version_folder(v) / f"load={load_id}").exists() for v in self._versions())
 
+    def consists_of(self, load_id: str | None) -> bool:
+        """Whether the current version is this load and nothing else."""
+        return self.version_folder().partition_values("load") == [load_id]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows stored right now, or in an earlier version. Later writes don't change the result."""
         version = self.version() if version is None else version
@@ -103,7 +107,7 @@ class Table:
 
         The rows may be computed from the old content.
         """
-        if self.version_folder().partition_values("load") != [load_id]:
+        if not self.consists_of(load_id):
             self.draft(rows).replace(load_id)
 
     def superseded(self) -> list[str]:

@@ -33,13 +33,13 @@ class Quarantine:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, QUARANTINE_SCHEMA)
 
-    def add(self, screened: DataFrame, columns: Sequence[str]) -> None:
+    def add(self, screened: DataFrame, columns: Sequence[str], load_id: str | None = None) -> None:
         """Keep these columns of the rejected rows. Rows that an earlier run kept are not kept again."""
         # Values are kept as text, because JSON readers take numbers as doubles and would lose cents.
         record = F.to_json(F.struct(*columns).cast(text_schema(columns))).alias("record")
         entries = with_batch_date(rejected(screened)).select("batch_date", "reason", record)
         identity = [or_empty(F.col("batch_date").cast(TEXT)), F.col("reason"), F.col("record")]
-        self.table.append(unseen(entries, self.read(), identity), uuid.uuid4().hex)
+        self.table.append(unseen(entries, self.read(), identity), load_id or uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -88,6 +88,17 @@ def test_unflagged_interactions_count_as_unresolved(spark):
     assert listed(service.resolution_rates(star)) == [("Call", 3, 1, *map(Decimal, ("33.33", "6.15", "79.23")))]
 
 
+def test_a_channel_is_not_blamed_for_getting_the_hard_cases(spark):
+    cases = {("Call", "Complaint"): "YNNN" * 3, ("Chat", "Complaint"): "YNNN", ("Chat", "Query"): "Y" * 8}
+    contacts = [
+        interaction(channel=channel, interaction_type=kind, resolved_flag=flag)
+        for (channel, kind), flags in cases.items()
+        for flag in flags
+    ]
+    judged = service.resolution_by_case_mix(star_of(spark, interactions=contacts))
+    assert sorted(listed(judged)) == [("Call", 12, 3, 3.0, 1.0), ("Chat", 12, 9, 9.0, 1.0)]
+
+
 def test_lifecycle_bounds_are_inclusive(spark):
     clients = [*(client(key, "2022-01-01") for key in range(6)), client(6, ago(90)), client(7, ago(-5)), client(8)]
     paid = [transaction(key, date=ago(days)) for key, days in enumerate([0, 90, 91, 180, 181])]

@@ -46,6 +46,7 @@ def test_ratio_rounds_the_exact_quotient_once(spark):
     chance = random.Random(1)
     # The first quotient is 0.0049999995, which becomes 0.01 if it is rounded to six places first.
     pairs = [(Decimal("99999.99"), 20_000_000), (Decimal("-0.01"), 2), (Decimal("0.01"), 2), (Decimal(10**25), 3)]
+    pairs += [(Decimal("-99999999999.99"), 2 * 10**13)]
     pairs += [(Decimal(chance.randint(-(10**12), 10**12)) / 100, chance.randint(1, 400)) for _ in range(300)]
     rows = frame(spark, "a decimal(28,2), b long", [*pairs, (Decimal(1), 0), (None, 1)])
     with localcontext(prec=60):

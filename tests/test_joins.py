@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import increments
 from ledgerloom.operators.increments import unseen
-from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.operators.joins import many_to_many_join, skew_safe_join
 from tests.builders import day, frame
 from tests.comparison import bag, listed
 
@@ -35,6 +35,16 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(no_broadcast, settings, skewe
     assert max(count for _, count in listed(hot_rows)) < 10_000 / 3
 
 
+def test_keys_that_are_hot_on_either_side_or_on_both(spark, no_broadcast):
+    def with_hot_keys(name: str, first: int, second: int):
+        number = F.col("id")
+        key = F.when(number < 300, first).when(number < 900, second).otherwise(number)
+        return spark.range(2_000).select(key.alias("key"), (number % 7).alias(name))
+
+    left, right = with_hot_keys("a", 1_000, 1_001), with_hot_keys("b", 1_000, 1_002)
+    assert bag(many_to_many_join(left, right, ["key"])) == bag(left.join(right, "key"))
+
+
 def test_small_inputs_are_joined_without_slices(spark, capsys):
     rows = frame(spark, "key int", [(1,)] * 500)
     skew_safe_join(rows, rows.distinct(), ["key"]).explain()

@@ -1,5 +1,6 @@
 from ledgerloom import model
 from ledgerloom.quality import constraints
+from ledgerloom.quality.drift import batch_drift
 from ledgerloom.quality.findings import split_for_review
 from ledgerloom.quality.gate import Gate
 from ledgerloom.quality.reconciliation import late_enrollments
@@ -39,6 +40,14 @@ def test_the_gate_admits_valid_batches_whole_and_once(spark, tmp_path):
     }
 
 
+def test_only_a_large_and_significant_change_is_drift(spark):
+    unreadable = {"2025-01-01": 1, "2025-01-08": 3, "2025-01-15": 60}
+    delivered = {date: [payment(amount="1,50")] * bad + [payment()] * (200 - bad) for date, bad in unreadable.items()}
+    assert listed(batch_drift(batches(spark, delivered)).where("drifted")) == [
+        (day("2025-01-15"), "invalid_amount", 200, 60, 30, 1, True)
+    ]
+
+
 def test_a_row_lists_all_its_findings(spark, tmp_path):
     suspect = [payment(None, "A9", event_date="soon", amount="1e3"), contact(signup_date="2025-01-01")]
     rows = [enrollment(), payment(), *suspect]

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from ledgerloom.operators.similarity import LONG_TEXT, similar_texts
+from ledgerloom.operators.similarity import similar_texts
 from tests.builders import frame
 from tests.comparison import listed
 
@@ -19,10 +19,10 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def misspelt_texts(seed: int) -> list[tuple[int, str]]:
-    """Made-up words, from empty to beyond the length at which the method changes, with random edits."""
+    """Made-up words, from empty to long, with random edits."""
     chance, letters = random.Random(seed), "abé 😀"
     texts = []
-    for length in [0, 1, 2, 3, 4, 7, 12, LONG_TEXT - 1, LONG_TEXT + 1, LONG_TEXT + 3, 60]:
+    for length in [0, 1, 2, 3, 4, 7, 12, 35, 37, 39, 60]:
         word = chance.choices(letters, k=length)
         for _ in range(9):
             edited = list(word)
@@ -33,9 +33,9 @@ def misspelt_texts(seed: int) -> list[tuple[int, str]]:
     return texts
 
 
-@pytest.mark.parametrize("crowded_block", [1, 40, 10_000], ids=["deletions", "both", "pieces"])
+@pytest.mark.parametrize("texts_per_character", [0, 0.25, 10_000], ids=["deletions", "both", "pieces"])
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_finds_exactly_the_pairs_that_comparing_all_finds(spark, crowded_block, max_edits):
+def test_finds_exactly_the_pairs_that_comparing_all_finds(spark, texts_per_character, max_edits):
     texts = misspelt_texts(seed=max_edits)
     expected = Counter(
         (block, a, b, edit_distance(a, b))
@@ -43,5 +43,5 @@ def test_finds_exactly_the_pairs_that_comparing_all_finds(spark, crowded_block,
         if block == other_block and edit_distance(a, b) <= max_edits
     )
     rows = frame(spark, "born int, name string", [*texts, (None, "ab"), (None, "ab "), (1, None)])
-    found = listed(similar_texts(rows, "born", "name", max_edits, crowded_block))
+    found = listed(similar_texts(rows, "born", "name", max_edits, texts_per_character))
     assert Counter((block, *sorted([a, b]), distance) for block, a, b, distance in found) == expected
