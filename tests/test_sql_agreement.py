@@ -2,42 +2,53 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerloom import catalog
 from tests.comparison import assert_matches_sql
 
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
-def stated_jobs() -> list:
-    cases = []
-    for package in catalog.PACKAGES:
-        if importlib.util.find_spec(f"ledgerloom.{package}.sql"):
-            statements = vars(importlib.import_module(f"ledgerloom.{package}.sql"))
-            cases += [
-                pytest.param(job, statements[name.upper()], id=name)
-                for name, job in catalog.jobs_of(package).items()
-                if name.upper() in statements
-            ]
-    return cases
+# The data that the jobs run on, and the broadcast threshold. Without broadcasts they join as they do at scale.
+CONDITIONS = [
+    pytest.param(("medium_data", "10m"), id="sample data"),
+    pytest.param(("awkward_data", "10m"), id="awkward rows"),
+    pytest.param(("empty_data", "10m"), id="empty tables", marks=pytest.mark.exhaustive),
+    pytest.param(("awkward_data", "-1"), id="no broadcasts", marks=pytest.mark.exhaustive),
+]
 
 
-pytestmark = pytest.mark.parametrize(("job", "statement"), stated_jobs())
+def statements_by_job() -> dict[str, str]:
+    found = {}
+    for package in catalog.PACKAGES:
+        if importlib.util.find_spec(f"ledgerloom.{package}.sql"):
+            stated = vars(importlib.import_module(f"ledgerloom.{package}.sql"))
+            found |= {name: stated[name.upper()] for name in catalog.jobs_of(package) if name.upper() in stated}
+    return found
 
 
-def test_on_the_sample_data(spark, medium_data, job, statement):
-    assert_matches_sql(job(spark, medium_data), statement, medium_data)
+STATEMENTS = statements_by_job()
 
 
-def test_on_awkward_rows(spark, awkward_data, job, statement):
-    assert_matches_sql(job(spark, awkward_data), statement, awkward_data)
+@pytest.fixture(scope="module", params=CONDITIONS)
+def comparisons(request, spark):
+    """The selected comparisons, started a few at a time because one small job cannot fill the cores."""
+    data, threshold = request.param
+    data_dir = request.getfixturevalue(data)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(name: str) -> None:
+        assert_matches_sql(catalog.all_jobs()[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.exhaustive
-def test_on_empty_tables(spark, empty_data, job, statement):
-    assert_matches_sql(job(spark, empty_data), statement, empty_data)
+    spark.conf.set(BROADCAST_THRESHOLD, threshold)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in STATEMENTS if name in selected}
+    pool.shutdown(cancel_futures=True)
+    spark.conf.unset(BROADCAST_THRESHOLD)
 
 
-@pytest.mark.exhaustive
-def test_with_the_joins_that_large_tables_get(spark, no_broadcast, awkward_data, job, statement):
-    assert_matches_sql(job(spark, awkward_data), statement, awkward_data)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
