@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.functions.money import ratio
 from ledgerloom.operators.clipping import clip_repeatedly
-from ledgerloom.operators.frames import frequencies
+from ledgerloom.operators.frames import frequencies, in_order
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.warehouse.star import Star
 
@@ -43,12 +43,12 @@ def account_baselines(transactions: DataFrame, known_accounts: DataFrame) -> Dat
 def transaction_spikes(star: Star, factor: int = SPIKE_FACTOR) -> DataFrame:
     """Transactions of at least `factor` times their account's mean, which includes them and later ones.
 
-    On an account whose amounts are all zero, every transaction qualifies.
+    The largest multiple comes first. On an account whose amounts are all zero, every transaction qualifies.
     """
     dated = star.dated(star.transactions)
     suspects = account_baselines(dated, star.known_accounts).where(is_spike(F.col("largest"), factor))
     value = F.col("transaction_value")
-    return (
+    spikes = (
         skew_safe_join(_valued(dated), suspects, ["product_key"])
         .where(is_spike(value, factor))
         .select(
@@ -60,6 +60,7 @@ def transaction_spikes(star: Star, factor: int = SPIKE_FACTOR) -> DataFrame:
             times_mean(value).cast(model.MONEY).alias("times_mean"),
         )
     )
+    return in_order(spikes, F.desc("times_mean"), "transaction_key")
 
 
 def trailing_spikes(star: Star, factor: int = SPIKE_FACTOR, days: int = 90, min_history: int = 3) -> DataFrame:

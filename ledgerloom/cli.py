@@ -16,6 +16,7 @@ from ledgerloom.plans.master_load import land_files, load_files
 from ledgerloom.profiling.report import write_profile
 from ledgerloom.quality.constraints import audit_warehouse
 from ledgerloom.session import start_session
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from ledgerloom.warehouse.store import Warehouse
@@ -40,7 +41,7 @@ def _land(options: argparse.Namespace) -> None:
 
 def _profile(options: argparse.Namespace) -> None:
     """Profile the landed extract and store the report."""
-    extract = _warehouse(options).read(model.LANDING).select(*model.EXTRACT_COLUMNS)
+    extract = _existing_warehouse(options).read(model.LANDING).select(*model.EXTRACT_COLUMNS)
     _show(write_profile(extract, options.report)["scorecard"])
 
 
@@ -58,14 +59,14 @@ def _load_batches(options: argparse.Namespace) -> None:
 
 def _verify(options: argparse.Namespace) -> int:
     """Audit the star schema's keys, references and required columns; the exit status is 1 if any fail."""
-    audit = materialize(audit_warehouse(_warehouse(options).read), "audit")
+    audit = materialize(audit_warehouse(_existing_warehouse(options).read), "audit")
     _show(audit)
     return 0 if audit.where(~F.col("passed")).isEmpty() else 1
 
 
 def _report(options: argparse.Namespace) -> None:
     """Answer the business questions and store the report."""
-    _show(headlines(write_business_report(_warehouse(options).star(options.as_of), options.report)))
+    _show(headlines(write_business_report(_existing_warehouse(options).star(options.as_of), options.report)))
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -122,5 +123,13 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(start_session(options.master), options.warehouse, options.base, calendar)
 
 
+def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
+    """Missing tables read as empty, so a mistyped path would otherwise give a clean but empty result."""
+    warehouse = _warehouse(options)
+    if not (warehouse.base or Folder(warehouse.spark, warehouse.root).exists()):
+        raise SystemExit(f"there is no warehouse at {warehouse.root}")
+    return warehouse
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)

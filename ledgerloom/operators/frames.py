@@ -43,3 +43,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     """Each key's first row. Spark keeps one candidate per key and task before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def in_order(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """`orderBy` for the few rows that a costly stage leaves.
+
+    A sort reads its input twice, first to choose its ranges. Shuffling the rows beforehand makes that a
+    second read of those few rows and not a second run of the stage.
+    """
+    return rows.repartition(F.xxhash64(*rows.columns)).orderBy(*order_by)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import frequencies, shuffle_partitions
-from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.operators.joins import is_small, skew_safe_join
 from ledgerloom.sources.scratch import materialize
 
 # A piece is common if more texts have it than this many times their length: longer texts have more deletions.
@@ -57,7 +57,8 @@ def similar_texts(
 
 def _spread(texts: DataFrame) -> DataFrame:
     """Signatures far outweigh their texts, so partitions that are sized for the texts would be too few."""
-    return texts.repartition(shuffle_partitions(texts), "text", "block")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores if is_small(texts) else shuffle_partitions(texts), "text", "block")
 
 
 def _side(signatures: DataFrame, name: str) -> DataFrame:

@@ -49,7 +49,7 @@ def _additions(warehouse: Warehouse, dates: Sequence[datetime.date]) -> DataFram
     """What each batch added, counted from the tables so that the work of a stopped run is included."""
     every_batch = warehouse.spark.range(1).select(F.explode(F.lit(list(dates))).alias("batch_date"))
     added = (
-        warehouse.table(spec).read().select("batch_date", F.lit(name).alias("measure"))
+        warehouse.table(spec).read_written().select("batch_date", F.lit(name).alias("measure"))
         for name, spec in _COUNTED.items()
     )
     return (

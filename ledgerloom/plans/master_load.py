@@ -62,8 +62,8 @@ def stage_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None
 
 
 def report_left_out(extract: DataFrame) -> Row:
-    """Log and return how many rows reach no event table, and how many belong to no client."""
+    """Log and return how many rows reach no event table, and how many lack a business key."""
     counts = staging.left_out(extract).first()
     level = logging.WARNING if any(counts) else logging.INFO
-    log.log(level, "%d rows have no known event type; %d rows have no client number", *counts)
+    log.log(level, "%d rows of unknown event type, %d without a client, %d enrollments without an account", *counts)
     return counts

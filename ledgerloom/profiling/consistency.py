@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.functions.events import is_event
-from ledgerloom.operators.frames import frequencies
+from ledgerloom.operators.frames import frequencies, in_order
 from ledgerloom.operators.joins import many_to_many_join
 from ledgerloom.sources.scratch import materialize
 
@@ -24,16 +24,17 @@ _CASE_FOLDING = {
 
 
 def duplicate_accounts(extract: DataFrame) -> DataFrame:
-    """Raw account numbers on more than one enrollment row."""
+    """Raw account numbers on more than one enrollment row, most repeated first."""
     counts = frequencies(_events(extract, model.ENROLLMENT), ["account_number"], "enrollment_rows")
-    return counts.where(F.col("enrollment_rows") > 1)
+    return in_order(counts.where(F.col("enrollment_rows") > 1), F.desc("enrollment_rows"), "account_number")
 
 
 def orphan_accounts(extract: DataFrame) -> DataFrame:
     """Raw account numbers with transactions but no enrollment. A null account is always an orphan."""
     transacted = frequencies(_events(extract, model.TRANSACTION), ["account_number"], "transaction_count")
     enrolled = _events(extract, model.ENROLLMENT).select("account").distinct()
-    return transacted.join(enrolled, F.trim("account_number") == F.col("account"), "left_anti")
+    orphans = transacted.join(enrolled, F.trim("account_number") == F.col("account"), "left_anti")
+    return in_order(orphans, "account_number")
 
 
 def owner_mismatches(extract: DataFrame) -> DataFrame:
@@ -57,19 +58,20 @@ def attribute_conflicts(extract: DataFrame) -> DataFrame:
         versions[f"{name}_versions"] = F.count_distinct(comparable)
     # Spark copies each row once per distinct count, so a client's many equal rows are collapsed first.
     # Counting the collapsed rows is what keeps the optimizer from dropping that step as redundant.
-    return (
+    conflicts = (
         extract.select("client_number", *model.CLIENT_ATTRIBUTES)
         .distinct()
         .groupBy("client_number")
         .agg(F.count("*").alias("variants"), *(count.alias(name) for name, count in versions.items()))
         .where((F.col("variants") > 1) & (F.greatest(*versions) > 1))
-        .drop("variants")
     )
+    return in_order(conflicts.drop("variants"), "client_number")
 
 
 def exact_duplicates(extract: DataFrame) -> DataFrame:
-    """Rows that are repeated in every column, with their number of copies."""
-    return frequencies(extract, model.EXTRACT_COLUMNS, "duplicate_count").where(F.col("duplicate_count") > 1)
+    """Rows that are repeated in every column, with their number of copies, most repeated first."""
+    repeated = frequencies(extract, model.EXTRACT_COLUMNS, "duplicate_count").where(F.col("duplicate_count") > 1)
+    return in_order(repeated, F.desc("duplicate_count"), *model.EXTRACT_COLUMNS)
 
 
 def _events(extract: DataFrame, event_type: str) -> DataFrame:

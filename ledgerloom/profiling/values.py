@@ -44,6 +44,7 @@ def event_summary(extract: DataFrame) -> DataFrame:
             F.min("day").alias("first_event_date"),
             F.max("day").alias("last_event_date"),
         )
+        .orderBy("event_type")
     )
 
 
@@ -82,6 +83,7 @@ def amount_signs(extract: DataFrame) -> DataFrame:
             F.min(amount).alias("minimum_amount"),
             F.max(amount).alias("maximum_amount"),
         )
+        .orderBy("transaction_type")
     )
 
 

@@ -87,6 +87,10 @@ class Table:
             return written.unionByName(self.spark.read.schema(self.schema).parquet(self.base))
         return written
 
+    def read_written(self) -> DataFrame:
+        """The current rows without those that a working copy still reads from its base."""
+        return self._loads(self.version()).select(self.schema.names)
+
     def read_load(self, load_id: str | int) -> DataFrame:
         """The rows that one load appended to the current version."""
         return self._loads(self.version()).where(F.col("load") == str(load_id)).select(self.schema.names)

@@ -64,7 +64,8 @@ class TransactionLoader(DeliveryJob):
     def result(self) -> DataFrame:
         """The facts that came from batches, each with its batch_date."""
         spec = model.FACT_TRANSACTION
-        return self.warehouse.table(spec).read().dropna(subset="batch_date").select("batch_date", *spec.attributes)
+        facts = self.warehouse.table(spec).read_written()
+        return facts.where(F.col("batch_date").isNotNull()).select("batch_date", *spec.attributes)
 
     def _load(self, staged: DataFrame, number: int) -> None:
         GoldLoad(self.warehouse, {model.STG_TRANSACTION: staged}, f"stream-{number}").run([model.FACT_TRANSACTION])

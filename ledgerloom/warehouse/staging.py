@@ -60,8 +60,10 @@ def stage(extract: DataFrame) -> dict[TableSpec, DataFrame]:
 
 
 def left_out(extract: DataFrame) -> DataFrame:
-    """One row that counts what staging passes over: rows of no known event type, and rows of no client."""
-    return count_where(
-        extract,
-        {"unrouted_rows": ~is_event(*model.EVENT_TYPES), "blank_client_rows": is_blank("client_number")},
-    )
+    """One row that counts what a load cannot place: rows of no known event type, and rows that lack their key."""
+    gaps = {
+        "unrouted_rows": ~is_event(*model.EVENT_TYPES),
+        "blank_client_rows": is_blank("client_number"),
+        "blank_account_enrollments": is_event(model.ENROLLMENT) & is_blank("account_number"),
+    }
+    return count_where(extract, gaps)

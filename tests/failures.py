@@ -1,9 +1,12 @@
-"""Making a job fail at a chosen point."""
+"""Making jobs crash, and making them lose work."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from ledgerloom.sources.files import Folder
 
 
@@ -23,3 +26,22 @@ def crash_before_publishing(table: str) -> Iterator[None]:
 
     with patch.object(Folder, "rename_to", rename_or_crash):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float) -> Iterator[None]:
+    """Make Spark forget all finished shuffles again and again, as it does when their executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def keep_losing() -> None:
+        while not finished.wait(every_seconds):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

@@ -27,10 +27,11 @@ def test_survivorship_takes_each_greatest_raw_value_on_its_own(spark):
 
 
 def test_every_row_is_routed_or_counted(spark):
+    keyless = [enrollment(account=" "), payment(client=None, event_type=" TRANSACTION")]
     unknown = [payment(event_type="Txn"), payment(event_type=None)]
-    rows = extract(spark, enrollment(), payment(client=None, event_type=" TRANSACTION"), contact(), contact(), *unknown)
+    rows = extract(spark, *keyless, contact(), contact(), *unknown)
     assert [staging.route(rows, spec).count() for spec in staging.ROUTES] == [1, 1, 2]
-    assert listed(staging.left_out(rows)) == [(2, 1)]
+    assert listed(staging.left_out(rows)) == [(2, 1, 1)]
 
 
 def test_client_values_are_tidied_and_typed(spark):

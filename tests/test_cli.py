@@ -35,6 +35,11 @@ def test_verify_fails_on_dangling_references(spark, awkward_data, tmp_path):
     assert main(["verify", "--warehouse", str(tmp_path), "--base", awkward_data]) == 1
 
 
+def test_a_mistyped_warehouse_is_an_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["verify", "--warehouse", str(tmp_path / "mistyped")])
+
+
 def test_a_job_is_run_by_name(spark, small_data, tmp_path):
     output = str(tmp_path / "result")
     assert main(["run", "credit_utilisation", "--data", small_data, "--output", output]) == 0

@@ -8,6 +8,7 @@ import pytest
 
 from ledgerloom import catalog
 from tests.comparison import assert_matches_sql
+from tests.failures import losing_shuffle_output
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -52,3 +53,13 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize(
+    "name", ["load_batches_in_order", "scd1_upsert_clients", "single_customer_view", "shared_account_groups"]
+)
+def test_recomputing_lost_shuffles_changes_no_result(spark, settings, no_broadcast, medium_data, name):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with losing_shuffle_output(spark, every_seconds=2):
+        assert_matches_sql(catalog.all_jobs()[name](spark, medium_data), STATEMENTS[name], medium_data)
