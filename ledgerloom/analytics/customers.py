@@ -101,6 +101,7 @@ def quality_problems(star: Star) -> DataFrame:
 
 
 def _recent_signups(star: Star, years: int) -> DataFrame:
+    """The signups of the years up to the latest one, each with the first and last day of that window."""
     signups = star.clients_with_signup.select("signup_date")
     return (
         signups.withColumn("window_end", signups.agg(F.max("signup_date")).scalar())

@@ -9,7 +9,7 @@ from ledgerloom.analytics.customer_value import client_values
 from ledgerloom.functions.money import transaction_count
 from ledgerloom.functions.sketches import distinct_sketch
 from ledgerloom.model import MONEY, MONEY_TOTAL
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.star import Star
 
 # A quantile estimate is off by at most one part in this many of the rows.

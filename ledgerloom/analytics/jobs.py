@@ -16,8 +16,8 @@ from ledgerloom.analytics import (
     spikes,
     transactions,
 )
+from ledgerloom.runtime.scratch import scratch_path
 from ledgerloom.sources.datasets import read_extract
-from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.tables import replace_table
 from ledgerloom.warehouse.staging import route
 from ledgerloom.warehouse.star import Star

@@ -26,6 +26,7 @@ def is_spike(value: Column, factor: int = SPIKE_FACTOR) -> Column:
 
 
 def baseline_mean() -> Column:
+    """The mean of the baseline on the same row, rounded to cents."""
     return ratio(F.col("baseline_total"), F.col("baseline_rows"))
 
 

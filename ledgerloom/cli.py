@@ -15,9 +15,9 @@ from ledgerloom.plans.batch_load import load_batches
 from ledgerloom.plans.master_load import land_files, load_files
 from ledgerloom.profiling.report import write_profile
 from ledgerloom.quality.constraints import audit_warehouse
-from ledgerloom.session import start_session
-from ledgerloom.sources.files import Folder
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.files import Folder
+from ledgerloom.runtime.scratch import materialize
+from ledgerloom.runtime.session import start_session
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from ledgerloom.warehouse.store import Warehouse
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.frames import frequencies
 from ledgerloom.operators.joins import many_to_many_join
 from ledgerloom.operators.similarity import similar_texts
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 
 
 def match_values(clients: DataFrame, name_and_birth: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from ledgerloom.identity.duplicates import match_values
 from ledgerloom.operators.components import connected_components, star_edges
 from ledgerloom.operators.frames import frequencies
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.star import Star
 
 

@@ -12,7 +12,7 @@ from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.text import or_empty
 from ledgerloom.operators.frames import frequencies
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.star import Star
 
 # The bank's habits count as much as this many of the account's own transactions.

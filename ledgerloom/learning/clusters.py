@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.model import TRANSACTION_TYPES
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.star import Star
 
 CLUSTERS = 4
@@ -46,6 +46,7 @@ def behaviour_clusters(star: Star, settled_share: float = 0.995, max_steps: int
 
 
 def _profiles(star: Star) -> DataFrame:
+    """Each customer's transactions of the known types, and each type's share of them."""
     kind = F.col("transaction_type")
     shares = ((F.count_if(kind == name) / F.count("*")).alias(share) for name, share in zip(TRANSACTION_TYPES, _SHARES))
     return (

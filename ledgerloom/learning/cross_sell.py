@@ -8,8 +8,8 @@ from ledgerloom import model
 from ledgerloom.learning.classifier import fit_classifier
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.session import side_by_side
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.warehouse.star import Star
 
 DIGITAL_CHANNELS = ("Online Banking", "Mobile App")
@@ -48,6 +48,7 @@ def cross_sell_propensity(star: Star, folds: int = 5) -> DataFrame:
 
 
 def _savers(star: Star) -> DataFrame:
+    """One row per Savings customer, with has_card and the features."""
     product = F.col("product_type")
     accounts = star.known_accounts.where(product.isin(model.SAVINGS, model.CREDIT_CARD))
     facts = skew_safe_join(star.transactions, accounts.select("product_key", "product_type"), ["product_key"])

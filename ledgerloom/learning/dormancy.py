@@ -3,13 +3,13 @@
 import datetime
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.analytics.service import is_resolved
 from ledgerloom.learning.classifier import fit_classifier
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.star import Star
 
 # Transactions are counted over this many days before a snapshot.
@@ -53,7 +53,7 @@ def _examples(star: Star, snapshots: list[datetime.date], horizon: int, lookback
     age = F.col("age")
     memory = max(lookback, *_WINDOWS)
 
-    def by_snapshot(facts: DataFrame, youngest: int):
+    def by_snapshot(facts: DataFrame, youngest: int) -> GroupedData:
         return (
             star.dated(facts)
             .withColumn("snapshot", F.explode(F.lit(snapshots)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import frequencies, stack
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.calendar import Calendar
 from ledgerloom.warehouse.star import Star
 

@@ -8,7 +8,7 @@ from ledgerloom.analytics.service import is_resolved
 from ledgerloom.functions.text import or_empty
 from ledgerloom.learning.classifier import fit_classifier
 from ledgerloom.operators.frames import frequencies
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.star import Star
 
 CATEGORIES = ("interaction_type", "channel")

@@ -73,6 +73,7 @@ MONEY_COLUMNS = ("amount", *ACCOUNT_MONEY)
 
 
 def schema_of(**columns: DataType) -> StructType:
+    """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
@@ -81,6 +82,7 @@ def text_schema(columns: Iterable[str]) -> StructType:
 
 
 def with_columns(schema: StructType, **columns: DataType) -> StructType:
+    """The schema with further columns at its end."""
     return StructType([*schema, *schema_of(**columns)])
 
 
@@ -109,6 +111,7 @@ class TableSpec:
 
     @property
     def unique(self) -> list[str]:
+        """The columns in which no value may occur twice."""
         return [column for column in (self.key, self.business_key) if column]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerloom.operators.frames import frequencies, stack
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 
 # The most different values of one group that are held in memory together, at 32 bytes each.
 BAND_SIZE = 250_000

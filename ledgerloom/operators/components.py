@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 
 
 def star_edges(memberships: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    """For each node, the first among itself and its neighbours in the order that `seed` picks."""
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     earlier_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
@@ -53,6 +54,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The different edges that are left between the merged nodes."""
     moved = _follow(_follow(edges, "a", merges), "b", merges, keys_like=edges)
     between_components = moved.where(F.col("a") != F.col("b"))
     return between_components.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 
 # monotonically_increasing_id keeps a row's index within its partition in the lower 33 bits.
 _ROW_INDEX_MASK = (1 << 33) - 1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import frequencies, shuffle_partitions
 from ledgerloom.operators.joins import is_small, skew_safe_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 
 # A piece is common if more texts have it than this many times their length: longer texts have more deletions.
 TEXTS_PER_CHARACTER = 4
@@ -66,6 +66,7 @@ def _side(signatures: DataFrame, name: str) -> DataFrame:
 
 
 def _own_pieces(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The signatures of each text's `max_edits` + 1 pieces."""
     pieces = _with_piece_bounds(texts.withColumn("size", F.length("text")), max_edits)
     return pieces.select("block", "text", _piece_signature(shift=F.lit(0)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.model import TableSpec
 from ledgerloom.quality.constraints import require_valid
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse import cleaning, dimensions, merges
 from ledgerloom.warehouse.quarantine import accepted
 from ledgerloom.warehouse.staging import route

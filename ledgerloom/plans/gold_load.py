@@ -15,8 +15,8 @@ from ledgerloom.operators.frames import stack
 from ledgerloom.operators.increments import unseen
 from ledgerloom.operators.keys import highest_key, with_unique_keys
 from ledgerloom.quality.constraints import require_valid
-from ledgerloom.session import side_by_side
-from ledgerloom.sources.scratch import materialize, scratch_scope
+from ledgerloom.runtime.scratch import materialize, scratch_scope
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.tables import Draft
 from ledgerloom.warehouse import cleaning, dimensions, facts
 from ledgerloom.warehouse.quarantine import accepted
@@ -124,13 +124,13 @@ class GoldLoad:
         delivered = [name for name in model.EXTRACT_COLUMNS if name in resolved.columns]
         is_rejected = F.col("reason").isNotNull()
         evidence = {name: F.when(is_rejected, F.col(name)) for name in delivered if name not in spec.columns}
-        resolved = materialize(resolved.withColumns(evidence), f"resolved-{spec.name}")
+        # Keys are given this early because they tell equal rows apart, which lets later shuffles spread them.
+        resolved = materialize(with_unique_keys(resolved.withColumns(evidence), stored, spec.key), "resolved")
         self.warehouse.quarantine(spec).add(resolved, delivered)
 
-        loadable = accepted(resolved).select(*spec.attributes, *batch_columns(resolved))
+        loadable = accepted(resolved).select(*spec.columns, *batch_columns(resolved))
         batch = "batch_date" if batch_columns(loadable) else None
-        new = unseen(loadable, stored, identity, day="date_key", batch=batch)
-        return with_unique_keys(arranged_by_month(new), stored, spec.key)
+        return arranged_by_month(unseen(loadable, stored, identity, day="date_key", batch=batch))
 
     def _members(self, spec: TableSpec) -> DataFrame:
         """The dimension as the facts of this load may see it."""
@@ -147,7 +147,7 @@ def arranged_by_month(fact_rows: DataFrame) -> DataFrame:
     Most of a delivery falls in one month, so each month starts out as several lanes. Adaptive execution
     then merges small lanes and splits large ones.
     """
-    lane = F.spark_partition_id() % LANES_PER_MONTH
+    lane = F.pmod(F.hash(*fact_rows.columns), F.lit(LANES_PER_MONTH))
     return (
         fact_rows.withColumns({"month_key": month_key(F.col("date_key")), "_lane": lane})
         .hint("rebalance", "month_key", "_lane")

@@ -14,9 +14,9 @@ from ledgerloom.operators.frames import stack
 from ledgerloom.plans import batch_load, dimension_merge, gold_load, late_clients, master_load
 from ledgerloom.plans.gold_load import GoldLoad
 from ledgerloom.plans.monthly_summary import MonthlySummary
+from ledgerloom.runtime.scratch import scratch_path
 from ledgerloom.sources.archive import restore_files
 from ledgerloom.sources.datasets import read_batches, read_extract, read_table
-from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.tables import replace_table
 from ledgerloom.warehouse.staging import stage
 from ledgerloom.warehouse.store import Warehouse

@@ -7,7 +7,7 @@ from ledgerloom import model
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.plans.gold_load import GoldLoad
-from ledgerloom.sources.scratch import materialize, scratch_scope
+from ledgerloom.runtime.scratch import materialize, scratch_scope
 from ledgerloom.warehouse.facts import CLIENT_NOT_STORED
 from ledgerloom.warehouse.store import Warehouse
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.model import TableSpec
 from ledgerloom.plans.gold_load import GoldLoad
-from ledgerloom.session import side_by_side
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.csv_files import read_delivery
 from ledgerloom.warehouse import staging
 from ledgerloom.warehouse.store import Warehouse

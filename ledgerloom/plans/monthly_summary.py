@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.functions.dates import month_key
 from ledgerloom.functions.money import net_value, transaction_count
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.sources.tables import KeyedTable
 from ledgerloom.warehouse.store import Warehouse
 

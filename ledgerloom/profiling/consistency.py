@@ -10,7 +10,7 @@ from ledgerloom import model
 from ledgerloom.functions.events import is_event
 from ledgerloom.operators.frames import frequencies, in_order
 from ledgerloom.operators.joins import many_to_many_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 
 # How each client attribute's case is evened out before versions are counted; the others keep theirs.
 _CASE_FOLDING = {

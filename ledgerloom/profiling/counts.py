@@ -33,6 +33,7 @@ def events_before_signup() -> dict[str, Column]:
 
 
 def all_checks() -> dict[str, Column]:
+    """Every row-level check by name, as a condition that holds for a failing row."""
     return {
         **missing(["client_number", *model.CLIENT_ATTRIBUTES]),
         **invalid_dates(),
@@ -46,6 +47,7 @@ def row_count(extract: DataFrame) -> DataFrame:
 
 
 def distinct_clients(extract: DataFrame) -> DataFrame:
+    """The exact number of different raw client numbers; case and spaces matter."""
     return extract.agg(F.count_distinct("client_number").alias("distinct_clients"))
 
 

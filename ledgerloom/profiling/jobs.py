@@ -6,8 +6,8 @@ from ledgerloom import model
 from ledgerloom.functions.events import is_event
 from ledgerloom.operators.frames import count_where
 from ledgerloom.profiling import consistency, counts, estimates, report, values
+from ledgerloom.runtime.scratch import scratch_path
 from ledgerloom.sources.datasets import read_extract
-from ledgerloom.sources.scratch import scratch_path
 
 
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:

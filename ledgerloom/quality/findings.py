@@ -10,7 +10,7 @@ from ledgerloom.functions.labels import all_labels, any_of
 from ledgerloom.functions.text import is_blank, tidy
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.profiling.counts import invalid_numbers
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.sources.tables import Table, replace_split
 
 REVIEW_SCHEMA = model.with_columns(model.EXTRACT.schema, findings=model.TEXT)

@@ -16,7 +16,7 @@ from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.text import is_blank, tidy
 from ledgerloom.operators.frames import frequencies, stack, survivors
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.sources.tables import Table
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from ledgerloom.warehouse.quarantine import Quarantine

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom import model
 from ledgerloom.quality import constraints, drift, findings, reconciliation
 from ledgerloom.quality.gate import Gate
+from ledgerloom.runtime.scratch import scratch_path
 from ledgerloom.sources.datasets import read_batches, read_extract, read_table
-from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.warehouse.staging import stage
 from ledgerloom.warehouse.star import Star
 

@@ -10,7 +10,7 @@ from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.money import net_value
 from ledgerloom.functions.text import is_blank, tidied
 from ledgerloom.operators.increments import mark_seen
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from ledgerloom.warehouse.cleaning import clean_transactions
 from ledgerloom.warehouse.facts import resolve_transactions, transaction_identity

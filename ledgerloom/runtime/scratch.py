@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.files import Folder
+from ledgerloom.runtime.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -14,7 +14,7 @@ from ledgerloom.functions.labels import first_label
 from ledgerloom.model import EXTRACT, EXTRACT_COLUMNS, EXTRACT_WIDTHS
 from ledgerloom.operators.frames import frequencies, stack
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 
 HEADER = ",".join(EXTRACT_COLUMNS)
 

@@ -15,8 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed extract: raw text, one row per event."""
     return read_table(spark, data_dir, EXTRACT)
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated deliveries: rows of the extract with their batch_date."""
     return read_table(spark, data_dir, BATCHES)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import side_by_side
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.tables import replace_table
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.model import LONG, TEXT, with_columns
-from ledgerloom.sources.files import Folder
+from ledgerloom.runtime.files import Folder
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -125,6 +125,7 @@ class Table:
         return self.folder / f"version={self.version() if version is None else version}"
 
     def new_draft_folder(self) -> Folder:
+        """An unused path, which readers pass over because its parent starts with an underscore."""
         return self.folder / "_drafts" / uuid.uuid4().hex
 
     def _versions(self) -> list[int]:

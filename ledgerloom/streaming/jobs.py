@@ -6,8 +6,8 @@ saved progress. Inbox, progress and tables all lie in the shared checkpoint fold
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.runtime.scratch import scratch_path
 from ledgerloom.sources.datasets import read_batches
-from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.streaming.clients import ContactView, LifecycleTracker
 from ledgerloom.streaming.inbox import DeliveryJob, Inbox
 from ledgerloom.streaming.interactions import InteractionLog

@@ -8,7 +8,7 @@ from ledgerloom import model
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.events import is_event
 from ledgerloom.operators.frames import stack
-from ledgerloom.sources.files import Folder
+from ledgerloom.runtime.files import Folder
 from ledgerloom.sources.tables import no_rows
 from ledgerloom.streaming.inbox import DeliveryJob
 from ledgerloom.warehouse import staging
@@ -32,6 +32,7 @@ class EventRouter(DeliveryJob):
         }
 
     def read(self, table: str) -> DataFrame:
+        """The rows that were committed to one of the four tables."""
         folder = Folder(self.spark, self.folder) / table
         if not folder.exists():
             return no_rows(self.spark, model.BATCHES.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.functions.text import tidied
 from ledgerloom.operators.frames import stack
-from ledgerloom.session import side_by_side
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.datasets import read_extract, read_table
 from ledgerloom.warehouse import cleaning, dimensions, facts, staging
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR

@@ -12,7 +12,7 @@ from ledgerloom import model
 from ledgerloom.functions.labels import first_label
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.frames import first_per_key
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.dimensions import with_member_keys
 
 

@@ -20,10 +20,12 @@ QUARANTINE_SCHEMA = schema_of(batch_date=DATE, reason=TEXT, record=TEXT)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The screened rows that may be loaded."""
     return screened.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The screened rows that may not, with their reason."""
     return screened.where(F.col("reason").isNotNull())
 
 

@@ -13,9 +13,9 @@ from ledgerloom.functions.dates import date_key
 from ledgerloom.functions.money import gross_value
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.joins import skew_safe_join
-from ledgerloom.session import side_by_side
+from ledgerloom.runtime.scratch import materialize
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.datasets import read_table
-from ledgerloom.sources.scratch import materialize
 
 
 class Star:

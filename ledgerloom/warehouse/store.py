@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.model import TableSpec, with_columns
 from ledgerloom.operators.frames import stack
+from ledgerloom.runtime.scratch import scratch_path
 from ledgerloom.sources.datasets import table_path
-from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.tables import Table
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from ledgerloom.warehouse.quarantine import Quarantine
@@ -68,9 +68,11 @@ class Warehouse:
         return self.calendar.days(self.spark) if spec is model.DIM_DATE else self.read(spec)
 
     def quarantine(self, spec: TableSpec) -> Quarantine:
+        """The rows that were turned away on their way into this table."""
         return Quarantine(self.spark, f"{self.root}/quarantine/{spec.name}")
 
     def star(self, as_of: datetime.date | None = None) -> Star:
+        """The Gold tables, ready for analyses."""
         return Star(self.spark, self.read, as_of)
 
     def row_counts(self, specs: Iterable[TableSpec] = tuple(LAYERS)) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import model
-from ledgerloom.session import start_session
+from ledgerloom.runtime.session import start_session
 from ledgerloom.warehouse.store import Warehouse
 from tests.awkward_data import calendar_rows, write_awkward_data
 from tests.builders import account, day, write_data_folder

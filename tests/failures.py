@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from ledgerloom.sources.files import Folder
+from ledgerloom.runtime.files import Folder
 
 
 class Crash(Exception):

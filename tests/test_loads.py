@@ -14,7 +14,7 @@ from ledgerloom.plans.gold_load import GoldLoad, ensure_unknown_member
 from ledgerloom.plans.late_clients import release_waiting_facts
 from ledgerloom.plans.master_load import load_extract, load_files
 from ledgerloom.quality.constraints import ConstraintViolation
-from ledgerloom.session import side_by_side
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.csv_files import HEADER
 from ledgerloom.sources.datasets import read_batches, read_table
 from ledgerloom.warehouse.staging import stage

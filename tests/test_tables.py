@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerloom.model import LONG, TEXT, schema_of
-from ledgerloom.sources.scratch import materialize, scratch_path, scratch_scope
+from ledgerloom.runtime.scratch import materialize, scratch_path, scratch_scope
 from ledgerloom.sources.tables import KeyedTable, Table, replace_split
 from tests.builders import frame
 from tests.comparison import listed
