@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.functions.dates import month_key
 from ledgerloom.functions.money import net_value, transaction_count
-from ledgerloom.runtime.scratch import materialize
+from ledgerloom.runtime.scratch import materialize, scratch_scope
 from ledgerloom.sources.tables import KeyedTable
 from ledgerloom.warehouse.store import Warehouse
 
@@ -46,7 +46,11 @@ class MonthlySummary:
         facts = self.warehouse.read(model.FACT_TRANSACTION)
         counted = _highest_key(summary)
         uncounted = facts if counted is None else facts.where(F.col("transaction_key") > counted)
-        added = materialize(_summarise(uncounted).withColumn("added_transactions", F.col("transactions")), "added")
+        added = _summarise(uncounted).withColumn("added_transactions", F.col("transactions"))
+        with scratch_scope():
+            self._add(summary, materialize(added, "added"))
+
+    def _add(self, summary: DataFrame, added: DataFrame) -> None:
         newest = _highest_key(added)
         if newest is None:
             return

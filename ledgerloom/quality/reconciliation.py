@@ -26,7 +26,9 @@ def transaction_outcomes(extract: DataFrame, star: Star, calendar: Calendar = DE
     """
     transactions = clean_transactions(route(extract, model.STG_TRANSACTION))
     resolved = resolve_transactions(transactions, star.clients, star.accounts, calendar)
-    resolved = materialize(resolved.drop("client_number", "account_number", "event_date"), "resolved")
+    # The row id tells equal rows apart, which lets the comparison spread them over tasks.
+    numbered = resolved.withColumn("row_id", F.monotonically_increasing_id())
+    resolved = materialize(numbered.drop("client_number", "account_number", "event_date"), "resolved")
     marked = mark_seen(resolved, star.transactions, transaction_identity(), day="date_key")
 
     loadable = first_label({"already_stored": F.col("seen"), "new_on_unknown_account": F.col("is_orphan")}, "new")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.runtime.scratch import scratch_scope
 from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.tables import replace_table
 
@@ -12,5 +13,9 @@ def write_report(
     spark: SparkSession, folder: str, results: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
     """Compute the results side by side, replace their tables, and return each as read back."""
-    stored = side_by_side(spark, lambda name: replace_table(results[name](), f"{folder}/{name}"), results)
-    return dict(zip(results, stored))
+
+    def store(name: str) -> DataFrame:
+        with scratch_scope():
+            return replace_table(results[name](), f"{folder}/{name}")
+
+    return dict(zip(results, side_by_side(spark, store, results)))
