@@ -1,16 +1,25 @@
 """Small reshaping and reducing steps that many jobs share."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table of strings and numbers that is part of the plan, so reading it starts no Python worker."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -7,15 +7,19 @@ on the join key, as most lookups are.
 """
 
 import math
+import re
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import shuffle_partitions
+from ledgerloom.operators.frames import literal_table, shuffle_partitions
+from ledgerloom.runtime.files import Folder
 
-# A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
-HOT_SHARE = 0.001
+# A key is hot once it fills this much of an average shuffle partition, so each partition has at most four.
+HOT_PARTITION_SHARE = 0.25
 # The share of rows inspected to find hot keys. It shapes the partitioning, never the result.
 PROBE_FRACTION = 0.02
 # Slices per shuffle partition for a key that held all rows; more than one evens out hash collisions.
@@ -52,10 +56,15 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether all that the DataFrame reads is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) <= threshold
+    """Whether the DataFrame is a local list of rows, or its files are within `spark.sql.autoBroadcastJoinThreshold`."""
+    spark = frame.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    threshold = int(number) * 1024 ** " kmgtp".index(unit)
+    files = frame.inputFiles()
+    if not files:
+        return threshold >= 0 and frame.isLocal()
+    return all(size <= threshold for size in accumulate(Folder(spark, unquote(uri)).size() for uri in files))
 
 
 def _sliced(
@@ -67,22 +76,24 @@ def _sliced(
     if not slices:
         return rows, partners, []
 
-    by_hash = F.map_from_arrays(F.lit(list(slices)).cast("array<long>"), F.lit(list(slices.values())))
-    count = F.when(key_hash.isin(list(slices)), by_hash[key_hash]).otherwise(1)
+    hot_keys = F.broadcast(literal_table(rows.sparkSession, slices.items(), "_hot_key long, _slices int"))
+    count = F.coalesce("_slices", F.lit(1))
+
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
+        return side.join(hot_keys, key_hash == F.col("_hot_key"), "left").select(*side.columns, number.alias(name))
+
     # The partition id spreads identical copies. Unlike a random number, neither part of the hash
     # depends on row order, so a retried task sends every row where the lost task sent it.
     spread = F.hash(F.spark_partition_id(), *rows.columns)
     every_slice = F.explode(F.sequence(F.lit(0), count - 1))
-    return rows.withColumn(name, F.pmod(spread, count)), partners.withColumn(name, every_slice), [name]
+    return with_slice(rows, F.pmod(spread, count)), with_slice(partners, every_slice), [name]
 
 
 def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The number of slices for the hash of each hot key, heaviest first. None gets more than it has rows."""
+    """The number of slices for the hash of each hot key. None gets more than it has rows."""
+    partitions = shuffle_partitions(rows)
     counts = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.withColumn("share", share).where(F.col("share") >= HOT_SHARE).collect()
-    for_all_rows = shuffle_partitions(rows) * SLICES_PER_PARTITION
-    slices = {
-        key: min(seen, math.ceil(share * for_all_rows)) for key, seen, share in sorted(hot, key=lambda row: -row.share)
-    }
+    hot = counts.withColumn("share", share).where(F.col("share") >= HOT_PARTITION_SHARE / partitions).collect()
+    slices = {key: min(seen, math.ceil(share * partitions * SLICES_PER_PARTITION)) for key, seen, share in hot}
     return {key: count for key, count in slices.items() if count > 1}

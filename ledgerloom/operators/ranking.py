@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.runtime.scratch import materialize
@@ -18,27 +18,46 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str =
     The rows are sorted into ranges and numbered within each; a range then only needs the number of rows
     before it. The order should have no ties, as equal rows share a range.
     """
-    positioned, _ = _positioned(rows, order_by, name)
+    positioned, _ = _numbered(rows.orderBy(*order_by), name)
     return positioned
 
 
 def with_tile(rows: DataFrame, order_by: Sequence[Column | str], tiles: int, name: str = "tile") -> DataFrame:
     """Add what `ntile(tiles)` over all rows gives: equal groups, the first ones taking the spare rows."""
-    positioned, total = _positioned(rows, order_by, name)
+    positioned, total = _numbered(rows.orderBy(*order_by), name)
     size, spare = divmod(total, tiles)
     ends = [size * tile + min(spare, tile) for tile in range(1, tiles)]
     return positioned.withColumn(name, sum(((F.col(name) > end).cast("int") for end in ends), F.lit(1)))
 
 
-def _positioned(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """The rows with their positions, and how many there are."""
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1, without gaps, in whatever order they come. It takes no shuffle."""
+    numbered, _ = _numbered(rows, name)
+    return numbered
+
+
+def with_total_before(rows: DataFrame, order_by: Sequence[Column | str], weight: str, name: str) -> DataFrame:
+    """Add the sum of the whole-number column `weight` over all earlier rows. The order should have no ties."""
+    up_to_here = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    summed = ranged.withColumn(name, F.sum(weight).over(up_to_here) - F.col(weight))
+    totalled, _ = _across_ranges(summed, name, F.sum(weight))
+    return totalled
+
+
+def _numbered(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows with their positions as they lie in their partitions, and how many there are."""
     index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
-    numbered = rows.orderBy(*order_by).withColumns({"_range": F.spark_partition_id(), "_index": index})
+    return _across_ranges(rows.withColumns({name: index + 1, "_range": F.spark_partition_id()}), name, F.count("*"))
+
+
+def _across_ranges(rows: DataFrame, name: str, size: Column) -> tuple[DataFrame, int]:
+    """Raise `name`, which starts anew in each `_range`, by the size of the ranges before; and their total size."""
     # Range bounds come from a sample and differ between evaluations, so the ranges are written once.
-    ranged = materialize(numbered, "ranges")
+    ranged = materialize(rows, "ranges")
 
-    # One count per shuffle partition, however many rows there are.
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    # One number per partition, however many rows there are.
+    sizes = dict(ranged.groupBy("_range").agg(size).collect())
     before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    position = F.lit(before)[F.col("_range")] + F.col("_index") + 1
-    return ranged.select(*rows.columns, position.alias(name)), before[-1]
+    offsets = F.from_json(F.lit(str(before)), "array<long>")
+    return ranged.withColumn(name, offsets[F.col("_range")] + F.col(name)).drop("_range"), before[-1]

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers don't offer."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,11 @@ class Folder:
         file_system, path = self.hadoop_path()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of the file at this path."""
+        file_system, path = self.hadoop_path()
+        return file_system.getFileStatus(path).getLen()
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         file_system, path = self.hadoop_path()
@@ -34,6 +41,12 @@ class Folder:
         file_system, path = self.hadoop_path()
         file_system.mkdirs(path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path. The name must be free."""
+        file_system, path = self.hadoop_path()
+        with closing(file_system.create(path, False)) as file:
+            file.write(content)
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a new name in one step. The name must be free."""
         file_system, source = self.hadoop_path()
