@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 TOKEN_ID = np.dtype("<u4")
 
 # Different words whose ids a worker remembers, at about 40 bytes each.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 800_000
 
 _WORDS_PER_CALL = 64
 _SEPARATOR = "~"
@@ -31,6 +31,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and the number of ids of each text."""
         ids, ends = _encoder(self.path).encode(texts)
+        # Arrow would keep what it has freed, and a worker lives as long as its executor.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
 
 
