@@ -13,18 +13,19 @@ _SHARES = tuple(f"share_{position}" for position in range(len(TRANSACTION_TYPES)
 Centres = dict[int, list[float]]
 
 
-def behaviour_clusters(star: Star, settled_share: float = 0.995, max_steps: int = 50) -> DataFrame:
+def behaviour_clusters(star: Star, settled_share: float = 0.995) -> DataFrame:
     """Each customer's k-means cluster by its shares of the seven transaction types.
 
     The search starts from an obvious split: mostly deposits, withdrawals, purchases, or the other types.
     MLlib's KMeans cannot start from a given split. Doing so makes the result reproducible and never worse
     than that split, and keeps the meaning of the cluster numbers from run to run. Each step is one
-    aggregate; steps end once `settled_share` of the customers stay where they are.
+    aggregate; steps end once `settled_share` of the customers stay where they are. That always
+    happens, because every step that moves a customer lowers the total distance.
     """
     profiles = materialize(_profiles(star), "profiles")
     leanings = F.array(*_SHARES[: CLUSTERS - 1], sum(map(F.col, _SHARES[CLUSTERS - 1 :])))
     cluster, previous = F.array_position(leanings, F.array_max(leanings)) - 1, F.lit(-1)
-    for _ in range(max_steps):
+    while True:
         groups = (
             profiles.withColumn("cluster", cluster)
             .groupBy("cluster")

@@ -29,6 +29,10 @@ def predict_dormancy(star: Star, horizon: int = 90, lookback: int = 180, trainin
 
     It covers the customers who had transacted within `lookback` days of that cutoff. The model learns from
     earlier snapshots whose outcome was known by the cutoff, so no later fact affects a probability.
+
+    `training_snapshots` bounds the labelled rows that the classifier is fitted on: it gets one per active
+    customer at each of that many snapshots, `horizon` days apart. A row's features describe the 365 days before
+    its snapshot, or `lookback` days if that is more. All active customers are scored.
     """
     return _predict(star, horizon, horizon, lookback, training_snapshots)
 

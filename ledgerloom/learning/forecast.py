@@ -12,10 +12,9 @@ from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.calendar import Calendar
 from ledgerloom.warehouse.star import Star
 
-# Three years show each season often enough, and older growth says little about today's.
-HISTORY_DAYS = 3 * 365
-# A channel's level is set by this many recent days: whole weeks, with about two paydays.
-LEVEL_DAYS = 56
+# Every day counts, but half as much with each of these spans of age. Seasons change slowly, and a channel's level fast.
+SHAPE_HALF_LIFE_DAYS = 2 * 365
+LEVEL_HALF_LIFE_DAYS = 21
 # The ridge penalty, in transactions. It holds effects near 0 until the data outweigh it.
 PRIOR_TRANSACTIONS = 25
 
@@ -25,7 +24,7 @@ def forecast_transaction_volume(star: Star, test_days: int = 28) -> DataFrame:
 
     A Poisson regression on the bank's earlier daily totals learns growth and the effects of weekday, day of
     month (paydays) and season. All channels share that shape, so even a small one gets a steady forecast,
-    and each scales it to its own recent level.
+    and each scales it to its own level. Both are learned from the whole history, with older days fading.
     """
     last_day = star.reference_day()
     first_test_day = last_day - datetime.timedelta(test_days - 1)
@@ -34,7 +33,7 @@ def forecast_transaction_volume(star: Star, test_days: int = 28) -> DataFrame:
     history = daily.where(day < first_test_day)
 
     relative = _relative_volumes(history, first_test_day, last_day)
-    recent = F.sum(F.when(F.datediff(F.lit(first_test_day), day) <= LEVEL_DAYS, F.col("actual")).otherwise(0))
+    recent = F.sum(F.col("actual") * _fading(first_test_day, LEVEL_HALF_LIFE_DAYS))
     forecasts = (
         history.groupBy("channel")
         .agg(recent.alias("recent"))
@@ -57,11 +56,12 @@ def forecast_transaction_volume(star: Star, test_days: int = 28) -> DataFrame:
 
 
 def _relative_volumes(history: DataFrame, first_day: datetime.date, last_day: datetime.date) -> list[float]:
-    """For each forecast day in order, its expected volume over that of the level days together."""
+    """For each forecast day in order, its expected volume over the faded sum of all earlier days' expected volumes."""
     day = F.col("full_date")
     days_before = F.datediff(F.lit(first_day), day)
-    totals = history.where(days_before <= HISTORY_DAYS).groupBy("full_date").agg(F.sum("actual").alias("label"))
-    start, transactions = totals.agg(F.min(day), F.sum("label")).first()
+    weight = _fading(first_day, SHAPE_HALF_LIFE_DAYS)
+    totals = history.groupBy("full_date").agg(F.sum("actual").alias("label"))
+    start, transactions = totals.agg(F.min(day), F.sum(F.col("label") * weight)).first()
     if not transactions:
         return [0.0] * ((last_day - first_day).days + 1)
 
@@ -70,12 +70,18 @@ def _relative_volumes(history: DataFrame, first_day: datetime.date, last_day: da
     features = array_to_vector(F.concat(F.array(years, years**2), *effects))
     days = Calendar(start, last_day).days(history.sparkSession).withColumn("features", features)
     training = days.where(days_before > 0).join(totals, "full_date", "left").fillna(0, "label")
-    learner = GeneralizedLinearRegression(family="poisson", regParam=PRIOR_TRANSACTIONS / transactions, tol=1e-4)
-    fitted = learner.fit(training).transform(days.where(days_before <= LEVEL_DAYS))
+    learner = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=PRIOR_TRANSACTIONS / transactions, tol=1e-4
+    )
+    fitted = learner.fit(training.withColumn("weight", weight)).transform(days)
+
+    expected = sorted(fitted.select(day, "prediction", _fading(first_day, LEVEL_HALF_LIFE_DAYS)).collect())
+    level = sum(volume * fading for date, volume, fading in expected if date < first_day)
+    return [volume / level for date, volume, _ in expected if date >= first_day]
+
 
-    expected = sorted(fitted.select(day, "prediction").collect())
-    level = sum(volume for date, volume in expected if date < first_day)
-    return [volume / level for date, volume in expected if date >= first_day]
+def _fading(today: datetime.date, half_life_days: int) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(today), "full_date") / half_life_days)
 
 
 def _one_hot(name: str, values: int) -> Column:
