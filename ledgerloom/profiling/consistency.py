@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.functions.events import is_event
 from ledgerloom.operators.frames import frequencies, in_order
+from ledgerloom.operators.increments import BROADCAST_IDENTITIES
 from ledgerloom.operators.joins import many_to_many_join
+from ledgerloom.profiling.tallies import row_frequencies, row_total
 from ledgerloom.runtime.scratch import materialize
 
 # How each client attribute's case is evened out before versions are counted; the others keep theirs.
@@ -25,13 +27,13 @@ _CASE_FOLDING = {
 
 def duplicate_accounts(extract: DataFrame) -> DataFrame:
     """Raw account numbers on more than one enrollment row, most repeated first."""
-    counts = frequencies(_events(extract, model.ENROLLMENT), ["account_number"], "enrollment_rows")
+    counts = row_frequencies(_events(extract, model.ENROLLMENT), ["account_number"], "enrollment_rows")
     return in_order(counts.where(F.col("enrollment_rows") > 1), F.desc("enrollment_rows"), "account_number")
 
 
 def orphan_accounts(extract: DataFrame) -> DataFrame:
     """Raw account numbers with transactions but no enrollment. A null account is always an orphan."""
-    transacted = frequencies(_events(extract, model.TRANSACTION), ["account_number"], "transaction_count")
+    transacted = row_frequencies(_events(extract, model.TRANSACTION), ["account_number"], "transaction_count")
     enrolled = _events(extract, model.ENROLLMENT).select("account").distinct()
     orphans = transacted.join(enrolled, F.trim("account_number") == F.col("account"), "left_anti")
     return in_order(orphans, "account_number")
@@ -69,7 +71,15 @@ def attribute_conflicts(extract: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(extract: DataFrame) -> DataFrame:
-    """Rows that are repeated in every column, with their number of copies, most repeated first."""
+    """Rows that are repeated in every column, with their number of copies, most repeated first.
+
+    Row hashes are counted first. If few enough repeat to be broadcast, only their rows are shuffled and compared.
+    """
+    row_hash = F.xxhash64(*model.EXTRACT_COLUMNS).alias("row_hash")
+    hashes = frequencies(extract, [row_hash], "rows").where(F.col("rows") > 1).select("row_hash")
+    hashes = materialize(hashes, "repeated-hashes")
+    if hashes.count() <= BROADCAST_IDENTITIES:
+        extract = extract.select("*", row_hash).join(F.broadcast(hashes), "row_hash", "left_semi")
     repeated = frequencies(extract, model.EXTRACT_COLUMNS, "duplicate_count").where(F.col("duplicate_count") > 1)
     return in_order(repeated, F.desc("duplicate_count"), *model.EXTRACT_COLUMNS)
 
@@ -82,8 +92,8 @@ def _transactions_with_enrollments(extract: DataFrame, column: str, transacted:
     """How many pairs of a transaction and an enrollment of one account show each two values of `column`."""
     filled = extract.dropna(subset=["account_number", column])
     counts = filled.groupBy("account_number", column).agg(
-        F.count_if(is_event(model.TRANSACTION)).alias("transactions"),
-        F.count_if(is_event(model.ENROLLMENT)).alias("enrollments"),
+        row_total(extract, is_event(model.TRANSACTION)).alias("transactions"),
+        row_total(extract, is_event(model.ENROLLMENT)).alias("enrollments"),
     )
     counts = materialize(counts, "account-values").withColumn("account", F.trim("account_number"))
     transactions = counts.select("account", "account_number", F.col(column).alias(transacted), "transactions")

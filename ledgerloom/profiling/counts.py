@@ -9,7 +9,8 @@ from ledgerloom import model
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.frames import as_rows, count_where
+from ledgerloom.operators.frames import as_rows
+from ledgerloom.profiling.tallies import Measure, rows_with, totals
 
 
 def missing(columns: Sequence[str]) -> dict[str, Column]:
@@ -51,13 +52,17 @@ def distinct_clients(extract: DataFrame) -> DataFrame:
     return extract.agg(F.count_distinct("client_number").alias("distinct_clients"))
 
 
-def scorecard(extract: DataFrame) -> DataFrame:
-    """All counts as rows of measure and row_count.
+def scorecard_measures() -> dict[str, Measure]:
+    return {"total_rows": rows_with(), **{name: rows_with(check) for name, check in all_checks().items()}}
 
-    The checks share one pass that needs no shuffle. The distinct count is kept apart, because in the
-    same aggregate every counter would be shuffled once per client.
+
+def scorecard(checked: DataFrame, by_client: DataFrame | None = None) -> DataFrame:
+    """All counts as rows of measure and row_count. The inputs are the extract or reductions of it.
+
+    The distinct count is kept apart, because in one aggregate every counter would be shuffled once per client. It
+    is taken from `by_client` if `checked` has no client numbers.
     """
-    checks = {"total_rows": F.lit(True), **all_checks()}
-    return as_rows(count_where(extract, checks), "measure", "row_count").unionByName(
-        as_rows(distinct_clients(extract), "measure", "row_count")
+    counts = checked.agg(*totals(checked, scorecard_measures()))
+    return as_rows(counts, "measure", "row_count").unionByName(
+        as_rows(distinct_clients(checked if by_client is None else by_client), "measure", "row_count")
     )

@@ -9,20 +9,28 @@ from ledgerloom.functions.sketches import distinct_sketch
 from ledgerloom.functions.text import tidied
 from ledgerloom.operators.frames import frequencies
 
+# The sketches of the input's splits are merged in this many groups, so that no task has to merge them all.
+MERGE_GROUPS = 512
+
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column: the exact number of values and an estimate of how many of them differ."""
 
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("values"), distinct_sketch(name).alias("sketch")).alias(name)
+
     def measures(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_rows"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            F.coalesce(F.sum(F.col(name)["values"]), F.lit(0)).alias("non_null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])).alias("distinct_estimate"),
         )
 
     # Hashes let the sketch take values of any type, and empty strings, which it would otherwise pass over.
-    hashes = rows.select([F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in rows.columns])
-    return hashes.agg(F.array(*map(measures, rows.columns)).alias("columns")).select(F.inline("columns"))
+    hashes = (F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in rows.columns)
+    groups = rows.select(*hashes, (F.spark_partition_id() % MERGE_GROUPS).alias("_group")).groupBy("_group")
+    merged = groups.agg(*map(summary, rows.columns)).agg(F.array(*map(measures, rows.columns)).alias("columns"))
+    return merged.select(F.inline("columns"))
 
 
 def heavy_keys(

@@ -1,30 +1,64 @@
-"""The whole profiling run."""
+"""The whole profiling run, in five passes over the extract."""
 
+import operator
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.profiling import consistency, counts, values
+from ledgerloom.profiling.tallies import reduce_extract
+from ledgerloom.runtime.scratch import materialize, scratch_scope
+from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.reports import write_report
 
-PROFILES = {
+Profiles = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+# The profiles that need the extract's own rows. Finding exact duplicates takes two passes.
+ROW_PROFILES = {
     "exact_duplicates": consistency.exact_duplicates,
     "attribute_conflicts": consistency.attribute_conflicts,
-    "owner_mismatches": consistency.owner_mismatches,
-    "product_mismatches": consistency.product_mismatches,
-    "orphan_accounts": consistency.orphan_accounts,
-    "duplicate_accounts": consistency.duplicate_accounts,
-    "scorecard": counts.scorecard,
-    "event_summary": values.event_summary,
+}
+# Those that share a reduction to the columns with few different values.
+CATEGORY_COLUMNS = (
+    *("event_type", "gender", "province", "channel", "product_type", "account_status"),
+    *("interaction_type", "resolved_flag", "transaction_type"),
+)
+CATEGORY_PROFILES = {
     "value_frequencies": values.value_frequencies,
     "date_ranges": values.date_ranges,
     "enrollments": values.enrollment_mix,
     "amount_signs": values.amount_signs,
     "crm_interactions": values.interaction_mix,
 }
+# And those that share a reduction to a few rows per account.
+ACCOUNT_COLUMNS = ("event_type", "client_number", "account_number", "product_type")
+ACCOUNT_PROFILES = {
+    "owner_mismatches": consistency.owner_mismatches,
+    "product_mismatches": consistency.product_mismatches,
+    "orphan_accounts": consistency.orphan_accounts,
+    "duplicate_accounts": consistency.duplicate_accounts,
+    "event_summary": values.event_summary,
+}
 
 
 def write_profile(extract: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the profile report in `folder` and return its tables."""
-    results = {name: partial(profile, extract) for name, profile in PROFILES.items()}
-    return write_report(extract.sparkSession, folder, results)
+    spark = extract.sparkSession
+
+    def from_reductions() -> dict[str, DataFrame]:
+        measures = counts.scorecard_measures() | values.date_measures() | values.amount_measures()
+        event_dates = values.date_measures(["event_date"])
+        with scratch_scope():
+            by_category = materialize(reduce_extract(extract, CATEGORY_COLUMNS, measures), "by-category")
+            by_account = materialize(reduce_extract(extract, ACCOUNT_COLUMNS, event_dates), "by-account")
+            results = _applied(ACCOUNT_PROFILES, by_account) | _applied(CATEGORY_PROFILES, by_category)
+            results["scorecard"] = partial(counts.scorecard, by_category, by_account)
+            return write_report(spark, folder, results)
+
+    from_rows = partial(write_report, spark, folder, _applied(ROW_PROFILES, extract))
+    return operator.or_(*side_by_side(spark, operator.call, [from_reductions, from_rows]))
+
+
+def _applied(profiles: Profiles, source: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    return {name: partial(profile, source) for name, profile in profiles.items()}

@@ -11,6 +11,7 @@ from ledgerloom.functions.events import event_kind, is_event
 from ledgerloom.functions.money import parse_money, percentage
 from ledgerloom.functions.text import shape_of
 from ledgerloom.operators.frames import frequencies
+from ledgerloom.profiling.tallies import Measure, row_frequencies, row_total, rows_with, totals
 
 FORMATTED_COLUMNS = ("client_number", "account_number", "mobile_number", *model.DATE_COLUMNS, "amount")
 
@@ -23,7 +24,7 @@ def most_frequent_first(rows: DataFrame, column: str) -> DataFrame:
 def value_frequencies(extract: DataFrame) -> DataFrame:
     """Frequencies of event types, genders, provinces and transaction channels, from one pass."""
     columns = ["event_type", "gender", "province", "channel"]
-    combinations = frequencies(extract, columns, "rows").withColumn("is_transaction", is_event(model.TRANSACTION))
+    combinations = row_frequencies(extract, columns, "rows").withColumn("is_transaction", is_event(model.TRANSACTION))
     return (
         combinations.unpivot(["rows", "is_transaction"], columns, "column_name", "raw_value")
         .where((F.col("column_name") != "channel") | F.col("is_transaction"))
@@ -32,17 +33,33 @@ def value_frequencies(extract: DataFrame) -> DataFrame:
     )
 
 
+def date_measures(columns: Sequence[str] = model.DATE_COLUMNS) -> dict[str, Measure]:
+    ends = {"earliest": F.min, "latest": F.max}
+    return {f"{end}_{name}": Measure(parse_date(name), pick) for name in columns for end, pick in ends.items()}
+
+
+def amount_measures() -> dict[str, Measure]:
+    amount = parse_money("amount")
+    return {
+        "positive_amounts": rows_with(amount > 0),
+        "negative_amounts": rows_with(amount < 0),
+        "zero_amounts": rows_with(amount == 0),
+        "minimum_amount": Measure(amount, F.min),
+        "maximum_amount": Measure(amount, F.max),
+    }
+
+
 def event_summary(extract: DataFrame) -> DataFrame:
     """Rows, different keys and the span of valid dates for each raw event type."""
+    first, last = totals(extract, date_measures(["event_date"]))
     return (
-        extract.withColumn("day", parse_date("event_date"))
-        .groupBy("event_type")
+        extract.groupBy("event_type")
         .agg(
-            F.count("*").alias("total_rows"),
+            row_total(extract).alias("total_rows"),
             F.count_distinct("client_number").alias("distinct_clients"),
             F.count_distinct("account_number").alias("distinct_accounts"),
-            F.min("day").alias("first_event_date"),
-            F.max("day").alias("last_event_date"),
+            first.alias("first_event_date"),
+            last.alias("last_event_date"),
         )
         .orderBy("event_type")
     )
@@ -50,39 +67,28 @@ def event_summary(extract: DataFrame) -> DataFrame:
 
 def date_ranges(extract: DataFrame, columns: Sequence[str] = model.DATE_COLUMNS) -> DataFrame:
     """One row with the earliest and latest valid value of each date column, however implausible."""
-    days = extract.select([parse_date(name).alias(name) for name in columns])
-    ends = {"earliest": F.min, "latest": F.max}
-    return days.agg(*(pick(name).alias(f"{end}_{name}") for name in columns for end, pick in ends.items()))
+    return extract.agg(*totals(extract, date_measures(columns)))
 
 
 def enrollment_mix(extract: DataFrame) -> DataFrame:
     """Enrollment rows by product type and status."""
     columns = ["product_type", "account_status"]
-    return frequencies(extract.where(is_event(model.ENROLLMENT)), columns, "enrollment_count").orderBy(columns)
+    return row_frequencies(extract.where(is_event(model.ENROLLMENT)), columns, "enrollment_count").orderBy(columns)
 
 
 def interaction_mix(extract: DataFrame) -> DataFrame:
     """CRM rows by channel, type and resolved flag."""
     columns = ["channel", "interaction_type", "resolved_flag"]
     interactions = extract.where(is_event(model.CRM_INTERACTION))
-    return frequencies(interactions, columns, "interaction_count").orderBy(columns)
+    return row_frequencies(interactions, columns, "interaction_count").orderBy(columns)
 
 
 def amount_signs(extract: DataFrame) -> DataFrame:
     """Signs and range of amounts per transaction type. An unreadable amount is in the total only."""
-    amount = F.col("amount")
     return (
         extract.where(is_event(model.TRANSACTION))
-        .withColumn("amount", parse_money("amount"))
         .groupBy("transaction_type")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_if(amount > 0).alias("positive_amounts"),
-            F.count_if(amount < 0).alias("negative_amounts"),
-            F.count_if(amount == 0).alias("zero_amounts"),
-            F.min(amount).alias("minimum_amount"),
-            F.max(amount).alias("maximum_amount"),
-        )
+        .agg(row_total(extract).alias("transaction_count"), *totals(extract, amount_measures()))
         .orderBy("transaction_type")
     )
 
