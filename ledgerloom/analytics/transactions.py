@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import date_key, month_labels
+from ledgerloom.functions.dates import month_labels
 from ledgerloom.functions.money import gross_value, net_value, transaction_count
 from ledgerloom.warehouse.star import Star
 
@@ -49,9 +49,7 @@ def top_customers(star: Star, n: int = 20, months: int = 12) -> DataFrame:
 
     The day that lies exactly `months` back is outside the window. Ties go to the lower client number.
     """
-    # As one subquery on the bare key, the bound reaches the scan, which then skips older row groups.
-    before_window = star.spark.range(1).select(date_key(F.add_months(star.as_of, -months))).scalar()
-    recent = star.dated(star.transactions.where(F.col("date_key") > before_window))
+    recent = star.dated(star.transactions_after(F.add_months(star.as_of, -months)))
     best_first = [F.desc_nulls_last("net_value"), F.asc("client_number")]
     return (
         recent.groupBy("client_key")

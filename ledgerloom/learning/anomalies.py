@@ -3,6 +3,7 @@
 Three habits are learned per account: the size of its amounts, its channels and its daily rhythm. Each
 gives a surprise in nats, and the score is their sum. A transaction is left out of the habits that judge
 it, so it cannot excuse itself, and an account with little history leans on the whole bank's habits.
+The Unknown member pools many people's accounts, so there each client's transactions count as one account.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,18 +23,34 @@ PRIOR_DAYS = 30
 # Keeps a type whose amounts are all the same from making any other amount infinitely surprising.
 LEAST_SPREAD = 0.1
 
+_ACCOUNT = ("product_key", "pooled_client")
+
 
 def transaction_anomaly_scores(star: Star) -> DataFrame:
-    """Every dated transaction on a known account with its three surprises, their sum and the largest's name."""
+    """Every dated transaction with its three surprises, their sum and the largest's name.
+
+    The facts are read three times: for the habits, for the daily counts, and to be scored.
+    """
+    pooled_client = F.when(F.col("product_key") == star.unknown_key, F.col("client_key")).otherwise(0)
     facts = star.dated(star.transactions).withColumns(
-        {"kind": or_empty("transaction_type"), "way": or_empty("channel"), "size": F.log1p(F.abs("amount"))}
+        {
+            "pooled_client": pooled_client,
+            "kind": or_empty("transaction_type"),
+            "way": or_empty("channel"),
+            "size": F.log1p(F.abs("amount")),
+        }
     )
-    kinds = facts.groupBy("kind").agg(F.avg("size").alias("kind_mean"), F.stddev_pop("size").alias("kind_spread"))
-    residual = (F.col("size") - F.col("kind_mean")) / F.greatest("kind_spread", F.lit(LEAST_SPREAD))
-    sized = skew_safe_join(facts, materialize(kinds, "kinds"), ["kind"]).withColumn("residual", residual)
+    by_habit, by_day = [*_ACCOUNT, "kind", "way"], [*_ACCOUNT, "full_date"]
+    uses = facts.groupBy(by_habit).agg(
+        F.count("*").alias("rows"),
+        F.count("size").alias("sizes"),
+        F.sum("size").alias("size_sum"),
+        F.sum(F.col("size") ** 2).alias("size_squares"),
+    )
+    uses, days = materialize(uses, "uses"), materialize(frequencies(facts, by_day, "rows"), "days")
 
-    with_habits = skew_safe_join(sized, _habits(star, sized), ["product_key", "way"], keys_like=facts)
-    judged = skew_safe_join(with_habits, _bursts(facts), ["product_key", "full_date"], "left", keys_like=facts)
+    with_habits = skew_safe_join(facts, _habits(star, uses), by_habit, keys_like=uses, weight="rows")
+    judged = skew_safe_join(with_habits, _bursts(days), by_day, "left", keys_like=days, weight="rows")
     surprises = {
         "amount": _amount_surprise(),
         "channel": _channel_surprise(),
@@ -55,34 +72,36 @@ def transaction_anomaly_scores(star: Star) -> DataFrame:
     )
 
 
-def _habits(star: Star, sized: DataFrame) -> DataFrame:
-    """One row per known account and channel, which also carries the totals of the whole account."""
-    ways = frequencies(star.transactions, [or_empty("channel").alias("way")], "rows")
-    bank_shares = ways.select("way", (F.col("rows") / ways.agg(F.sum("rows")).scalar()).alias("bank_share"))
-    account = Window.partitionBy("product_key")
-    habits = (
-        sized.groupBy("product_key", "way")
-        .agg(
-            F.count("*").alias("way_rows"),
-            F.count("*").alias("account_rows"),
-            F.count("residual").alias("amounts"),
-            F.sum("residual").alias("residual_sum"),
-            F.sum(F.col("residual") ** 2).alias("residual_squares"),
-        )
-        .withColumns(
-            {
-                name: F.sum(name).over(account)
-                for name in ("account_rows", "amounts", "residual_sum", "residual_squares")
-            }
-        )
-        .join(star.known_accounts.select("product_key", "account_number"), "product_key")
+def _habits(star: Star, uses: DataFrame) -> DataFrame:
+    """Each account's use of a type and channel, with the totals of the account and of the bank."""
+    size_sum, mean, spread = F.col("size_sum"), F.col("kind_mean"), F.col("kind_spread")
+    bank_mean = F.try_divide(F.sum(size_sum), F.sum("sizes"))
+    bank_variance = F.try_divide(F.sum("size_squares"), F.sum("sizes")) - bank_mean**2
+    kinds = uses.groupBy("kind").agg(
+        bank_mean.alias("kind_mean"), F.sqrt(F.greatest(bank_variance, F.lit(LEAST_SPREAD**2))).alias("kind_spread")
+    )
+    ways = uses.groupBy("way").agg((F.sum("rows") / uses.agg(F.sum("rows")).scalar()).alias("bank_share"))
+    compared = skew_safe_join(uses, materialize(kinds, "kinds"), ["kind"])
+    compared = skew_safe_join(compared, materialize(ways, "channel-shares"), ["way"], keys_like=uses)
+
+    account = Window.partitionBy(*_ACCOUNT)
+    squares = (F.col("size_squares") - 2 * mean * size_sum + F.col("sizes") * mean**2) / spread**2
+    habits = compared.select(
+        *_ACCOUNT,
+        *("kind", "way", "kind_mean", "kind_spread", "bank_share"),
+        F.sum("rows").over(Window.partitionBy(*_ACCOUNT, "way")).alias("way_rows"),
+        F.sum("rows").over(account).alias("account_rows"),
+        F.sum("sizes").over(account).alias("amounts"),
+        F.sum((size_sum - F.col("sizes") * mean) / spread).over(account).alias("residual_sum"),
+        F.sum(squares).over(account).alias("residual_squares"),
     )
-    return skew_safe_join(habits, materialize(bank_shares, "channel-shares"), ["way"], keys_like=sized)
+    numbers = star.accounts.select("product_key", "account_number")
+    return skew_safe_join(habits, numbers, ["product_key"], "left", keys_like=uses)
 
 
 def _amount_surprise() -> Column:
     """Half the squared z-score of the log amount, given type and account; 0 for a small or missing amount."""
-    residual = F.col("residual")
+    residual = (F.col("size") - F.col("kind_mean")) / F.col("kind_spread")
     others = F.col("amounts") - 1 + PRIOR_TRANSACTIONS
     mean = (F.col("residual_sum") - residual) / others
     variance = (F.col("residual_squares") - residual**2 + PRIOR_TRANSACTIONS) / others - mean**2
@@ -94,16 +113,12 @@ def _channel_surprise() -> Column:
     return F.log((F.col("account_rows") - 1 + PRIOR_TRANSACTIONS) / uses)
 
 
-def _bursts(facts: DataFrame) -> DataFrame:
+def _bursts(days: DataFrame) -> DataFrame:
     """The days on which an account was busier than on its other days, with half the Poisson deviance."""
-    account = Window.partitionBy("product_key")
+    account = Window.partitionBy(*_ACCOUNT)
     other_days = F.datediff(F.max("full_date").over(account), F.min("full_date").over(account))
     rate = (F.sum("rows").over(account) - F.col("rows") + 1) / (other_days + PRIOR_DAYS)
     further, expected = F.col("rows") - 1, F.col("rate")
     surprise = further * F.log(further / expected) - (further - expected)
-    return (
-        frequencies(facts, ["product_key", "full_date"], "rows")
-        .withColumn("rate", rate)
-        .where(further > expected)
-        .select("product_key", "full_date", surprise.alias("burst_surprise"))
-    )
+    busy = days.withColumn("rate", rate).where(further > expected)
+    return busy.select(*_ACCOUNT, "full_date", surprise.alias("burst_surprise"))

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 DATE = DateType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 MONEY = DecimalType(18, 2)
@@ -236,3 +238,7 @@ FACT_INTERACTION = TableSpec(
 DIMENSIONS = (DIM_DATE, DIM_CLIENT, DIM_PRODUCT)
 FACTS = (FACT_TRANSACTION, FACT_INTERACTION)
 GOLD_TABLES = (*DIMENSIONS, *FACTS)
+
+# Notes on stored transactions: the account that one on the Unknown member came with, and the fraud team's verdict.
+UNMATCHED_ACCOUNTS = TableSpec("unmatched_accounts", schema_of(transaction_key=LONG, account_number=TEXT))
+FRAUD_REVIEWS = TableSpec("fraud_reviews", schema_of(transaction_key=LONG, review_date=DATE, confirmed_fraud=FLAG))

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import stack
 from ledgerloom.operators.joins import is_small, skew_safe_join
+from ledgerloom.runtime.scratch import materialize
 
-# The most identities whose 8-byte hashes are broadcast.
-BROADCAST_IDENTITIES = 1_000_000
+# The most identities whose 8-byte hashes are broadcast at a time.
+BROADCAST_IDENTITIES = 2_000_000
 
 # When stored rows arrived, in days since 1970: before any batch.
 _LONG_AGO = -(2**31)
@@ -30,7 +32,7 @@ def mark_seen(
     of `rows`; with it, several batches are judged in one pass as if they had been stored in turn.
     """
     if day and not is_small(stored):
-        stored = _possible_matches(stored, rows, identity, day)
+        stored = possible_matches(stored, rows, identity, day)
     names = [f"_identity_{position}" for position in range(len(identity))]
     keys = [column.alias(name) for column, name in zip(identity, names)]
     arrival = F.unix_date(batch) if batch else F.lit(None).cast("int")
@@ -57,18 +59,30 @@ def unseen(
     return mark_seen(rows, stored, identity, day, batch).where(~F.col("seen")).drop("seen")
 
 
-def _possible_matches(stored: DataFrame, rows: DataFrame, identity: Sequence[Column], day: str) -> DataFrame:
-    """Stored rows that include all which equal one of `rows`.
+def possible_matches(stored: DataFrame, rows: DataFrame, identity: Sequence[Column], day: str) -> DataFrame:
+    """Stored rows that include all which equal one of `rows`. Their number follows the delivery, not the history.
 
-    Only re-sent and late rows reach back into the stored days. Parquet statistics skip what is older than
-    all of them. If they are few, their hashes also filter the rest during the scan, so that a small
-    delivery does not shuffle a large history.
+    Only re-sent and late rows reach back into the stored days, and other days are skipped. The days that they reach
+    are taken in runs whose identities are few enough to broadcast as hashes, which filter the run during its scan.
+    So the history is read about once and not shuffled. Only a day with too many rows even alone is taken whole.
     """
     reaching_back = rows.where(F.col(day) <= stored.agg(F.max(day)).scalar())
-    count, earliest = reaching_back.agg(F.count("*"), F.min(day)).first()
-    stored = stored.where(F.col(day) >= earliest)
-    if count > BROADCAST_IDENTITIES:
-        return stored
-    fingerprint = F.xxhash64(*identity).alias("_fingerprint")
-    wanted = F.broadcast(reaching_back.select(fingerprint))
-    return stored.select("*", fingerprint).join(wanted, "_fingerprint", "left_semi").drop("_fingerprint")
+    runs, crowded, room = [], [], 0
+    for value, count in sorted(reaching_back.groupBy(day).count().collect()):
+        if count > BROADCAST_IDENTITIES:
+            crowded.append(value)
+            continue
+        if count > room:
+            runs.append([])
+            room = BROADCAST_IDENTITIES
+        runs[-1].append(value)
+        room -= count
+
+    def matches_on(days: list) -> DataFrame:
+        on_days, fingerprint = F.col(day).isin(days), F.xxhash64(*identity).alias("_fingerprint")
+        wanted = F.broadcast(rows.where(on_days).select(fingerprint))
+        found = stored.where(on_days).select("*", fingerprint).join(wanted, "_fingerprint", "left_semi")
+        # Writing each run's matches keeps one broadcast in use at a time.
+        return materialize(found, "possible-matches") if len(runs) > 1 else found
+
+    return stack([stored.where(F.col(day).isin(crowded)), *map(matches_on, runs)]).drop("_fingerprint")

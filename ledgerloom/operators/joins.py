@@ -32,17 +32,19 @@ def skew_safe_join(
     on: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` for a lookup with few rows per key and rows with any number.
 
     Finding the hot keys takes one pass over the key columns of `rows`. Where that is costly,
-    `keys_like` names a cheaper DataFrame with the same distribution of keys.
+    `keys_like` names a cheaper DataFrame with the same distribution of keys. If that is an aggregate,
+    `weight` names its column that counts the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     salt = []
     if not (is_small(lookup) or is_small(rows)):
-        rows, lookup, salt = _sliced(rows, lookup, on, "_slice", rows if keys_like is None else keys_like)
+        rows, lookup, salt = _sliced(rows, lookup, on, "_slice", rows if keys_like is None else keys_like, weight)
     return rows.join(lookup, [*on, *salt], how).drop(*salt)
 
 
@@ -68,11 +70,11 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def _sliced(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], name: str, keys_like: DataFrame
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], name: str, keys_like: DataFrame, weight: str | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with the slice column `name`, and the columns to add to the join key: none if no key is hot."""
     key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
-    slices = _slices_of_hot_keys(keys_like, key_hash)
+    slices = slices_of_hot_keys(keys_like, key_hash, weight)
     if not slices:
         return rows, partners, []
 
@@ -89,10 +91,13 @@ def _sliced(
     return with_slice(rows, F.pmod(spread, count)), with_slice(partners, every_slice), [name]
 
 
-def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def slices_of_hot_keys(rows: DataFrame, key_hash: Column, weight: str | None = None) -> dict[int, int]:
     """The number of slices for the hash of each hot key. None gets more than it has rows."""
     partitions = shuffle_partitions(rows)
-    counts = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
+    if weight:
+        counts = rows.groupBy(key_hash.alias("key")).agg(F.sum(weight).alias("count"))
+    else:
+        counts = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.withColumn("share", share).where(F.col("share") >= HOT_PARTITION_SHARE / partitions).collect()
     slices = {key: min(seen, math.ceil(share * partitions * SLICES_PER_PARTITION)) for key, seen, share in hot}

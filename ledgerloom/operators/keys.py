@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ranking import with_position
+from ledgerloom.operators.ranking import with_position, with_row_number
 
 
 def highest_key(stored: DataFrame, key: str) -> Column:
@@ -19,5 +19,6 @@ def with_consecutive_keys(new: DataFrame, stored: DataFrame, key: str, order_by:
 
 
 def with_unique_keys(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Give keys with gaps, which takes no shuffle. They differ between evaluations: write them once."""
-    return new.withColumn(key, F.monotonically_increasing_id() + highest_key(stored, key) + 1)
+    """Continue the stored keys in no particular order, which takes no shuffle. The result is a written table."""
+    highest = stored.agg(F.max(key)).first()[0] or 0
+    return with_row_number(new, key).withColumn(key, F.col(key) + highest)

@@ -40,7 +40,7 @@ def load_batches(warehouse: Warehouse, batches: DataFrame, batches_per_pass: int
     for start in range(0, len(pending), batches_per_pass):
         dates = pending[start : start + batches_per_pass]
         load_id = f"{len(dates)}-batches-{dates[0]}-to-{dates[-1]}"
-        GoldLoad(warehouse, stage(batches.where(F.col("batch_date").isin(dates))), load_id, dates).run()
+        GoldLoad(warehouse, stage(batches.where(F.col("batch_date").isin(dates))), load_id, dates, finished).run()
         journal.append(_additions(warehouse, dates), load_id)
     return journal.read()
 

@@ -5,21 +5,32 @@ from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.model import TableSpec
+from ledgerloom.operators.frames import first_per_key
+from ledgerloom.plans.gold_load import complete_calendar
 from ledgerloom.quality.constraints import require_valid
 from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse import cleaning, dimensions, merges
 from ledgerloom.warehouse.quarantine import accepted
-from ledgerloom.warehouse.staging import route
+from ledgerloom.warehouse.staging import batch_columns, route
 from ledgerloom.warehouse.store import Warehouse
 
 
 def upsert_clients(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
-    """Overwrite changed clients and insert new ones. Returns every client with what happened to it."""
+    """Overwrite changed clients and insert new ones. Returns every client with what happened to it.
+
+    If the rows are dated batches, each client takes its values from the latest that states it.
+    """
     spec = model.DIM_CLIENT
-    clients = cleaning.clean_clients(extract.select("client_number", *model.CLIENT_ATTRIBUTES))
-    screened = materialize(dimensions.screen_clients(clients, warehouse.calendar), "incoming-clients")
-    warehouse.quarantine(spec).add(screened, spec.attributes)
-    merged = merges.merge_clients(accepted(screened), warehouse.table(spec).read())
+    complete_calendar(warehouse)
+    stated = extract.select(*model.STG_CLIENT.columns, *batch_columns(extract))
+    screened = dimensions.screen_clients(cleaning.clean_clients(stated), warehouse.calendar)
+    screened = materialize(screened, "incoming-clients")
+    refused = dimensions.rows_behind_rejections(stated, screened, spec).distinct()
+    warehouse.quarantine(spec).add(refused, model.STG_CLIENT.columns)
+    incoming = accepted(screened)
+    if batch_columns(incoming):
+        incoming = first_per_key(incoming, [spec.business_key], [F.desc("batch_date")])
+    merged = merges.merge_clients(incoming, warehouse.table(spec).read())
     _publish(warehouse, spec, merged)
     return merged.select(*spec.columns, "previous_key", "merge_action")
 
@@ -27,10 +38,10 @@ def upsert_clients(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
 def update_accounts(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Bring accounts to their latest delivered state. Returns every account with what happened to it."""
     spec = model.DIM_PRODUCT
-    enrollments = cleaning.clean_enrollments(route(batches, model.STG_PRODUCT))
-    enrollments = enrollments.where(F.col("account_number") != model.UNKNOWN_ACCOUNT)
+    staged = route(batches, model.STG_PRODUCT)
+    enrollments = cleaning.clean_enrollments(staged).where(F.col("account_number") != model.UNKNOWN_ACCOUNT)
     screened = materialize(dimensions.screen_accounts(enrollments), "incoming-accounts")
-    warehouse.quarantine(spec).add(dimensions.conflicting_enrollments(enrollments, screened), spec.attributes)
+    warehouse.quarantine(spec).add(dimensions.rows_behind_rejections(staged, screened, spec), model.STG_PRODUCT.columns)
     merged = merges.merge_accounts(accepted(screened), warehouse.table(spec).read())
     _publish(warehouse, spec, merged)
     return merged.select(*spec.columns, "source_batch", "previous_key", "merge_action")
@@ -40,5 +51,5 @@ def _publish(warehouse: Warehouse, spec: TableSpec, merged: DataFrame) -> None:
     """Store a new version if anything changed. Old flaws in rows that did not change hold nothing up."""
     is_changed = F.col("merge_action") != "unchanged"
     if not merged.where(is_changed).isEmpty():
-        require_valid(spec, merged.where(is_changed), warehouse.referenced, stored=merged.where(~is_changed))
+        require_valid(spec, merged.where(is_changed), warehouse.read, merged.where(~is_changed), warehouse.check_widths)
         warehouse.table(spec).replace(merged)

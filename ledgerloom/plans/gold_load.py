@@ -19,7 +19,7 @@ from ledgerloom.runtime.scratch import materialize, scratch_scope
 from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.tables import Draft
 from ledgerloom.warehouse import cleaning, dimensions, facts
-from ledgerloom.warehouse.quarantine import accepted
+from ledgerloom.warehouse.quarantine import accepted, as_delivered
 from ledgerloom.warehouse.staging import batch_columns, with_batch_date
 from ledgerloom.warehouse.store import Warehouse
 
@@ -36,7 +36,8 @@ class GoldLoad:
     has finished; under a new one it compares them again and finds nothing to add.
 
     If the staged rows are several dated batches, `batches` lists their dates. They are then loaded in one
-    pass with the result of loading them in turn: no batch sees a client or account that a later one adds.
+    pass with the result of loading them in turn: no batch sees a client or account that a later one adds,
+    whether in this pass or in one that was stopped. Only the members of `finished` batches are seen by all.
     """
 
     def __init__(
@@ -45,15 +46,22 @@ class GoldLoad:
         staged: Mapping[TableSpec, DataFrame],
         load_id: str | None = None,
         batches: Sequence[datetime.date] = (),
+        finished: Collection[datetime.date] = (),
     ):
         self.warehouse = warehouse
         self.staged = staged
         self.load_id = load_id or uuid.uuid4().hex
         self.batches = list(batches)
+        self.finished = finished
 
     def run(self, tables: Collection[TableSpec] = model.GOLD_TABLES) -> "GoldLoad":
-        """Load these tables, dimensions before facts. Drafts are made side by side and published in order."""
-        for group in (model.DIMENSIONS, model.FACTS):
+        """Load these tables, dimensions before facts. Drafts are made side by side and published in order.
+
+        If any of them refers to dates, the date dimension is first given the days that it lacks.
+        """
+        if model.DIM_DATE not in tables and any(model.DIM_DATE in spec.references.values() for spec in tables):
+            complete_calendar(self.warehouse)
+        for group in ([model.DIM_DATE], [model.DIM_CLIENT, model.DIM_PRODUCT], model.FACTS):
             wanted = [spec for spec in group if spec in tables]
             pending = [spec for spec in wanted if not self.warehouse.table(spec).has_load(self.load_id)]
             for spec, draft in zip(pending, side_by_side(self.warehouse.spark, self._draft, pending)):
@@ -85,7 +93,7 @@ class GoldLoad:
         clients = cleaning.clean_clients(self.staged[model.STG_CLIENT])
         screened = dimensions.screen_clients(clients, self.warehouse.calendar)
         candidates = materialize(dimensions.unstored_members(screened, stored, spec), "new-clients")
-        self.warehouse.quarantine(spec).add(candidates, spec.attributes)
+        self._quarantine_members(spec, model.STG_CLIENT, candidates)
         return dimensions.with_member_keys(accepted(candidates), stored, spec)
 
     def _new_accounts(self, stored: DataFrame) -> DataFrame:
@@ -94,51 +102,58 @@ class GoldLoad:
         unknown = dimensions.unknown_member(self.warehouse.spark, min(self.batches, default=None))
         screened = stack([dimensions.screen_accounts(enrollments), unknown])
         candidates = materialize(dimensions.unstored_members(screened, stored, spec), "new-accounts")
-        conflicts = dimensions.conflicting_enrollments(enrollments, candidates)
-        self.warehouse.quarantine(spec).add(conflicts, spec.attributes)
+        self._quarantine_members(spec, model.STG_PRODUCT, candidates)
         accounts = dimensions.with_member_keys(accepted(candidates), stored, spec)
         return accounts.withColumn("source_batch", F.col("batch_date"))
 
+    def _quarantine_members(self, spec: TableSpec, source: TableSpec, screened: DataFrame) -> None:
+        raw = dimensions.rows_behind_rejections(self.staged[source], screened, spec)
+        self.warehouse.quarantine(spec).add(raw, source.columns)
+
     def _new_transactions(self, stored: DataFrame) -> DataFrame:
         ensure_unknown_member(self.warehouse)
         resolved = facts.resolve_transactions(
-            cleaning.clean_transactions(self.staged[model.STG_TRANSACTION]),
+            cleaning.clean_transactions(self.staged[model.STG_TRANSACTION], as_delivered(model.STG_TRANSACTION)),
             self._members(model.DIM_CLIENT),
             self._members(model.DIM_PRODUCT),
             self.warehouse.calendar,
         )
-        return self._new_facts(model.FACT_TRANSACTION, resolved, stored, facts.transaction_identity())
+        orphaned_from = F.when(F.col("is_orphan"), F.col("account_number")).alias("delivered_account")
+        loadable = self._loadable(model.FACT_TRANSACTION, resolved, stored, orphaned_from)
+        return _unstored(loadable, stored, facts.transaction_identity())
 
     def _new_interactions(self, stored: DataFrame) -> DataFrame:
+        spec = model.FACT_INTERACTION
         resolved = facts.resolve_interactions(
-            cleaning.clean_interactions(self.staged[model.STG_INTERACTION]),
+            cleaning.typed_interactions(self.staged[model.STG_INTERACTION], as_delivered(model.STG_INTERACTION)),
             self._members(model.DIM_CLIENT),
             self.warehouse.calendar,
         )
-        return self._new_facts(model.FACT_INTERACTION, resolved, stored, facts.interaction_identity())
-
-    def _new_facts(
-        self, spec: TableSpec, resolved: DataFrame, stored: DataFrame, identity: Sequence[Column]
-    ) -> DataFrame:
-        # Both outcomes are read from one written copy, in which only rejected rows keep their business keys.
-        delivered = [name for name in model.EXTRACT_COLUMNS if name in resolved.columns]
-        is_rejected = F.col("reason").isNotNull()
-        evidence = {name: F.when(is_rejected, F.col(name)) for name in delivered if name not in spec.columns}
+        alike = self._loadable(spec, resolved, stored).groupBy(*spec.attributes, *batch_columns(resolved))
+        return _unstored(alike.agg(F.min(spec.key).alias(spec.key)), stored, facts.interaction_identity())
+
+    def _loadable(self, spec: TableSpec, resolved: DataFrame, stored: DataFrame, *notes: Column) -> DataFrame:
+        """Quarantine the rejected rows, and give the others their keys."""
+        # Both outcomes are read from one written copy, in which only rejected rows keep their raw values.
+        evidence = F.when(F.col("reason").isNotNull(), F.col("delivered")).alias("delivered")
+        screened = resolved.select(*spec.attributes, *notes, *batch_columns(resolved), "reason", evidence)
         # Keys are given this early because they tell equal rows apart, which lets later shuffles spread them.
-        resolved = materialize(with_unique_keys(resolved.withColumns(evidence), stored, spec.key), "resolved")
-        self.warehouse.quarantine(spec).add(resolved, delivered)
-
-        loadable = accepted(resolved).select(*spec.columns, *batch_columns(resolved))
-        batch = "batch_date" if batch_columns(loadable) else None
-        return arranged_by_month(unseen(loadable, stored, identity, day="date_key", batch=batch))
+        keyed = with_unique_keys(screened, stored, spec.key)
+        self.warehouse.quarantine(spec).add_delivered(keyed)
+        return accepted(keyed).drop("delivered")
 
     def _members(self, spec: TableSpec) -> DataFrame:
         """The dimension as the facts of this load may see it."""
         members = self.warehouse.table(spec).read()
         if not self.batches:
             return members
-        added_in = F.col("batch_date")
-        return members.withColumn("known_from", F.when(added_in.isin(self.batches), added_in))
+        added_in, overtaking = F.col("batch_date"), [day for day in self.finished if day > min(self.batches)]
+        return members.withColumn("known_from", F.when(~added_in.isin(overtaking), added_in))
+
+
+def _unstored(loadable: DataFrame, stored: DataFrame, identity: Sequence[Column]) -> DataFrame:
+    batch = "batch_date" if batch_columns(loadable) else None
+    return arranged_by_month(unseen(loadable, stored, identity, day="date_key", batch=batch))
 
 
 def arranged_by_month(fact_rows: DataFrame) -> DataFrame:
@@ -159,10 +174,16 @@ def arranged_by_month(fact_rows: DataFrame) -> DataFrame:
 def _checked_draft(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, stored: DataFrame) -> Draft:
     """Write rows for a Gold table, and check that what was written may join the stored rows."""
     draft = warehouse.table(spec).draft(with_batch_date(rows))
-    require_valid(spec, draft.read(), warehouse.referenced, stored)
+    require_valid(spec, draft.read(), warehouse.read, stored, warehouse.check_widths)
     return draft
 
 
+def complete_calendar(warehouse: Warehouse) -> None:
+    """Give the date dimension any days of the warehouse's calendar that it lacks."""
+    if not warehouse.calendar.missing_days(warehouse.read(model.DIM_DATE)).isEmpty():
+        GoldLoad(warehouse, staged={}).run([model.DIM_DATE])
+
+
 def ensure_unknown_member(warehouse: Warehouse) -> None:
     """Add the Unknown member under the next free key, unless the product dimension has it."""
     spec = model.DIM_PRODUCT

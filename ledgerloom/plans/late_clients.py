@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import model
+from ledgerloom.functions.text import tidy
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.plans.gold_load import GoldLoad
@@ -30,7 +31,7 @@ def release_waiting_facts(warehouse: Warehouse) -> GoldLoad:
 
 
 def _judged_entries(warehouse: Warehouse, fact: TableSpec) -> DataFrame:
-    entries = warehouse.quarantine(fact).records(_STAGED_AS[fact].schema)
-    clients = warehouse.read(model.DIM_CLIENT).select("client_number", "client_key")
+    entries = warehouse.quarantine(fact).records(_STAGED_AS[fact].schema).withColumn("client", tidy("client_number"))
+    clients = warehouse.read(model.DIM_CLIENT).select(F.col("client_number").alias("client"), "client_key")
     is_due = (F.col("reason") == CLIENT_NOT_STORED) & F.col("client_key").isNotNull()
-    return skew_safe_join(entries, clients, ["client_number"], "left").withColumn("is_due", is_due)
+    return skew_safe_join(entries, clients, ["client"], "left").withColumn("is_due", is_due)

@@ -1,5 +1,6 @@
 """The whole way from delivered files to the star schema. A stage that fails ends the run."""
 
+import hashlib
 import logging
 import operator
 from collections.abc import Collection
@@ -10,14 +11,24 @@ from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.model import TableSpec
+from ledgerloom.operators.frames import stack
 from ledgerloom.plans.gold_load import GoldLoad
+from ledgerloom.runtime.files import Folder
+from ledgerloom.runtime.scratch import scratch_scope
 from ledgerloom.runtime.session import side_by_side
-from ledgerloom.sources.csv_files import read_delivery
+from ledgerloom.sources.csv_files import delivered_files, read_delivery
+from ledgerloom.sources.tables import Table, replace_split
 from ledgerloom.warehouse import staging
 from ledgerloom.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+_REJECTED_LINES = model.text_schema(["file_name", "line", "reason"])
+
+
+class DeliveryChanged(Exception):
+    """A load id was given again for other files, which the finished steps of that load would have skipped."""
+
 
 def load_files(warehouse: Warehouse, delivery_folder: str, load_id: str | None = None) -> DataFrame:
     """Land, stage and load a folder of CSV files, and return the control totals of all ten tables.
@@ -39,26 +50,42 @@ def load_extract(
 
 
 def land_files(warehouse: Warehouse, delivery_folder: str, load_id: str | None = None) -> DataFrame:
-    """Replace Bronze with the folder's valid records, quarantine the rest, and read Bronze back."""
-    bronze = warehouse.table(model.LANDING)
-    if not bronze.consists_of(load_id):
-        delivery = read_delivery(warehouse.spark, delivery_folder)
-        warehouse.quarantine(model.LANDING).add(delivery.rejections, ["file_name", "line"], load_id)
-        bronze.replace(delivery.records, load_id)
+    """Replace Bronze with the folder's valid records, quarantine the rest, and read Bronze back.
+
+    It raises DeliveryChanged if other files were landed under `load_id`. Land a repaired delivery under a new id.
+    """
+    rejected = Table(warehouse.spark, f"{warehouse.root}/bronze/rejected_lines", _REJECTED_LINES)
+    tables = {"rejected": rejected, "landed": warehouse.table(model.LANDING)}
+    if load_id:
+        _register_delivery(warehouse, delivery_folder, load_id)
+    if not tables["landed"].consists_of(load_id):
+        with scratch_scope():
+            outcomes = read_delivery(warehouse.spark, delivery_folder).outcomes
+            outcome = F.when(F.col("reason").isNull(), "landed").otherwise("rejected")
+            replace_split(outcomes.withColumn("outcome", outcome), "outcome", tables, load_id)
+    warehouse.quarantine(model.LANDING).add(rejected.read(), ["file_name", "line"], load_id)
     return warehouse.read(model.LANDING)
 
 
 def stage_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None = None) -> dict[TableSpec, DataFrame]:
-    """Replace the four Silver tables with the extract's rows, quarantine unrouted rows, and read Silver back."""
-    staged = staging.stage(extract)
-    unrouted = staging.unrouted(extract).withColumn("reason", F.lit("unknown_event_type"))
-    steps = [
-        *(partial(warehouse.table(spec).replace, rows, load_id) for spec, rows in staged.items()),
-        partial(warehouse.quarantine(model.EXTRACT).add, unrouted, model.EXTRACT_COLUMNS, load_id),
-        partial(report_left_out, extract),
-    ]
-    side_by_side(warehouse.spark, operator.call, steps)
-    return {spec: warehouse.read(spec) for spec in staged}
+    """Replace the four Silver tables with the extract's rows, quarantine unrouted rows, and read Silver back.
+
+    The extract is read twice: once for its clients, and once for all of its events.
+    """
+
+    def stage_events() -> None:
+        unrouted = Table(warehouse.spark, f"{warehouse.root}/silver/{staging.UNROUTED}", model.EXTRACT.schema)
+        tables = {**{spec.name: warehouse.table(spec) for spec in staging.ROUTES}, staging.UNROUTED: unrouted}
+        replace_split(staging.routed(extract), "staging_table", tables, load_id)
+
+        unknown = unrouted.read().withColumn("reason", F.lit("unknown_event_type"))
+        events = [warehouse.read(spec).withColumn("event_type", F.lit(kind)) for spec, kind in staging.ROUTES.items()]
+        quarantine = partial(warehouse.quarantine(model.EXTRACT).add, unknown, model.EXTRACT_COLUMNS, load_id)
+        side_by_side(warehouse.spark, operator.call, [quarantine, partial(report_left_out, stack([unknown, *events]))])
+
+    stage_clients = partial(warehouse.table(model.STG_CLIENT).replace, staging.client_survivorship(extract), load_id)
+    side_by_side(warehouse.spark, operator.call, [stage_clients, stage_events])
+    return {spec: warehouse.read(spec) for spec in model.SILVER_TABLES}
 
 
 def report_left_out(extract: DataFrame) -> Row:
@@ -67,3 +94,14 @@ def report_left_out(extract: DataFrame) -> Row:
     level = logging.WARNING if any(counts) else logging.INFO
     log.log(level, "%d rows of unknown event type, %d without a client, %d enrollments without an account", *counts)
     return counts
+
+
+def _register_delivery(warehouse: Warehouse, delivery_folder: str, load_id: str) -> None:
+    """Tie the load id to a digest of the files' names, sizes and times of change."""
+    files = delivered_files(warehouse.spark, delivery_folder)
+    manifest = hashlib.sha256(repr(files).encode()).hexdigest()
+    register = Folder(warehouse.spark, f"{warehouse.root}/control/deliveries/load={load_id}")
+    if register.partition_values("manifest") not in ([], [manifest]):
+        raise DeliveryChanged(f"{delivery_folder} is not what was landed as {load_id}; give it a new load id")
+    if files:
+        (register / f"manifest={manifest}").create()

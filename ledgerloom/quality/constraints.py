@@ -30,9 +30,14 @@ def violations(spec: TableSpec, rows: DataFrame, read: Reader, stored: DataFrame
     return stack(checks).select(F.lit(spec.name).alias("table_name"), "rule", "column_name", "violations")
 
 
-def require_valid(spec: TableSpec, rows: DataFrame, read: Reader, stored: DataFrame | None = None) -> None:
-    """Raise ConstraintViolation if the rows break any constraint."""
-    broken = violations(spec, rows, read, stored).where(F.col("violations") > 0).collect()
+def require_valid(
+    spec: TableSpec, rows: DataFrame, read: Reader, stored: DataFrame | None = None, widths: bool = False
+) -> None:
+    """Raise ConstraintViolation if the rows break any constraint or, if asked for, any of the `widths`."""
+    found = violations(spec, rows, read, stored)
+    if widths and spec is not model.DIM_DATE:
+        found = found.unionByName(overlong_values(spec, rows))
+    broken = found.where(F.col("violations") > 0).collect()
     if broken:
         details = ", ".join(f"{row.rule}({row.column_name}) by {row.violations} rows" for row in broken)
         raise ConstraintViolation(f"{spec.name} would break {details}")
@@ -67,31 +72,38 @@ def audit_warehouse(read: Reader) -> DataFrame:
 
 def audit_columns(spec: TableSpec, read: Reader) -> DataFrame:
     """One row per column of a table, with its counts and whether it passes its declared rules."""
-    rows = read(spec)
-    measures = rows.agg(F.array(*(_column_measures(spec, name) for name in spec.columns)).alias("columns"))
-    dangling = F.lit(None).cast(model.LONG)
-    for name in spec.references:
-        count = _total(_dangling(rows, name, spec, read), "reference", name).select("violations").scalar()
-        dangling = F.when(F.col("column_name") == name, count).otherwise(dangling)
-
     column_name, null_count = F.col("column_name"), F.col("null_count")
     repeated = F.when(column_name.isin(spec.unique), F.col("row_count") - null_count - F.col("distinct_count"))
     missing = F.when(column_name.isin(*spec.required), null_count)
-    return (
-        measures.select(F.lit(spec.name).alias("table_name"), F.inline("columns"))
-        .withColumns({"repeated_values": repeated, "dangling_rows": dangling})
-        .withColumn("passed", F.greatest("repeated_values", "dangling_rows", missing, F.lit(0)) == 0)
-    )
+    rows = read(spec)
+    measures = stack(_column_measures(rows, name, spec, read) for name in spec.columns)
+    return measures.select(
+        *measures.drop("dangling_rows").columns, repeated.alias("repeated_values"), "dangling_rows"
+    ).withColumn("passed", F.greatest("repeated_values", "dangling_rows", missing, F.lit(0)) == 0)
+
 
+def _column_measures(rows: DataFrame, name: str, spec: TableSpec, read: Reader) -> DataFrame:
+    """All of a column's counts come from its frequencies, so it is read once and no row is copied."""
+    value = F.col("value")
+    values = frequencies(rows, [F.col(name).alias("value")], "rows")
 
-def _column_measures(spec: TableSpec, name: str) -> Column:
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+
+    dangling = F.lit(None).cast(model.LONG)
+    if parent := spec.references.get(name):
+        keys = read(parent).select(F.col(parent.key).alias("value"), F.lit(True).alias("found")).distinct()
+        values = values.join(keys, "value", "left")
+        dangling = rows_where(value.isNotNull() & F.col("found").isNull())
     is_text = spec.schema[name].dataType == model.TEXT
-    return F.struct(
+    return values.agg(
+        F.lit(spec.name).alias("table_name"),
         F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.col(name).isNull()).alias("null_count"),
-        F.count_distinct(name).alias("distinct_count"),
-        (F.max(F.length(name)) if is_text else F.lit(None).cast(model.INT)).alias("max_length"),
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        (F.max(F.length(value)) if is_text else F.lit(None).cast(model.INT)).alias("max_length"),
+        dangling.alias("dangling_rows"),
     )
 
 

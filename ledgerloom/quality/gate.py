@@ -5,6 +5,7 @@ delivery is worse than a late one.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom import model
 from ledgerloom.functions.dates import date_key, parse_date
 from ledgerloom.functions.events import is_event
-from ledgerloom.functions.labels import first_label
+from ledgerloom.functions.labels import any_of, first_label
 from ledgerloom.functions.text import is_blank, tidy
 from ledgerloom.operators.frames import frequencies, stack, survivors
 from ledgerloom.operators.joins import skew_safe_join
@@ -22,6 +23,7 @@ from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from ledgerloom.warehouse.quarantine import Quarantine
 
 RULES = ("repeated_accounts", "undated_events", "events_off_calendar", "signups_off_calendar")
+WIDTH_RULE = "overlong_rows"
 
 
 class Gate:
@@ -86,7 +88,13 @@ def offending_rows(batches: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def batch_verdicts(batches: DataFrame, offending: DataFrame) -> DataFrame:
+def overlong_rows(batches: DataFrame) -> DataFrame:
+    """The delivered rows with a raw value beyond its width, as further offending rows."""
+    too_long = any_of(F.length(name) > width for name, width in model.EXTRACT_WIDTHS.items())
+    return batches.where(too_long).withColumn("reason", F.lit(WIDTH_RULE))
+
+
+def batch_verdicts(batches: DataFrame, offending: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
     """Per batch: its rows, its violations of each rule, and whether it has none."""
     offences = frequencies(offending, ["batch_date", "reason", "offender"], "rows").select(
         "batch_date", "reason", F.when(F.col("offender").isNull(), F.col("rows")).otherwise(1).alias("count")
@@ -94,6 +102,6 @@ def batch_verdicts(batches: DataFrame, offending: DataFrame) -> DataFrame:
     tallies = stack([frequencies(batches, ["batch_date"], "row_count"), offences])
     return tallies.groupBy("batch_date").agg(
         F.sum("row_count").alias("row_count"),
-        *(F.sum(F.when(F.col("reason") == rule, F.col("count")).otherwise(0)).alias(rule) for rule in RULES),
+        *(F.sum(F.when(F.col("reason") == rule, F.col("count")).otherwise(0)).alias(rule) for rule in rules),
         (F.count("reason") == 0).alias("accepted"),
     )

@@ -32,6 +32,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def files(self) -> list[tuple[str, int, int]]:
+        """The relative path, the size and the time of the last change of every file at or below this path."""
+        file_system, path = self.hadoop_path()
+        found = []
+        for status in file_system.listStatus(path) if file_system.exists(path) else []:
+            name = status.getPath().getName()
+            if status.isDirectory():
+                found += [(f"{name}/{inner}", size, changed) for inner, size, changed in (self / name).files()]
+            else:
+                found.append((name, status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the `column=value` folders in this one."""
         prefix = f"{column}="

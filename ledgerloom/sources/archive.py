@@ -3,27 +3,34 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.csv_files import PARTS_SUFFIX
+
 LINES_PER_PART = 250_000
 
+_MARK = "\N{BYTE ORDER MARK}"
+
 
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write each archived file to the new delivery `folder`, as `file_name=NAME/part=N/`.
+    """Write each archived file to the new delivery `folder`, as `file_name=NAME.parts/part=N/`.
 
     A long file is cut into parts so that no task has to write all of it. Every part starts with the
     file's first line and is a CSV file of its own, valid exactly when the whole file is.
     """
     lines = archive.select(
-        "file_name",
+        F.concat("file_name", F.lit(PARTS_SUFFIX)).alias("file_name"),
         F.floor(F.col("line_no") / lines_per_part).alias("part"),
         "line_no",
         F.posexplode(F.split("line_text", r"[\r\n]")).alias("piece", "line"),
-    ).where(~F.col("line").isin("", "\N{BYTE ORDER MARK}"))
+    ).where(F.col("line") != "")
 
     part_heads = lines.groupBy("file_name", "part").agg(F.min(F.struct("line_no", "piece", "line")).alias("head"))
+    # Readers drop one leading byte-order mark. A first line with nothing else gets two, so that it stays a line.
+    is_only_a_mark = F.col("first.line") == _MARK
+    first_line = F.when(is_only_a_mark, _MARK * 2).otherwise(F.col("first.line"))
     repeated_first_lines = (
         part_heads.withColumn("first", F.min("head").over(Window.partitionBy("file_name")))
-        .where(F.col("head") != F.col("first"))
-        .select("file_name", "part", "first.*")
+        .where((F.col("head") != F.col("first")) | is_only_a_mark)
+        .select("file_name", "part", "first.line_no", F.lit(-1).alias("piece"), first_line.alias("line"))
     )
     (
         lines.unionByName(repeated_first_lines)

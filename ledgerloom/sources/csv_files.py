@@ -5,18 +5,26 @@ headers without a trace, and stops the whole job at one bad header. So files are
 large files are split on, each line is checked, and only then is it parsed with the declared schema.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import first_label
 from ledgerloom.model import EXTRACT, EXTRACT_COLUMNS, EXTRACT_WIDTHS
-from ledgerloom.operators.frames import frequencies, stack
+from ledgerloom.operators.frames import literal_table, stack
 from ledgerloom.operators.joins import skew_safe_join
+from ledgerloom.runtime.files import Folder
 from ledgerloom.runtime.scratch import materialize
 
 HEADER = ",".join(EXTRACT_COLUMNS)
+# Ends the name of a folder of parts, which makes it one that Spark reads whatever the file is called.
+PARTS_SUFFIX = ".parts"
+
+# The paths that Spark's readers pass over, and those among them that only mark a finished write.
+_HIDDEN_PATH = re.compile(r"(^|/)([.]|_[^/=]*(/|$))|[.]_COPYING_(/|$)")
+_WRITE_MARKER = re.compile(r"(^|/)(_SUCCESS|[.][^/]*[.]crc)$")
 
 # Only a doubled quote is special. By default the parser also gives meaning to backslashes and NUL characters.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -34,20 +42,27 @@ _WELL_FORMED_RECORD = _record_pattern(["*"] * len(EXTRACT_COLUMNS))
 
 @dataclass(frozen=True)
 class CsvDelivery:
-    """What a delivery folder holds.
+    """What a delivery folder holds. Each row of `outcomes` is a record, if its reason is null, or else a rejection."""
 
-    `records` has file_name and the extract's columns. `rejections` has file_name, line and reason; the
-    line is null where a file is refused whole.
-    """
+    outcomes: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        """file_name and the extract's columns."""
+        return self.outcomes.where(F.col("reason").isNull()).select("file_name", *EXTRACT_COLUMNS)
 
-    records: DataFrame
-    rejections: DataFrame
+    @property
+    def rejections(self) -> DataFrame:
+        """file_name, line and reason. The line is null where a file is refused whole."""
+        return self.outcomes.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
 
 
 def read_delivery(spark: SparkSession, folder: str) -> CsvDelivery:
     """Read every UTF-8 file under `folder`, leaving values untyped and untrimmed. Empty fields are null.
 
-    A large file may arrive in parts, each with the header, in a folder called `file_name=NAME`.
+    Every line of an accepted file that isn't empty is its header, a record or a rejection. The text is read
+    once here, for the headers, and once more when the outcomes are. A file under a name that Spark hides is refused.
+    A large file may arrive in parts, each with the header, in a folder called `file_name=NAME.parts`.
     """
     lines = (
         spark.read.text(folder, recursiveFileLookup=True)
@@ -58,47 +73,62 @@ def read_delivery(spark: SparkSession, folder: str) -> CsvDelivery:
         )
         .where(F.col("line") != "")
     )
-    refused = materialize(_files_without_header(lines), "refused-files")
-    accepted = skew_safe_join(lines, refused, ["path"], "left_anti")
-    file_name = _file_name(F.col("path")).alias("file_name")
-
-    parsed = accepted.where(F.col("line").rlike(_FITTING_RECORD)).select(
-        file_name, F.from_csv("line", EXTRACT.schema.simpleString(), _CSV_OPTIONS).alias("record")
+    splits = materialize(_splits(lines), "splits")
+    refused = materialize(splits.where(F.col("is_first") & ~F.col("has_header")).select("path"), "refused-files")
+    accepted = skew_safe_join(lines, refused, ["path"], "left_anti", keys_like=splits, weight="lines")
+
+    repeats = F.array_repeat(F.lit(HEADER), (F.col("headers") - F.col("is_first").cast("int")).cast("int"))
+    repeated_headers = splits.where("has_header").select("path", F.explode(repeats).alias("line"))
+    of_read_files = stack(
+        [
+            _judged(accepted.where(F.col("line") != HEADER)),
+            repeated_headers.withColumn("reason", F.lit("repeated_header")),
+        ]
     )
-    values = (F.nullif(F.col("record")[name], F.lit("")).alias(name) for name in EXTRACT_COLUMNS)
-    bad_lines = _bad_lines(accepted).select(file_name, "line", "reason")
-    bad_files = refused.select(file_name, F.lit("bad_header").alias("reason")).distinct()
-    return CsvDelivery(parsed.select("file_name", *values), stack([bad_lines, bad_files]))
+    refusals = refused.select(_file_name(), F.lit("bad_header").alias("reason")).distinct()
+    hidden = [(name, "hidden_name") for name, _, _ in delivered_files(spark, folder) if _HIDDEN_PATH.search(name)]
+    unread = literal_table(spark, hidden, "file_name string, reason string")
+    return CsvDelivery(stack([of_read_files.select(_file_name(), "*").drop("path"), refusals, unread]))
+
 
+def delivered_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of each file in the folder, but for the markers that writers leave."""
+    return [file for file in Folder(spark, folder).files() if not _WRITE_MARKER.search(file[0])]
 
-def _files_without_header(lines: DataFrame) -> DataFrame:
-    """The paths of files that start with anything else. Spark has removed any byte-order mark already."""
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: its lines and headers, whether it is its file's first, and whether the file starts with the header.
+
+    Spark has removed any byte-order mark already.
+    """
+    is_header, in_file = F.col("line") == HEADER, Window.partitionBy("path").orderBy("split_start")
     return (
         lines.withColumn("position", F.monotonically_increasing_id())
         .groupBy("path", "split_start")
-        .agg(F.min_by(F.col("line") == HEADER, "position").alias("has_header"))
-        .groupBy("path")
-        .agg(F.min_by("has_header", "split_start").alias("has_header"))
-        .where(~F.col("has_header"))
-        .select("path")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(is_header).alias("headers"),
+            F.min_by(is_header, "position").alias("has_header"),
+        )
+        .withColumns({"is_first": F.row_number().over(in_file) == 1, "has_header": F.first("has_header").over(in_file)})
     )
 
 
-def _bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines of accepted files that don't land, and why. A file's repeated headers are reported once."""
-    line = F.col("line")
-    headers = frequencies(lines.where(line == HEADER), ["path", "line"], "copies")
-    repeated_headers = headers.where(F.col("copies") > 1).withColumn("reason", F.lit("repeated_header"))
-    reason = first_label({"value_too_long": line.rlike(_WELL_FORMED_RECORD)}, "malformed_record")
-    unfit = lines.where((line != HEADER) & ~line.rlike(_FITTING_RECORD)).withColumn("reason", reason)
-    return stack([unfit, repeated_headers])
+def _judged(lines: DataFrame) -> DataFrame:
+    """Each line as its values, or as itself with the reason why it does not land."""
+    line, lands = F.col("line"), F.col("reason").isNull()
+    flaw = first_label({"value_too_long": line.rlike(_WELL_FORMED_RECORD)}, "malformed_record")
+    record = F.when(lands, F.from_csv(line, EXTRACT.schema.simpleString(), _CSV_OPTIONS))
+    parsed = lines.withColumn("reason", F.when(~line.rlike(_FITTING_RECORD), flaw)).withColumn("record", record)
+    values = (F.nullif(F.col("record")[name], F.lit("")).alias(name) for name in EXTRACT_COLUMNS)
+    return parsed.select("path", *values, F.when(~lands, line).alias("line"), "reason")
 
 
-def _file_name(uri: Column) -> Column:
-    """The name of the file, or of the delivered file that it is a part of."""
-    path = _percent_decoded(uri)
-    whole = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
-    return F.when(whole != "", _percent_decoded(whole)).otherwise(F.substring_index(path, "/", -1))
+def _file_name() -> Column:
+    """The name of the file at `path`, or of the delivered file that it is a part of."""
+    path, parts = _percent_decoded(F.col("path")), f"/file_name=([^/]*){re.escape(PARTS_SUFFIX)}/"
+    whole = _percent_decoded(F.regexp_extract(path, parts, 1))
+    return F.when(path.rlike(parts), whole).otherwise(F.substring_index(path, "/", -1)).alias("file_name")
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -161,9 +161,11 @@ class KeyedTable(Table):
         version = self.version() if version is None else version
         if len(self.version_folder(version).partition_values("load")) < 2:
             return super().read(version)
-        newest_first = Window.partitionBy(self.key).orderBy(F.col("load").try_cast(LONG).desc_nulls_last())
-        ranked = self._loads(version).withColumn("_age", F.rank().over(newest_first))
-        return ranked.where(F.col("_age") == 1).select(self.schema.names)
+        return self._newest(self._loads(version))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Those of all other keys are left out before any are ranked."""
+        return self._newest(self._loads(self.version()).join(keys, self.key, "left_semi"))
 
     def upsert(self, rows: DataFrame, change_number: int, compact_after: int = 32) -> None:
         """Insert the rows' keys or replace their stored rows. Repeating a change does nothing.
@@ -174,6 +176,11 @@ class KeyedTable(Table):
         if len(self.version_folder().partition_values("load")) > compact_after:
             self.replace(self.read())
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self.key).orderBy(F.col("load").try_cast(LONG).desc_nulls_last())
+        ranked = changes.withColumn("_age", F.rank().over(newest_first))
+        return ranked.where(F.col("_age") == 1).select(self.schema.names)
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as the new version of the table at `path` and return them as read back."""
@@ -182,11 +189,19 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return table.read()
 
 
-def replace_split(rows: DataFrame, by: str, tables: Mapping[str, Table]) -> None:
-    """Replace several unpartitioned tables in one pass: column `by` names the table that a row goes to."""
-    folder = next(iter(tables.values())).new_draft_folder()
+def replace_split(rows: DataFrame, by: str, tables: Mapping[str, Table], load_id: str | None = None) -> None:
+    """Replace several unpartitioned tables in one pass: column `by` names the table that a row goes to.
+
+    Tables that consist of the named load already stay as they are.
+    """
+    pending = {name: table for name, table in tables.items() if not table.consists_of(load_id)}
+    if not pending:
+        return
+    if len(pending) < len(tables):
+        rows = rows.where(F.col(by).isin(list(pending)))
+    folder = next(iter(pending.values())).new_draft_folder()
     rows.write.partitionBy(by).parquet(folder.path)
-    for name, table in tables.items():
+    for name, table in pending.items():
         part = folder / f"{by}={name}"
         part.create()
-        Draft(table, part).replace()
+        Draft(table, part).replace(load_id)

@@ -9,6 +9,7 @@ from ledgerloom.analytics.lifecycle import DEFAULT_RULES, LifecycleRules, client
 from ledgerloom.functions.dates import date_key, parse_date
 from ledgerloom.functions.events import is_event
 from ledgerloom.functions.text import is_blank, tidied
+from ledgerloom.runtime.scratch import materialize, scratch_scope
 from ledgerloom.sources.tables import KeyedTable
 from ledgerloom.streaming.inbox import DeliveryJob
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
@@ -103,10 +104,9 @@ class LifecycleTracker(DeliveryJob):
 
     def _advance(self, days: DataFrame, number: int) -> None:
         known = F.col("last_transaction_date")
-        advanced = (
-            days.groupBy("client_number")
-            .agg(F.max("day").alias("day"))
-            .join(self.recency.read(), "client_number")
-            .where(known.isNull() | (F.col("day") > known))
-        )
-        self.recency.upsert(advanced.withColumn("last_transaction_date", F.col("day")), number)
+        with scratch_scope():
+            # Written first: knowing how few have arrived, Spark can filter the stored clients without shuffling them.
+            arrived = materialize(days.groupBy("client_number").agg(F.max("day").alias("day")), "arrived-clients")
+            compared = arrived.join(self.recency.read_keys(arrived), "client_number")
+            advanced = compared.where(known.isNull() | (F.col("day") > known))
+            self.recency.upsert(advanced.withColumn("last_transaction_date", F.col("day")), number)

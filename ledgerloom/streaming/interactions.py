@@ -12,9 +12,9 @@ from ledgerloom.operators.increments import unseen
 from ledgerloom.sources.tables import Table
 from ledgerloom.streaming.inbox import DeliveryJob
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
-from ledgerloom.warehouse.cleaning import clean_interactions
+from ledgerloom.warehouse.cleaning import typed_interactions
 from ledgerloom.warehouse.facts import event_defects
-from ledgerloom.warehouse.quarantine import Quarantine, accepted
+from ledgerloom.warehouse.quarantine import Quarantine, accepted, as_delivered
 from ledgerloom.warehouse.staging import route
 
 INTERACTIONS_SCHEMA = model.schema_of(
@@ -48,13 +48,14 @@ class InteractionLog(DeliveryJob):
         return self.interactions.read()
 
     def _store(self, staged: DataFrame, number: int) -> None:
-        screened = clean_interactions(staged).withColumn("reason", first_label(event_defects(self.calendar)))
-        self.quarantine.add(screened, model.STG_INTERACTION.columns)
-        arrived = accepted(screened).withColumn("interaction_date", parse_date("event_date"))
+        day = parse_date("event_date").alias("interaction_date")
+        cleaned = typed_interactions(staged, day, as_delivered(model.STG_INTERACTION))
+        screened = cleaned.withColumn("reason", first_label(event_defects(self.calendar)))
+        self.quarantine.add_delivered(screened)
         identity = [
             *map(F.col, ("client_number", "interaction_date")),
             *map(or_empty, ("channel", "interaction_type", "resolved_flag")),
         ]
-        distinct = arrived.select(INTERACTIONS_SCHEMA.names).distinct()
+        distinct = accepted(screened).select(INTERACTIONS_SCHEMA.names).distinct()
         new = unseen(distinct, self.interactions.read(), identity, day="interaction_date")
         self.interactions.append(new, number)

@@ -6,43 +6,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom import model
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.events import is_event
-from ledgerloom.operators.frames import stack
 from ledgerloom.runtime.files import Folder
 from ledgerloom.sources.tables import no_rows
 from ledgerloom.streaming.inbox import DeliveryJob
 from ledgerloom.warehouse import staging
 
-UNROUTED = "unrouted"
-TABLES = (*(spec.name for spec in staging.ROUTES), UNROUTED)
+ROUTED_SCHEMA = model.with_columns(model.BATCHES.schema, staging_table=model.TEXT)
 
 
 class EventRouter(DeliveryJob):
     """Appends each row, whole and raw, to the staging table of its event type, or else to `unrouted`.
 
-    Spark's file sink logs the files that it commits, which makes each append happen exactly once.
+    The tables are the folders `staging/staging_table=NAME` of one sink, so a delivery is read once. Spark's file
+    sink logs the files that it commits, which makes each append happen exactly once.
     """
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        routed = {spec.name: deliveries.where(is_event(kind)) for spec, kind in staging.ROUTES.items()}
-        routed[UNROUTED] = staging.unrouted(deliveries)
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in routed.items()
-        }
-
-    def read(self, table: str) -> DataFrame:
-        """The rows that were committed to one of the four tables."""
-        folder = Folder(self.spark, self.folder) / table
+        writer = deliveries.select("*", staging.staging_table()).writeStream.partitionBy("staging_table")
+        return {"staging": writer.format("parquet").option("path", f"{self.folder}/staging")}
+
+    def read(self, table: str | None = None) -> DataFrame:
+        """The rows that were committed to one of the four tables, or to any."""
+        folder = Folder(self.spark, self.folder) / "staging"
         if not folder.exists():
-            return no_rows(self.spark, model.BATCHES.schema)
-        return self.spark.read.schema(model.BATCHES.schema).parquet(folder.path)
+            return no_rows(self.spark, ROUTED_SCHEMA)
+        rows = self.spark.read.schema(ROUTED_SCHEMA).parquet(folder.path)
+        return rows.where(F.col("staging_table") == table) if table else rows
 
     def result(self) -> DataFrame:
         """Rows and the span of valid event dates per batch and table."""
-        rows = stack(self.read(name).withColumn("staging_table", F.lit(name)) for name in TABLES)
         return (
-            rows.withColumn("day", parse_date("event_date"))
+            self.read()
+            .withColumn("day", parse_date("event_date"))
             .groupBy("batch_date", "staging_table")
             .agg(
                 F.count("*").alias("row_count"),

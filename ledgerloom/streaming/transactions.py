@@ -14,6 +14,7 @@ from ledgerloom.functions.text import or_empty
 from ledgerloom.operators.increments import unseen
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.plans.gold_load import GoldLoad
+from ledgerloom.runtime.scratch import materialize, scratch_scope
 from ledgerloom.sources.tables import KeyedTable, Table
 from ledgerloom.streaming.inbox import DeliveryJob
 from ledgerloom.warehouse.calendar import DEFAULT_CALENDAR, Calendar
@@ -155,11 +156,9 @@ class SpikeAlerts(DeliveryJob):
 
     def _alert(self, arrived: DataFrame, number: int) -> None:
         value = F.abs("amount")
-        alerts = (
-            skew_safe_join(arrived, self.baselines.read(), ["account_number"])
-            .where(spikes.is_spike(value, self.factor))
-            .distinct()
-            .join(self.alerts.read(), arrived.columns, "left_anti")
-            .withColumns({"account_mean": spikes.baseline_mean(), "times_mean": spikes.times_mean(value)})
-        )
-        self.alerts.append(alerts, number)
+        judged = skew_safe_join(arrived, self.baselines.read(), ["account_number"])
+        with scratch_scope():
+            found = materialize(judged.where(spikes.is_spike(value, self.factor)).distinct(), "spikes")
+            new = unseen(found, self.alerts.read(), list(map(F.col, arrived.columns)), day="transaction_date")
+            means = {"account_mean": spikes.baseline_mean(), "times_mean": spikes.times_mean(value)}
+            self.alerts.append(new.withColumns(means), number)

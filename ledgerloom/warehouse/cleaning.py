@@ -49,10 +49,10 @@ def clean_enrollments(staged: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(staged: DataFrame) -> DataFrame:
+def clean_transactions(staged: DataFrame, *carried: Column) -> DataFrame:
     """One typed row per transaction. Equal rows all stay: two like payments on one day are both real.
 
-    `event_date` keeps the text behind `date_key`, to explain a rejection.
+    `event_date` keeps the text behind `date_key`, and `carried` are further columns made from the raw row.
     """
     return staged.select(
         *tidied("client_number", "account_number", "event_date"),
@@ -60,18 +60,25 @@ def clean_transactions(staged: DataFrame) -> DataFrame:
         *tidied("transaction_type", "channel"),
         parse_money("amount").alias("amount"),
         *batch_columns(staged),
+        *carried,
     )
 
 
 def clean_interactions(staged: DataFrame) -> DataFrame:
     """One typed row per distinct CRM interaction: two like contacts on one day are one."""
+    return typed_interactions(staged).distinct()
+
+
+def typed_interactions(staged: DataFrame, *carried: Column) -> DataFrame:
+    """Every CRM row, repeats included, typed and with the `carried` columns made from the raw row."""
     return staged.select(
-        *tidied("client_number", "event_date"),
+        *tidied("client_number"),
         date_key(parse_date("event_date")).alias("date_key"),
         *tidied("channel", "interaction_type"),
         _code("resolved_flag", "Y", "N").alias("resolved_flag"),
         *batch_columns(staged),
-    ).distinct()
+        *carried,
+    )
 
 
 def _code(name: str, *allowed: str) -> Column:

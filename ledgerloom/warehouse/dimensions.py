@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.functions.labels import first_label
+from ledgerloom.functions.text import tidy
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.joins import skew_safe_join
@@ -31,10 +32,11 @@ def screen_accounts(enrollments: DataFrame) -> DataFrame:
     return extremes.select(*keys, "least.*", reason.alias("reason"))
 
 
-def conflicting_enrollments(enrollments: DataFrame, screened: DataFrame) -> DataFrame:
-    """Every enrollment behind the accounts that `screen_accounts` rejected, with the reason."""
-    keys = ["account_number", *batch_columns(enrollments)]
-    return skew_safe_join(enrollments, rejected(screened).select(*keys, "reason"), keys)
+def rows_behind_rejections(staged: DataFrame, screened: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every raw row of the clients or accounts that screening rejected, with the reason."""
+    members = rejected(screened).select(F.col(spec.business_key).alias("member"), *batch_columns(staged), "reason")
+    named = staged.withColumn("member", tidy(spec.business_key))
+    return skew_safe_join(named, members, ["member", *batch_columns(staged)]).drop("member")
 
 
 def unknown_member(spark: SparkSession, batch_date: datetime.date | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ Screening steps add a `reason` column, which is null for rows that may be loaded
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.text import or_empty
-from ledgerloom.model import DATE, TEXT, schema_of, text_schema
+from ledgerloom.model import DATE, TEXT, TableSpec, schema_of, text_schema
 from ledgerloom.operators.increments import unseen
 from ledgerloom.sources.tables import Table
 from ledgerloom.warehouse.staging import with_batch_date
@@ -29,6 +29,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
+def as_delivered(staging_table: TableSpec) -> Column:
+    """A staged row's raw values, to carry through cleaning for `Quarantine.add_delivered`."""
+    return F.struct(*staging_table.columns).alias("delivered")
+
+
 class Quarantine:
     """The rejected rows of one table: their batch, the reason, and their values as a JSON record."""
 
@@ -43,6 +48,11 @@ class Quarantine:
         identity = [or_empty(F.col("batch_date").cast(TEXT)), F.col("reason"), F.col("record")]
         self.table.append(unseen(entries, self.read(), identity), load_id or uuid.uuid4().hex)
 
+    def add_delivered(self, screened: DataFrame) -> None:
+        """Keep the raw values of the rejected rows, which cleaning may have lost and a repair needs."""
+        raw = with_batch_date(screened).select("batch_date", "reason", "delivered.*")
+        self.add(raw, screened.schema["delivered"].dataType.names)
+
     def read(self) -> DataFrame:
         return self.table.read()
 

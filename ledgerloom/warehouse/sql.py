@@ -108,7 +108,7 @@ CLEAN_PRODUCTS = enrollments("activity_extract")
 
 CLEAN_TRANSACTIONS = f"SELECT * EXCLUDE (event_day) FROM ({transactions('activity_extract')})"
 
-CLEAN_CRM_INTERACTIONS = f"SELECT * EXCLUDE (event_day) FROM ({interactions('activity_extract')})"
+CLEAN_CRM_INTERACTIONS = f"SELECT DISTINCT * EXCLUDE (event_date, event_day) FROM ({interactions('activity_extract')})"
 
 RESOLVE_FACT_KEYS = f"""
     SELECT client_key, product_key, date_key, transaction_type, channel, amount

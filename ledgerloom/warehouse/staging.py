@@ -6,11 +6,12 @@ on when it is there, and then works on each batch separately.
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import model
 from ledgerloom.functions.events import is_event
+from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.text import is_blank
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.frames import count_where, survivors
@@ -21,6 +22,7 @@ ROUTES = {
     model.STG_TRANSACTION: model.TRANSACTION,
     model.STG_INTERACTION: model.CRM_INTERACTION,
 }
+UNROUTED = "unrouted"
 
 
 def batch_columns(rows: DataFrame) -> list[str]:
@@ -49,9 +51,16 @@ def route(extract: DataFrame, table: TableSpec) -> DataFrame:
     return extract.where(is_event(ROUTES[table])).select(*table.columns, *batch_columns(extract))
 
 
-def unrouted(extract: DataFrame) -> DataFrame:
-    """The rows whose event type is missing or unknown."""
-    return extract.where(~is_event(*model.EVENT_TYPES))
+def staging_table() -> Column:
+    """The name of the row's event table, or `unrouted` if its event type is missing or unknown."""
+    return first_label({table.name: is_event(kind) for table, kind in ROUTES.items()}, UNROUTED).alias("staging_table")
+
+
+def routed(extract: DataFrame) -> DataFrame:
+    """Every row with its staging_table. Only unrouted rows keep the columns that no event table has."""
+    is_unrouted = F.col("staging_table") == UNROUTED
+    unstaged = {name: F.when(is_unrouted, F.col(name)) for name in ("event_type", *model.CLIENT_ATTRIBUTES)}
+    return extract.select(*model.EXTRACT_COLUMNS, staging_table()).withColumns(unstaged)
 
 
 def stage(extract: DataFrame) -> dict[TableSpec, DataFrame]:

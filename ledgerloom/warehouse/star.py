@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import model
-from ledgerloom.functions.dates import date_key
+from ledgerloom.functions.dates import date_key, month_key
 from ledgerloom.functions.money import gross_value
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.joins import skew_safe_join
@@ -62,6 +62,11 @@ class Star:
         """All accounts but the Unknown member, which pools the orphans of many clients."""
         return self.accounts.where(F.col("account_number") != model.UNKNOWN_ACCOUNT)
 
+    @cached_property
+    def unknown_key(self) -> Column:
+        """The product_key of the Unknown member; null if there is none."""
+        return self.accounts.where(F.col("account_number") == model.UNKNOWN_ACCOUNT).agg(F.min("product_key")).scalar()
+
     @cached_property
     def clients_with_signup(self) -> DataFrame:
         """All clients with their signup_date, which is null if unknown."""
@@ -111,6 +116,10 @@ class Star:
             shared.as_of = shared.last_transactions.agg(F.max("last_transaction_date")).scalar()
         return shared
 
+    def transactions_after(self, day: Column) -> DataFrame:
+        """The transactions of later days. The bound reaches the scan, which skips older months and row groups."""
+        return self._facts(model.FACT_TRANSACTION, after=self.spark.range(1).select(date_key(day)).scalar())
+
     def dated(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the full_date of each row's date_key. By default, rows off the calendar are left out."""
         return facts.join(self._days("date_key", "full_date"), "date_key", how)
@@ -119,6 +128,13 @@ class Star:
         # One row per day however large the facts grow, so this is always small enough to broadcast.
         return F.broadcast(self.dates.select(F.col("date_key").alias(key), F.col("full_date").alias(day)))
 
-    def _facts(self, spec: TableSpec) -> DataFrame:
+    def _facts(self, spec: TableSpec, after: Column | None = None) -> DataFrame:
         facts = self.read(spec)
-        return facts.where(F.col("date_key") <= date_key(F.lit(self._fixed_day))) if self._fixed_day else facts
+        # Facts that are not stored by month have no month_key, or a null one.
+        month = F.col("month_key") if "month_key" in facts.columns else F.lit(None).cast(model.LONG)
+        if after is not None:
+            facts = facts.where((F.col("date_key") > after) & (month.isNull() | (month >= month_key(after))))
+        if self._fixed_day:
+            last = date_key(F.lit(self._fixed_day))
+            facts = facts.where((F.col("date_key") <= last) & (month.isNull() | (month <= month_key(last))))
+        return facts.select(spec.columns)

@@ -27,16 +27,23 @@ class Warehouse:
     """The Bronze, Silver and Gold tables and their quarantines under one root folder.
 
     A table that was never written is empty. With `base`, the Gold tables instead start as working
-    copies of those in that data folder, which is only ever read.
+    copies of those in that data folder, which is only ever read. With `check_widths`, a write to Gold
+    fails if it holds text beyond its declared width.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, base: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+        self,
+        spark: SparkSession,
+        root: str,
+        base: str | None = None,
+        calendar: Calendar = DEFAULT_CALENDAR,
+        check_widths: bool = False,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.base = base
         self.calendar = calendar
+        self.check_widths = check_widths
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Warehouse":
@@ -44,12 +51,18 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), base)
 
     def table(self, spec: TableSpec) -> Table:
-        """The stored table. Besides its declared columns, a Gold row records the batch that added it."""
+        """The stored table.
+
+        Besides its declared columns, a Gold row records the batch that added it, and a transaction that was
+        booked on the Unknown member the account number that it came with.
+        """
         path = f"{self.root}/{LAYERS[spec]}/{spec.name}"
         if spec not in model.GOLD_TABLES:
             return Table(self.spark, path, spec.schema)
         base = table_path(self.base, spec) if self.base else None
         schema = with_columns(spec.schema, batch_date=model.DATE)
+        if spec is model.FACT_TRANSACTION:
+            schema = with_columns(schema, delivered_account=model.TEXT)
         if spec in model.FACTS:
             return Table(self.spark, path, with_columns(schema, month_key=model.LONG), ["month_key"], base)
         if spec is model.DIM_PRODUCT:
@@ -60,20 +73,13 @@ class Warehouse:
         """The declared columns of the table as it is stored right now."""
         return self.table(spec).read().select(spec.columns)
 
-    def referenced(self, spec: TableSpec) -> DataFrame:
-        """The rows of a dimension that new rows may refer to.
-
-        For dates that is the calendar which the dimension is filled from, so a table can be loaded on its own.
-        """
-        return self.calendar.days(self.spark) if spec is model.DIM_DATE else self.read(spec)
-
     def quarantine(self, spec: TableSpec) -> Quarantine:
         """The rows that were turned away on their way into this table."""
         return Quarantine(self.spark, f"{self.root}/quarantine/{spec.name}")
 
     def star(self, as_of: datetime.date | None = None) -> Star:
-        """The Gold tables, ready for analyses."""
-        return Star(self.spark, self.read, as_of)
+        """The Gold tables, ready for analyses. It sees the facts' month_key, by which it skips whole folders."""
+        return Star(self.spark, lambda spec: self.table(spec).read() if spec in model.FACTS else self.read(spec), as_of)
 
     def row_counts(self, specs: Iterable[TableSpec] = tuple(LAYERS)) -> DataFrame:
         """Control totals as stored right now: each table's rows, and the net value of the transactions."""

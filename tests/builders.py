@@ -38,7 +38,8 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping
 
 def write_data_folder(folder: Path, tables: Mapping[TableSpec, Iterable[Mapping]]) -> str:
     """A data folder with every table; those not given are empty."""
-    for spec in (model.EXTRACT, model.BATCHES, model.FILE_LINES, *model.GOLD_TABLES):
+    notes = (model.UNMATCHED_ACCOUNTS, model.FRAUD_REVIEWS)
+    for spec in (model.EXTRACT, model.BATCHES, model.FILE_LINES, *model.GOLD_TABLES, *notes):
         pq.write_table(arrow_table(spec.schema, tables.get(spec, [])), folder / f"{spec.name}.parquet")
     return str(folder)
 

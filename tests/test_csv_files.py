@@ -5,6 +5,8 @@ import io
 import random
 from collections import Counter
 
+import pytest
+
 from ledgerloom import model
 from ledgerloom.sources.archive import restore_files
 from ledgerloom.sources.csv_files import HEADER, read_delivery
@@ -87,3 +89,22 @@ def test_archived_files_are_restored_in_parts_that_land_like_the_whole(spark, tm
     delivery = read_delivery(spark, str(folder))
     assert bag(delivery.records, "file_name") == {("a/b=1.csv",): 9}
     assert listed(delivery.rejections) == [("bad.csv", None, "bad_header")]
+
+
+@pytest.mark.parametrize("lines_per_part", [2, 1_000])
+def test_every_line_is_accounted_for_whatever_the_part_size_and_the_name(spark, tmp_path, lines_per_part):
+    files = {
+        "": [HEADER, HEADER, GOOD, HEADER, "\ufeff", HEADER],
+        "x.csv._COPYING_": [HEADER, GOOD],
+        "mark_first.csv": ["\ufeff", HEADER, GOOD, HEADER, GOOD],
+    }
+    lines = [(name, number, line) for name, content in files.items() for number, line in enumerate(content, 1)]
+    restore_files(frame(spark, model.FILE_LINES.schema, lines), str(tmp_path / "delivery"), lines_per_part)
+    delivery = read_delivery(spark, deliver(tmp_path / "delivery", {"_b.csv": f"{HEADER}\n{GOOD}"}))
+    assert bag(delivery.records, "file_name") == {("",): 1, ("x.csv._COPYING_",): 1}
+    assert bag(delivery.rejections) == {
+        ("", HEADER, "repeated_header"): 3,
+        ("", "\ufeff", "malformed_record"): 1,
+        ("mark_first.csv", None, "bad_header"): 1,
+        ("_b.csv", None, "hidden_name"): 1,
+    }

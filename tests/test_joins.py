@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import increments
-from ledgerloom.operators.increments import unseen
+from ledgerloom.operators import increments, joins
+from ledgerloom.operators.increments import possible_matches, unseen
 from ledgerloom.operators.joins import many_to_many_join, skew_safe_join
 from tests.builders import day, frame
 from tests.comparison import bag, listed
@@ -73,3 +73,19 @@ def test_unseen_keeps_repeats_within_a_batch_only(spark, settings, monkeypatch,
 def test_unseen_when_nothing_reaches_back_into_the_stored_days(spark, no_broadcast):
     stored, rows = frame(spark, "day int", [(1,)]), frame(spark, "day int", [(2,), (2,)])
     assert listed(unseen(rows, stored, [F.col("day")], day="day")) == [(2,), (2,)]
+
+
+@pytest.mark.parametrize("stored_days", [100, 1_000])
+def test_the_stored_rows_to_shuffle_follow_the_delivery_and_not_the_history(spark, monkeypatch, stored_days):
+    monkeypatch.setattr(increments, "BROADCAST_IDENTITIES", 20)
+    stored = spark.range(100 * stored_days).withColumn("day", F.floor(F.col("id") / 100))
+    resent_day, years_late = F.col("day") == stored_days - 1, F.col("id") % (2 * stored_days) == 0
+    delivery = stored.where(resent_day | years_late)
+    assert bag(possible_matches(stored, delivery, [F.col("id"), F.col("day")], "day")) == bag(delivery)
+
+
+@pytest.mark.parametrize(("partitions", "is_sliced"), [(200, False), (20_000, True)])
+def test_a_key_is_hot_in_relation_to_the_size_of_a_partition(spark, monkeypatch, partitions, is_sliced):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: partitions)
+    with_eight_in_ten_thousand = F.when(F.col("id") % 1_250 == 0, -1).otherwise(F.col("id"))
+    assert list(joins.slices_of_hot_keys(spark.range(5_000_000), with_eight_in_ten_thousand)) == [-1] * is_sliced

@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from ledgerloom.learning.cross_sell import cross_sell_propensity
 from ledgerloom.learning.dormancy import dormancy_risk, predict_dormancy
 from ledgerloom.learning.forecast import forecast_transaction_volume
 from ledgerloom.learning.resolution import predict_resolution
+from ledgerloom.sources.datasets import read_table
 from ledgerloom.warehouse.star import Star
 from tests.builders import account, client, day, interaction, star_of, transaction
 from tests.comparison import listed, run_sql
@@ -40,7 +42,13 @@ def squared_error(probabilities: np.ndarray, outcomes: np.ndarray) -> float:
 
 
 def test_dormancy_ranks_about_as_well_as_recency_and_beats_any_constant(spark, data_dir):
-    _, recency, quiet, probability = columns(listed(predict_dormancy(Star.open(spark, data_dir))))
+    statement = f"""
+        SELECT client_number, min(age) FILTER (age >= 0) AS silence, min(age) >= 0
+        FROM (SELECT client_key, max(full_date) OVER () - 90 - full_date AS age FROM {DATED})
+        JOIN dim_client USING (client_key) GROUP BY 1 HAVING silence <= 180
+    """
+    numbers, recency, quiet, probability = columns(listed(predict_dormancy(Star.open(spark, data_dir))))
+    assert sorted(zip(numbers, recency, quiet)) == sorted(run_sql(statement, data_dir)[1])
     assert area_under_curve(probability, quiet) >= area_under_curve(recency, quiet) - 0.05
     assert squared_error(probability, quiet) < quiet.var()
 
@@ -54,13 +62,15 @@ def test_the_dormancy_backtest_equals_a_prediction_made_without_the_later_facts(
 
 def test_card_propensity_ranks_about_as_well_as_savings_size(spark, data_dir):
     statement = """
-        SELECT client_number, coalesce(avg(abs(amount)), 0)
+        SELECT client_number, coalesce(avg(abs(amount)) FILTER (product_type = 'Savings'), 0),
+               bool_or(product_type = 'Credit Card')
         FROM fact_transaction JOIN dim_product USING (product_key) JOIN dim_client USING (client_key)
-        WHERE product_type = 'Savings' GROUP BY 1
+        GROUP BY 1 HAVING bool_or(product_type = 'Savings')
     """
-    sizes = dict(run_sql(statement, data_dir)[1])
+    savers = run_sql(statement, data_dir)[1]
+    sizes = {number: size for number, size, _ in savers}
     numbers, has_card, probability = columns(listed(cross_sell_propensity(Star.open(spark, data_dir))))
-    assert sorted(numbers) == sorted(sizes)
+    assert sorted(zip(numbers, has_card)) == sorted((number, holds) for number, _, holds in savers)
     baseline = np.array([sizes[number] for number in numbers])
     assert area_under_curve(probability, has_card) >= area_under_curve(baseline, has_card) - 0.03
 
@@ -106,7 +116,9 @@ def test_the_forecast_holds_up_against_the_recent_mean(spark, data_dir):
         FROM (SELECT channel, max(full_date) OVER () - full_date AS age FROM {DATED}) WHERE age >= 28 GROUP BY 1
     """
     flat = dict(run_sql(statement, data_dir)[1])
-    channels, _, actual, forecast = columns(listed(forecast_transaction_volume(Star.open(spark, data_dir))))
+    channels, days, actual, forecast = columns(listed(forecast_transaction_volume(Star.open(spark, data_dir))))
+    counted = Counter(run_sql(f"SELECT channel, full_date FROM {DATED}", data_dir)[1])
+    assert actual.tolist() == [counted[pair] for pair in zip(channels, days)]
     assert len(channels) == 28 * len(flat) and forecast.min() >= 0
     flat_error = np.abs(actual - [flat[channel] for channel in channels]).sum()
     assert np.abs(actual - forecast).sum() <= (0.9 if actual.sum() >= 3_000 else 1.25) * flat_error
@@ -124,6 +136,27 @@ def test_the_forecast_learns_weekdays_and_ignores_the_test_days(spark):
     assert forecasts[0] == pytest.approx({date: 20 if date.weekday() == 4 else 5 for date in days[-28:]}, rel=0.15)
 
 
+def test_facts_of_any_age_count_in_the_forecast(spark):
+    recent = [transaction(date=day("2026-12-31") - datetime.timedelta(back)) for back in range(90)]
+
+    def forecast_for_silent_channel(old_facts: int) -> float:
+        star = star_of(spark, transactions=recent + [transaction(date="2022-01-01", channel="Old")] * old_facts)
+        return forecast_transaction_volume(star).where("channel = 'Old'").agg(F.sum("forecast_transactions")).first()[0]
+
+    assert 0 < 2 * forecast_for_silent_channel(1) < forecast_for_silent_channel(5)
+
+
+def test_every_dated_transaction_gets_an_anomaly_score(spark, awkward_data):
+    scored = listed(transaction_anomaly_scores(Star.open(spark, awkward_data)), "transaction_key")
+    assert sorted(scored) == sorted(run_sql(f"SELECT transaction_key FROM {DATED}", awkward_data)[1])
+
+
+def test_anomaly_scores_rank_confirmed_fraud_above_genuine_transactions(spark, large_data):
+    reviews = read_table(spark, large_data, model.FRAUD_REVIEWS).dropna(subset="confirmed_fraud")
+    scored = transaction_anomaly_scores(Star.open(spark, large_data)).join(reviews, "transaction_key")
+    assert area_under_curve(*columns(listed(scored, "anomaly_score", "confirmed_fraud"))) > 0.6
+
+
 def test_resolution_is_predicted_about_as_well_as_by_the_share_of_its_type(spark, data_dir):
     statement = """
         WITH cases AS (
@@ -131,12 +164,13 @@ def test_resolution_is_predicted_about_as_well_as_by_the_share_of_its_type(spark
                    coalesce(resolved_flag = 'Y', false)::INTEGER AS resolved
             FROM fact_crm_interaction JOIN dim_date USING (date_key)
         )
-        SELECT interaction_key, avg(resolved) FILTER (NOT is_test) OVER (PARTITION BY interaction_type)
+        SELECT interaction_key, avg(resolved) FILTER (NOT is_test) OVER (PARTITION BY interaction_type), resolved
         FROM cases QUALIFY is_test
     """
-    shares = dict(run_sql(statement, data_dir)[1])
+    cases = run_sql(statement, data_dir)[1]
+    shares = {key: share for key, share, _ in cases}
     keys, resolved, probability = columns(listed(predict_resolution(Star.open(spark, data_dir))))
-    assert sorted(keys) == sorted(shares)
+    assert sorted(zip(keys, resolved)) == sorted((key, outcome) for key, _, outcome in cases)
     baseline = np.array([shares[key] for key in keys])
     assert squared_error(probability, resolved) <= 1.05 * squared_error(baseline, resolved)
 

@@ -12,7 +12,7 @@ from ledgerloom.plans import gold_load, jobs, sql
 from ledgerloom.plans.batch_load import load_batches
 from ledgerloom.plans.gold_load import GoldLoad, ensure_unknown_member
 from ledgerloom.plans.late_clients import release_waiting_facts
-from ledgerloom.plans.master_load import load_extract, load_files
+from ledgerloom.plans.master_load import DeliveryChanged, land_files, load_extract, load_files
 from ledgerloom.quality.constraints import ConstraintViolation
 from ledgerloom.runtime.session import side_by_side
 from ledgerloom.sources.csv_files import HEADER
@@ -31,7 +31,7 @@ DELIVERY = [
     payment(),
     payment(),
     payment(account="A2", amount="0"),
-    payment(client="C2", event_date="2021-12-31"),
+    payment(client="C2", event_date="2021-12-31", amount="1 250.00", product_type=" Savings"),
     payment(client=None),
     payment(client="C3", signup_date="1900-01-01"),
     contact(),
@@ -64,7 +64,9 @@ def test_a_first_load_stores_good_rows_and_a_second_changes_nothing(spark, wareh
     assert warehouse.read(FACT_INTERACTION).count() == 1
     assert rejections(warehouse) == REJECTIONS
     undated = warehouse.quarantine(FACT_TRANSACTION).read().where("reason = 'bad_date'").first()
-    assert json.loads(undated.record).items() >= {"client_number": "C2", "event_date": "2021-12-31"}.items()
+    raw = {"client_number": "C2", "event_date": "2021-12-31", "amount": "1 250.00", "product_type": " Savings"}
+    assert json.loads(undated.record).items() >= raw.items()
+    assert json.loads(warehouse.quarantine(DIM_PRODUCT).read().first().record)["client_number"] == "C1"
 
     loaded = contents(warehouse)
     load_extract(warehouse, extract(spark, *reversed(DELIVERY)).repartition(5))
@@ -206,3 +208,29 @@ def test_one_pass_over_many_batches_equals_loading_them_one_by_one(spark, awkwar
 
     in_one_pass, one_by_one = side_by_side(spark, load, [4, 1])
     assert in_one_pass == one_by_one
+
+
+def test_a_restart_in_smaller_passes_does_not_show_a_batch_the_accounts_of_later_ones(spark, warehouse):
+    weeks = batches(spark, {"2025-01-01": [payment()], "2025-01-08": [enrollment(), payment(amount="1")]})
+    with crash_before_publishing("gold/fact_transaction"), pytest.raises(Crash):
+        load_batches(warehouse, weeks)
+    load_batches(warehouse, weeks, batches_per_pass=1)
+    booked = warehouse.read(FACT_TRANSACTION).join(warehouse.read(DIM_PRODUCT), "product_key")
+    assert sorted(listed(booked, "transaction_key", "amount", "account_number")) == [(1, -5, "UNKNOWN"), (2, 1, "A1")]
+
+
+def test_changed_files_are_not_skipped_under_an_old_load_id(warehouse, tmp_path):
+    file = tmp_path / "delivery" / "activity.csv"
+    file.parent.mkdir()
+    file.write_text(csv_line(payment()))
+    assert [land_files(warehouse, str(file.parent), "june").count() for _ in range(2)] == [0, 0]
+    file.write_text(f"{HEADER}\n{csv_line(payment())}")
+    with pytest.raises(DeliveryChanged):
+        land_files(warehouse, str(file.parent), "june")
+    assert land_files(warehouse, str(file.parent), "june-repaired").count() == 1
+
+
+def test_overlong_text_is_refused_if_widths_are_checked(spark, tmp_path):
+    strict = Warehouse(spark, tmp_path / "strict", check_widths=True)
+    with pytest.raises(ConstraintViolation, match=r"width\(account_status\)"):
+        GoldLoad(strict, stage(extract(spark, enrollment(account_status="x" * 21)))).run([DIM_PRODUCT])

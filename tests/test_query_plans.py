@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from ledgerloom import catalog
+from ledgerloom import catalog, model
 from ledgerloom.analytics import jobs as analytics
+from ledgerloom.analytics.transactions import top_customers
+from ledgerloom.sources.tables import KeyedTable
+from ledgerloom.warehouse.store import Warehouse
+from tests.builders import frame, transaction
 
 # The report jobs only run the others, and what they return is a scan of the stored answers.
 QUERIES = {
@@ -40,6 +44,25 @@ def test_only_the_calendar_is_broadcast_whatever_its_size(no_broadcast, plan_of,
     assert broadcast_keys and set(broadcast_keys) <= {"date_key", "signup_date_key"}
 
 
+def test_sketches_are_merged_in_groups_before_they_meet_in_one_task(plan_of):
+    plan = plan_of(QUERIES["approx_column_cardinality"])
+    assert re.search(r"(?s)SinglePartition.*partial_hll_union_agg.*hashpartitioning\(_group", plan)
+
+
+def test_a_window_of_dates_skips_the_other_months_folders(spark, small_data, tmp_path, plan_of):
+    warehouse = Warehouse(spark, tmp_path, small_data)
+    table = warehouse.table(model.FACT_TRANSACTION)
+    table.append(frame(spark, table.schema, [transaction(month_key=202403)]), "march")
+    plan = plan_of(lambda *_: top_customers(warehouse.star()), "formatted")
+    assert re.search(r"PartitionFilters: \[.*month_key#\d+L >=", plan)
+
+
+def test_only_the_keys_asked_for_are_ranked(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), spark.range(9).schema, ["id"])
+    table.upsert(spark.range(9), 1)
+    assert re.search("(?s)Window.*LeftSemi", plan_of(lambda *_: table.read_keys(spark.range(2))))
+
+
 def test_scans_read_only_the_columns_they_need(plan_of):
     plan = plan_of(analytics.channel_usage, "formatted")
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<channel:string,amount:decimal(18,2)>"]

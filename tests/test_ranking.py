@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import with_consecutive_keys, with_unique_keys
-from ledgerloom.operators.ranking import with_position, with_tile
+from ledgerloom.operators.ranking import with_position, with_tile, with_total_before
 from tests.builders import frame
 from tests.comparison import bag, listed
 
@@ -45,3 +45,14 @@ def test_consecutive_keys_follow_code_point_order_after_the_highest_stored_key(s
 def test_unique_keys_start_above_zero_in_an_empty_table(spark):
     keys = [key for (key,) in listed(with_unique_keys(spark.range(100), frame(spark, "key long", []), "key"), "key")]
     assert len(set(keys)) == 100 and min(keys) == 1
+
+
+def test_unique_keys_rise_by_the_number_of_rows_however_many_partitions_hold_them(spark):
+    keyed = with_unique_keys(spark.range(0, 30, numPartitions=40), frame(spark, "key long", [(7,)]), "key")
+    assert sorted(key for (key,) in listed(keyed, "key")) == list(range(8, 38))
+
+
+def test_totals_equal_a_global_running_sum(spark):
+    rows = values(spark, 2_000)
+    expected = rows.withColumn("before", F.sum("id").over(Window.orderBy("value", "id")) - F.col("id"))
+    assert bag(with_total_before(rows, ["value", "id"], "id", "before")) == bag(expected)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ledgerloom import catalog
+from ledgerloom.runtime.session import side_by_side
 from tests.comparison import assert_matches_sql
 from tests.failures import losing_shuffle_output
 
@@ -38,7 +39,7 @@ def comparisons(request, spark):
     """The selected comparisons, started a few at a time because one small job cannot fill the cores."""
     data, threshold = request.param
     data_dir = request.getfixturevalue(data)
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
     def compare(name: str) -> None:
         assert_matches_sql(catalog.all_jobs()[name](spark, data_dir), STATEMENTS[name], data_dir)
@@ -55,6 +56,15 @@ def test_job_matches_its_statement(comparisons, name):
     comparisons[name].result()
 
 
+def test_loads_spikes_and_identities_match_their_statements_without_broadcasts(spark, no_broadcast, awkward_data):
+    names = ["load_warehouse", "load_batches_in_order", "transaction_spikes", "trailing_spikes_with_reports"]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(catalog.all_jobs()[name](spark, awkward_data), STATEMENTS[name], awkward_data)
+
+    side_by_side(spark, compare, [*names, *catalog.jobs_of("identity")])
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "name", ["load_batches_in_order", "scd1_upsert_clients", "single_customer_view", "shared_account_groups"]

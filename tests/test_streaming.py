@@ -77,6 +77,11 @@ def test_crashes_neither_lose_nor_double_rows(spark, awkward_data, tmp_path, nam
     assert_matches_sql(restarted().result(), statement, awkward_data)
 
 
+def test_one_query_routes_all_events(spark, tmp_path):
+    router = EventRouter(spark, tmp_path / "job")
+    assert len(router.sinks(Inbox(spark, tmp_path / "inbox").stream(router.columns))) == 1
+
+
 def test_the_contact_view_does_not_depend_on_the_order_or_splitting_of_rows(spark, tmp_path):
     job, inbox = ContactView(spark, tmp_path / "job"), Inbox(spark, tmp_path / "inbox")
     inbox.deliver(batches(spark, {"2025-01-08": [payment(city="Bay")]}), "part of the newer batch")
@@ -108,8 +113,11 @@ def test_a_running_job_takes_deliveries_as_they_come_and_quarantines_unusable_ro
 
 def test_streamed_facts_get_unique_keys_and_rejections_are_kept(spark, awkward_data, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse", awkward_data)
-    deliveries = {"2025-01-01": [payment(), payment(), payment("stranger")], "2025-01-08": [payment(amount="1")]}
+    deliveries = {
+        "2025-01-01": [payment(), payment(), payment("stranger")],
+        "2026-07-08": [payment(event_date="2026-07-01")],
+    }
     added = TransactionLoader(warehouse).backfill(Inbox(spark, tmp_path / "inbox"), batches(spark, deliveries))
-    assert added.count() == 3
+    assert added.count() == warehouse.star().dated(added).count() == 3
     assert max(bag(warehouse.read(model.FACT_TRANSACTION), "transaction_key").values()) == 1
     assert listed(warehouse.quarantine(model.FACT_TRANSACTION).read(), "reason") == [("client_not_stored",)]
