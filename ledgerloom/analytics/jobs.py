@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import model
 from ledgerloom.analytics import (
+    cases,
     customer_value,
     customers,
     estimates,
@@ -13,11 +14,12 @@ from ledgerloom.analytics import (
     report,
     retention,
     service,
+    snapshots,
     spikes,
     transactions,
 )
 from ledgerloom.runtime.scratch import scratch_path
-from ledgerloom.sources.datasets import read_extract
+from ledgerloom.sources.datasets import read_extract, read_table
 from ledgerloom.sources.tables import replace_table
 from ledgerloom.warehouse.staging import route
 from ledgerloom.warehouse.star import Star
@@ -185,6 +187,22 @@ def transaction_summary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(summary, scratch_path(spark, "transaction-summary"))
 
 
+def account_monthly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every account's flows, running net value and idleness in every month, quiet ones included."""
+    snapshot = snapshots.account_monthly_snapshot(Star.open(spark, data_dir))
+    return replace_table(snapshot, scratch_path(spark, "account-snapshot"))
+
+
+def crm_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated contacts chained into cases, with what each took and whether it was resolved."""
+    return cases.crm_cases(Star.open(spark, data_dir))
+
+
+def backtest_spike_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workload, the fraud caught and missed, and the false alarms of the spike rule at each factor."""
+    return spikes.backtest_spike_rule(Star.open(spark, data_dir), read_table(spark, data_dir, model.FRAUD_REVIEWS))
+
+
 def transaction_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions of at least three times their account's mean absolute amount."""
     return spikes.transaction_spikes(Star.open(spark, data_dir))

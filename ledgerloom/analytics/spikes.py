@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import model
-from ledgerloom.functions.money import ratio
+from ledgerloom.functions.money import percentage, ratio
 from ledgerloom.operators.clipping import clip_repeatedly
-from ledgerloom.operators.frames import frequencies, in_order
+from ledgerloom.operators.frames import frequencies, in_order, stack
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.warehouse.star import Star
 
@@ -64,6 +64,51 @@ def transaction_spikes(star: Star, factor: int = SPIKE_FACTOR) -> DataFrame:
     return in_order(spikes, F.desc("times_mean"), "transaction_key")
 
 
+def backtest_spike_rule(star: Star, reviews: DataFrame, max_factor: int = 20) -> DataFrame:
+    """For each whole factor: what `transaction_spikes` would flag, and how that compares with confirmed fraud.
+
+    Each transaction is judged once, for the highest factor that flags it. Only the totals are repeated per factor.
+    """
+    dated = star.dated(star.transactions)
+    scaled = F.col("transaction_value") * F.col("baseline_rows")
+    reach = F.least(F.call_function("div", scaled, F.nullif(F.col("baseline_total"), F.lit(0))), F.lit(max_factor))
+    fraud, is_accounts_highest = F.col("confirmed_fraud"), F.col("reach") == F.col("highest")
+    by_reach = (
+        skew_safe_join(_valued(dated), account_baselines(dated, star.known_accounts), ["product_key"])
+        .join(reviews.where(fraud.isNotNull()).select("transaction_key", fraud), "transaction_key", "left")
+        .groupBy("product_key", reach.alias("reach"))
+        .agg(F.count("*").alias("rows"), F.count_if(fraud).alias("frauds"), F.count_if(~fraud).alias("genuine"))
+        .withColumn("highest", F.max("reach").over(Window.partitionBy("product_key")))
+        .groupBy("reach")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("rows", "frauds", "genuine")),
+            F.count_if(is_accounts_highest).alias("accounts"),
+        )
+    )
+
+    def total(name: str, flagged: bool = True) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("reach") >= F.col("factor")) == flagged, F.col(name))), F.lit(0))
+
+    caught, false_alarms, missed = total("frauds"), total("genuine"), total("frauds", flagged=False)
+    # The row without counts gives every factor its line even if there are no transactions.
+    tallies = stack([by_reach, star.spark.range(1).toDF("reach")])
+    return (
+        tallies.withColumn("factor", F.explode(F.sequence(F.lit(1), F.lit(max_factor))))
+        .groupBy("factor")
+        .agg(
+            total("rows").alias("flagged"),
+            total("accounts").alias("flagged_accounts"),
+            caught.alias("frauds_caught"),
+            false_alarms.alias("false_alarms"),
+            (total("rows") - caught - false_alarms).alias("unverified"),
+            missed.alias("frauds_missed"),
+            percentage(caught, caught + false_alarms).alias("precision_pct"),
+            percentage(caught, caught + missed).alias("recall_pct"),
+        )
+        .orderBy("factor")
+    )
+
+
 def trailing_spikes(star: Star, factor: int = SPIKE_FACTOR, days: int = 90, min_history: int = 3) -> DataFrame:
     """Transactions of at least `factor` times their account's positive mean over the `days` before.
 
@@ -110,7 +155,8 @@ def trailing_spikes_with_reports(star: Star, report_days: int = 7) -> DataFrame:
 def clipped_account_baselines(star: Star, factor: int = SPIKE_FACTOR) -> DataFrame:
     """Each account's mean once spikes are removed again and again, so that a huge one hides no others."""
     cents = (F.col("transaction_value") * 100).cast(model.LONG).alias("cents")
-    clipped = clip_repeatedly(_valued(star.transactions).select("product_key", cents), "product_key", "cents", factor)
+    on_accounts = star.transactions.where(~F.col("product_key").eqNullSafe(star.unknown_key))
+    clipped = clip_repeatedly(_valued(on_accounts).select("product_key", cents), "product_key", "cents", factor)
     return clipped.join(star.known_accounts, "product_key").select(
         "account_number",
         F.col("kept_rows").alias("kept_transactions"),

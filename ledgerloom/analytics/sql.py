@@ -361,3 +361,70 @@ RUN_BUSINESS_REPORT = f"""
     UNION ALL SELECT 'savings_without_credit_card', customers FROM ({CROSS_SELL_COUNT})
     UNION ALL SELECT 'cards_near_limit', near_limit FROM ({CREDIT_UTILISATION})
 """
+
+ACCOUNT_MONTHLY_SNAPSHOT = f"""
+    WITH taken AS MATERIALIZED (
+        SELECT account_number, full_date, {month_of("full_date")} AS month, coalesce(amount, 0) AS amount
+        FROM {DATED} JOIN dim_product USING (product_key)
+    ),
+    grid AS (
+        SELECT account_number,
+               unnest(generate_series(min(month), (SELECT max(month) FROM taken), INTERVAL 1 MONTH))::DATE
+                   AS month_start
+        FROM taken GROUP BY 1
+    )
+    SELECT account_number, month_start, count(*) FILTER (month = month_start) AS transactions,
+           sum(if(month = month_start AND amount > 0, amount, 0))::DECIMAL(28, 2) AS inflow,
+           sum(if(month = month_start AND amount < 0, -amount, 0))::DECIMAL(28, 2) AS outflow,
+           {NET_VALUE} AS running_net_value, max(full_date) AS last_transaction_date,
+           date_diff('month', max(month), month_start)::INTEGER AS idle_months
+    FROM grid JOIN taken USING (account_number) WHERE month <= month_start GROUP BY 1, 2
+"""
+
+BACKTEST_SPIKE_RULE = f"""
+    WITH judged AS MATERIALIZED (
+        SELECT account_number, confirmed_fraud, wide_value * count(*) OVER account AS scaled,
+               sum(wide_value) OVER account AS total
+        FROM {_VALUED} LEFT JOIN fraud_reviews USING (transaction_key) WINDOW account AS (PARTITION BY account_number)
+    ),
+    counts AS (
+        SELECT factor::INTEGER AS factor, count(*) FILTER (hit) AS flagged,
+               count(DISTINCT account_number) FILTER (hit) AS flagged_accounts,
+               count(*) FILTER (hit AND confirmed_fraud) AS frauds_caught,
+               count(*) FILTER (hit AND NOT confirmed_fraud) AS false_alarms,
+               count(*) FILTER (hit AND confirmed_fraud IS NULL) AS unverified,
+               count(*) FILTER (NOT hit AND confirmed_fraud) AS frauds_missed
+        FROM (SELECT *, scaled >= factor * total AS hit FROM range(1, 21) factors(factor) LEFT JOIN judged ON true)
+        GROUP BY 1
+    )
+    SELECT *, {percentage("frauds_caught", "frauds_caught + false_alarms")} AS precision_pct,
+           {percentage("frauds_caught", "frauds_caught + frauds_missed")} AS recall_pct
+    FROM counts
+"""
+
+CRM_CASES = """
+    WITH contacts AS (SELECT * FROM fact_crm_interaction JOIN dim_date USING (date_key)),
+    days AS (
+        SELECT client_key, interaction_type, full_date, coalesce(bool_or(resolved_flag = 'Y'), false) AS resolved
+        FROM contacts GROUP BY 1, 2, 3
+    ),
+    numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY client_key, interaction_type ORDER BY full_date) AS number
+        FROM (
+            SELECT *, coalesce(lag(resolved) OVER turn OR full_date - lag(full_date) OVER turn > 14, true) AS opens
+            FROM days WINDOW turn AS (PARTITION BY client_key, interaction_type ORDER BY full_date)
+        )
+    ),
+    cases AS (
+        SELECT d.client_key, d.interaction_type, min(d.full_date) AS opened_date, max(d.full_date) AS last_date,
+               count(*) AS contacts, count(DISTINCT channel) AS channels, arg_max(resolved, d.full_date) AS resolved
+        FROM numbered d JOIN contacts c ON c.client_key = d.client_key AND c.full_date = d.full_date
+            AND c.interaction_type IS NOT DISTINCT FROM d.interaction_type
+        GROUP BY 1, 2, number
+    )
+    SELECT * EXCLUDE (resolved),
+           CASE WHEN resolved THEN 'resolved' WHEN max(last_date) OVER () - last_date <= 14 THEN 'open'
+                ELSE 'lapsed' END AS status,
+           if(resolved, last_date - opened_date, NULL)::INTEGER AS days_to_resolve
+    FROM cases
+"""

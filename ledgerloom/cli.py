@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from ledgerloom import catalog, model
 from ledgerloom.analytics.report import headlines, write_business_report
 from ledgerloom.plans.batch_load import load_batches
+from ledgerloom.plans.dimension_merge import upsert_clients
+from ledgerloom.plans.late_clients import release_waiting_facts
+from ledgerloom.plans.maintenance import maintain
 from ledgerloom.plans.master_load import land_files, load_files
+from ledgerloom.plans.rebooking import rebook, rebooking_log
 from ledgerloom.profiling.report import write_profile
 from ledgerloom.quality.constraints import audit_warehouse
 from ledgerloom.runtime.files import Folder
@@ -53,8 +57,33 @@ def _load(options: argparse.Namespace) -> None:
 def _load_batches(options: argparse.Namespace) -> None:
     """Apply the dated batches that are not loaded yet."""
     warehouse = _warehouse(options)
-    batches = warehouse.spark.read.schema(model.BATCHES.schema).parquet(options.batches)
-    _show(load_batches(warehouse, batches).orderBy(F.desc("batch_date")))
+    _show(load_batches(warehouse, _batches(warehouse, options)).orderBy(F.desc("batch_date")))
+
+
+def _maintain(options: argparse.Namespace) -> None:
+    """Gate the new dated batches, overwrite changed clients and accounts, and add the facts."""
+    warehouse = _warehouse(options)
+    _show(maintain(warehouse, _batches(warehouse, options)).orderBy(F.desc("batch_date")))
+
+
+def _merge_clients(options: argparse.Namespace) -> None:
+    """Overwrite stored clients with their details in the landed extract."""
+    warehouse = _existing_warehouse(options)
+    _show(upsert_clients(warehouse, warehouse.read(model.LANDING)).groupBy("merge_action").count())
+
+
+def _release(options: argparse.Namespace) -> None:
+    """Load the quarantined facts whose client has been stored since."""
+    warehouse = _existing_warehouse(options)
+    release_waiting_facts(warehouse)
+    _show(warehouse.row_counts(model.FACTS))
+
+
+def _rebook(options: argparse.Namespace) -> None:
+    """Move transactions from the Unknown member to accounts that have been enrolled since."""
+    warehouse = _existing_warehouse(options)
+    rebook(warehouse)
+    _show(rebooking_log(warehouse).read().groupBy("action").count())
 
 
 def _verify(options: argparse.Namespace) -> int:
@@ -99,12 +128,17 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--warehouse", required=True, help="the warehouse's root folder")
             added.add_argument("--base", help="a data folder whose star schema the warehouse builds on")
             added.add_argument("--calendar", nargs=2, type=day, metavar=("FIRST", "LAST"), help="the days accepted")
+            added.add_argument("--check-widths", action="store_true", help="fail on text beyond its declared width")
         return added
 
     for command in (add("land", _land), add("load", _load)):
         command.add_argument("--delivery", required=True, help="the folder of CSV files")
         command.add_argument("--load-id", help="a name for the delivery; repeat it to resume a stopped run")
-    add("load-batches", _load_batches).add_argument("--batches", required=True, help="Parquet rows with a batch_date")
+    for command in (add("load-batches", _load_batches), add("maintain", _maintain)):
+        command.add_argument("--batches", required=True, help="Parquet rows with a batch_date")
+    add("merge-clients", _merge_clients)
+    add("release", _release)
+    add("rebook", _rebook)
     add("profile", _profile).add_argument("--report", required=True, help="the report's folder")
     add("verify", _verify)
     report = add("report", _report)
@@ -120,7 +154,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     calendar = Calendar(*options.calendar) if options.calendar else DEFAULT_CALENDAR
-    return Warehouse(start_session(options.master), options.warehouse, options.base, calendar)
+    return Warehouse(start_session(options.master), options.warehouse, options.base, calendar, options.check_widths)
+
+
+def _batches(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return warehouse.spark.read.schema(model.BATCHES.schema).parquet(options.batches)
 
 
 def _existing_warehouse(options: argparse.Namespace) -> Warehouse:

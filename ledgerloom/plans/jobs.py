@@ -11,7 +11,7 @@ from ledgerloom import model
 from ledgerloom.analytics.transactions import monthly_transaction_value
 from ledgerloom.model import TableSpec
 from ledgerloom.operators.frames import stack
-from ledgerloom.plans import batch_load, dimension_merge, gold_load, late_clients, master_load
+from ledgerloom.plans import batch_load, dimension_merge, gold_load, late_clients, maintenance, master_load, rebooking
 from ledgerloom.plans.gold_load import GoldLoad
 from ledgerloom.plans.monthly_summary import MonthlySummary
 from ledgerloom.runtime.scratch import scratch_path
@@ -58,7 +58,7 @@ def ensure_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the extract's unstored transactions, with the dimensions as stored. Returns the facts added."""
+    """Add the extract's unstored transactions, with clients and accounts as stored. Returns the facts added."""
     return _load_one(Warehouse.scratch(spark, data_dir), data_dir, model.FACT_TRANSACTION)
 
 
@@ -118,6 +118,25 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_load.load_batches(Warehouse.scratch(spark, data_dir), read_batches(spark, data_dir))
 
 
+def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the dated batches, merge their clients and accounts, and add their facts. Returns what each batch did."""
+    return maintenance.maintain(Warehouse.scratch(spark, data_dir), read_batches(spark, data_dir))
+
+
+def rebook_unknown_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract, then move stored transactions from the Unknown member to the accounts that it enrolled.
+
+    Returns what became of each transaction that was on the Unknown member before the load.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir)
+    before = warehouse.star()
+    orphans = before.transactions.where(F.col("product_key") == before.unknown_key)
+    (last_key,) = before.transactions.agg(F.max("transaction_key")).first()
+    master_load.load_extract(warehouse, read_extract(spark, data_dir))
+    rebooking.rebook(warehouse, read_table(spark, data_dir, model.UNMATCHED_ACCOUNTS), copies_above=last_key)
+    return rebooking.rebooking_outcomes(warehouse, orphans)
+
+
 def release_waiting_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transactions ahead of their clients, as a stream does, and release them once those are stored.
 

@@ -9,7 +9,9 @@ from ledgerloom.functions.sql import (
     date_key,
     each,
     on_calendar,
+    tidy,
 )
+from ledgerloom.quality.sql import GATE_BATCH_LOAD
 from ledgerloom.warehouse import sql as warehouse
 
 _CLIENT_ATTRIBUTES = model.DIM_CLIENT.columns[2:]
@@ -118,7 +120,7 @@ RELEASE_WAITING_TRANSACTIONS = f"""
 """
 
 
-def _additions_by_batch(source: str) -> str:
+def _additions_by_batch(source: str, further_columns: str = "") -> str:
     """Everything is stated by business key, with the date from which it is stored."""
     payment = "client_number, account, date_key, concat(transaction_type), concat(channel), coalesce(amount, 0)"
     contact = "client_number, date_key, concat(channel), concat(interaction_type), concat(resolved_flag)"
@@ -136,7 +138,7 @@ def _additions_by_batch(source: str) -> str:
             ) GROUP BY 1
         ),
         payments AS (
-            SELECT batch_date AS since FROM (
+            SELECT batch_date AS since, amount FROM (
                 SELECT t.*, if(a.since <= batch_date, account_number, 'UNKNOWN') AS account
                 FROM ({warehouse.transactions(source, "batch_date,")}) t
                 JOIN clients c USING (client_number) LEFT JOIN accounts a USING (account_number)
@@ -159,7 +161,7 @@ def _additions_by_batch(source: str) -> str:
                (SELECT count(*) FROM clients WHERE since = batch_date) AS clients_added,
                (SELECT count(*) FROM accounts WHERE since = batch_date) AS accounts_added,
                (SELECT count(*) FROM payments WHERE since = batch_date) AS transactions_added,
-               (SELECT count(*) FROM contacts WHERE since = batch_date) AS interactions_added
+               (SELECT count(*) FROM contacts WHERE since = batch_date) AS interactions_added{further_columns}
         FROM (SELECT DISTINCT batch_date FROM {source})
     """
 
@@ -265,3 +267,86 @@ REFRESH_MONTHLY_VALUE = f"""
            count(*) - count(transaction_key) AS added_transactions, {NET_VALUE} AS net_value
     FROM (SELECT * FROM fact_transaction UNION ALL BY NAME ({ADDED_TRANSACTIONS})) GROUP BY 1, 2
 """
+
+
+def _member_changes(members: str, spec: model.TableSpec) -> str:
+    """Per batch, how many of its members are new, and how many differ from their version before."""
+    details = f"struct_pack({each('@', spec.columns[2:])})"
+    return f"""(
+        SELECT batch_date, count(*) FILTER (place = 1) AS inserted,
+               count(*) FILTER (place > 1 AND details IS DISTINCT FROM earlier) AS updated
+        FROM (
+            SELECT batch_date, {details} AS details, lag({details}) OVER member AS earlier,
+                   row_number() OVER member AS place
+            FROM (SELECT * FROM {members} UNION ALL BY NAME SELECT * FROM {spec.name})
+            WINDOW member AS (PARTITION BY {spec.business_key} ORDER BY batch_date NULLS FIRST)
+        ) GROUP BY 1
+    )"""
+
+
+_IS_OVERLONG = " OR ".join(f"length({name}) > {width}" for name, width in model.EXTRACT_WIDTHS.items())
+_VALUE_ADDED = ", (SELECT sum(amount) FROM payments WHERE since = batch_date) AS value_added"
+MAINTAIN_WAREHOUSE = f"""
+    WITH verdicts AS MATERIALIZED (
+        SELECT batch_date, accepted AND overlong_rows = 0 AS accepted, overlong_rows FROM ({GATE_BATCH_LOAD})
+        JOIN (SELECT batch_date, count(*) FILTER ({_IS_OVERLONG}) AS overlong_rows FROM activity_batches GROUP BY 1)
+        USING (batch_date)
+    ),
+    taken AS MATERIALIZED (
+        SELECT * FROM activity_batches WHERE batch_date IN (SELECT batch_date FROM verdicts WHERE accepted)
+    ),
+    restated AS MATERIALIZED (SELECT * FROM {_good_accounts("taken", "batch_date,")} WHERE account_number <> 'UNKNOWN'),
+    added AS MATERIALIZED ({_additions_by_batch("taken", _VALUE_ADDED)}),
+    balances AS (
+        SELECT batch_date, sum(account_balance) AS total FROM (
+            SELECT v.batch_date, account_balance
+            FROM verdicts v JOIN (SELECT * FROM restated UNION ALL BY NAME SELECT * FROM dim_product) a
+            ON coalesce(a.batch_date <= v.batch_date, true)
+            QUALIFY row_number() OVER (PARTITION BY v.batch_date, account_number ORDER BY a.batch_date DESC) = 1
+        ) GROUP BY 1
+    )
+    SELECT batch_date, accepted, overlong_rows,
+           {each("coalesce(c.@, 0) AS clients_@", ["inserted", "updated"])},
+           {each("coalesce(a.@, 0) AS accounts_@", ["inserted", "updated"])},
+           {each("coalesce(@, 0) AS @", ["transactions_added", "interactions_added"])},
+           CAST(total AS DECIMAL(28, 2)) AS total_balance,
+           (SELECT {NET_VALUE} FROM (
+                SELECT amount FROM fact_transaction
+                UNION ALL SELECT value_added FROM added earlier WHERE earlier.batch_date <= verdicts.batch_date
+           )) AS net_value
+    FROM verdicts LEFT JOIN added USING (batch_date) LEFT JOIN balances USING (batch_date)
+    LEFT JOIN {_member_changes(_good_clients("taken", "batch_date,"), model.DIM_CLIENT)} c USING (batch_date)
+    LEFT JOIN {_member_changes("restated", model.DIM_PRODUCT)} a USING (batch_date)
+"""
+
+_SAME_PAYMENT = """
+    a.client_key = b.client_key AND a.product_key = b.product_key AND a.date_key = b.date_key
+    AND concat(a.transaction_type) = concat(b.transaction_type) AND concat(a.channel) = concat(b.channel)
+    AND coalesce(a.amount, 0) = coalesce(b.amount, 0)
+"""
+REBOOK_UNKNOWN_TRANSACTIONS = f"""
+    WITH accounts AS MATERIALIZED (SELECT * FROM dim_product UNION ALL {LOAD_DIM_PRODUCT}),
+    orphans AS MATERIALIZED (
+        SELECT f.* EXCLUDE (product_key), accounts.product_key FROM (
+            SELECT f.*, nullif({tidy("notes.account_number")}, 'UNKNOWN') AS delivered_account
+            FROM fact_transaction f JOIN dim_product p USING (product_key)
+            LEFT JOIN unmatched_accounts notes USING (transaction_key) WHERE p.account_number = 'UNKNOWN'
+        ) f LEFT JOIN accounts ON account_number = delivered_account
+    ),
+    delivered AS MATERIALIZED (
+        SELECT row_number() OVER () AS line, * FROM ({warehouse.transactions("activity_extract")})
+        JOIN (SELECT * FROM dim_client UNION ALL {LOAD_DIM_CLIENT}) USING (client_number)
+        JOIN accounts USING (account_number) WHERE {on_calendar("event_day")}
+    ),
+    copies AS (
+        SELECT min(b.transaction_key) AS copy_of
+        FROM (SELECT * FROM delivered a ANTI JOIN fact_transaction b ON {_SAME_PAYMENT}) a
+        JOIN orphans b ON {_SAME_PAYMENT} GROUP BY line
+    )
+    SELECT transaction_key, delivered_account,
+           CASE WHEN delivered_account IS NULL THEN 'no_account' WHEN product_key IS NULL THEN 'waiting'
+                ELSE 'rebooked' END AS outcome,
+           if(product_key IS NULL, 'UNKNOWN', delivered_account) AS booked_account,
+           (SELECT count(*) FROM copies WHERE copy_of = transaction_key) AS copies_removed
+    FROM orphans
+"""
