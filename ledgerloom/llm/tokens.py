@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 TOKEN_ID = np.dtype("<u4")
 
 # Different words whose ids a worker remembers, at about 40 bytes each.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_600_000
 
 _WORDS_PER_CALL = 64
 _SEPARATOR = "~"
