@@ -32,5 +32,6 @@ def one_row_per_key(documents: DataFrame, key: Column, wanted: DataFrame) -> Dat
 
     The join and the removal of repeated rows share one shuffle of the documents.
     """
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
+    # Were the key cast only in the join, Spark would not see that the rows are partitioned by it afterwards.
+    keyed = documents.select(key.cast(wanted.schema[0].dataType).alias("key"), F.struct("*").alias("document"))
     return keyed.join(wanted.toDF("key"), "key", "left_semi").dropDuplicates(["key"]).select("document.*")

@@ -57,12 +57,13 @@ def test_tiles_meet_for_every_close_pair_and_never_across_distant_counts(spark,
     assert met >= {frozenset((one, other)) for one in prints for other in prints if (one ^ other).bit_count() <= radius}
 
 
-def test_one_document_of_each_group_stays(spark, no_broadcast):
+def test_one_document_of_each_group_stays(spark, no_broadcast, plan_of):
     near_copies = [(number, f"{prose(1, 300)} {prose(number, number % 9)}") for number in range(10, 70)]
     rows = [*ODD_ROWS, *near_copies, *((number, "The Same") for number in range(100, 400))]
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     expected = {row for row, (doc_id, _, component_id) in zip(rows, plain_groups(rows)) if doc_id == component_id}
+    assert plan_of(kept).split("LeftSemi")[0].count("Exchange") == 0
     assert kept.columns == docs.columns and len(expected) < 40
     assert bag(kept, "doc_id", "text") == Counter(expected)
 
