@@ -48,10 +48,12 @@ def write_profile(extract: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     def from_reductions() -> dict[str, DataFrame]:
         measures = counts.scorecard_measures() | values.date_measures() | values.amount_measures()
-        event_dates = values.date_measures(["event_date"])
+        reductions = [
+            reduce_extract(extract, CATEGORY_COLUMNS, measures),
+            reduce_extract(extract, ACCOUNT_COLUMNS, values.date_measures(["event_date"])),
+        ]
         with scratch_scope():
-            by_category = materialize(reduce_extract(extract, CATEGORY_COLUMNS, measures), "by-category")
-            by_account = materialize(reduce_extract(extract, ACCOUNT_COLUMNS, event_dates), "by-account")
+            by_category, by_account = side_by_side(spark, partial(materialize, purpose="reduction"), reductions)
             results = _applied(ACCOUNT_PROFILES, by_account) | _applied(CATEGORY_PROFILES, by_category)
             results["scorecard"] = partial(counts.scorecard, by_category, by_account)
             return write_report(spark, folder, results)

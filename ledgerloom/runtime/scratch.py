@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """At the end of the block, remove the folders that `materialize` created in it on this thread.
+    """At the end of the block, remove the folders that `materialize` created in it.
 
     Use it around work whose outcome is stored elsewhere, so that a long-running job does not pile them up.
     """

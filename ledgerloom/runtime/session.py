@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,7 +38,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     """Run `action` for each of a few items at once, so that one's last tasks don't leave the cluster idle.
 
     Results keep the order of the items. If an action fails, the others finish and the error is raised.
+    The actions share the caller's scratch scope.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -170,7 +170,7 @@ def _stored_rows(chance: random.Random) -> dict:
             for key in range(150)
         ],
         model.UNMATCHED_ACCOUNTS: [
-            (key, maybe(["A1", " A2 ", "a1", "A19", "A20", "\tA1", " ", "UNKNOWN", "never"])) for key in range(0, 900, 3)
+            (key, maybe(["A1", " A2 ", "a1", "A19", "A20", "\tA1", " ", "UNKNOWN", "none"])) for key in range(0, 900, 3)
         ],
         model.FRAUD_REVIEWS: [(key, maybe(days), maybe([True, False])) for key in range(0, 1100, 3)],
     }
