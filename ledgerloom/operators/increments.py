@@ -1,5 +1,6 @@
 """Telling new rows from ones seen before, for tables whose rows are identified by their content."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +70,9 @@ def possible_matches(stored: DataFrame, rows: DataFrame, identity: Sequence[Colu
     reaching_back = rows.where(F.col(day) <= stored.agg(F.max(day)).scalar())
     runs, crowded, room = [], [], 0
     for value, count in sorted(reaching_back.groupBy(day).count().collect()):
+        if isinstance(value, datetime.date):
+            # As literals, Python's dates fail before the year 1000 and shift in October 1582.
+            value = value.isoformat()
         if count > BROADCAST_IDENTITIES:
             crowded.append(value)
             continue

@@ -89,3 +89,8 @@ def test_a_key_is_hot_in_relation_to_the_size_of_a_partition(spark, monkeypatch,
     monkeypatch.setattr(joins, "shuffle_partitions", lambda _: partitions)
     with_eight_in_ten_thousand = F.when(F.col("id") % 1_250 == 0, -1).otherwise(F.col("id"))
     assert list(joins.slices_of_hot_keys(spark.range(5_000_000), with_eight_in_ten_thousand)) == [-1] * is_sliced
+
+
+def test_stored_rows_of_very_early_days_are_recognised(spark, no_broadcast):
+    rows = frame(spark, "day date", [(day("0001-01-01"),), (day("1582-10-10"),), (day("2024-03-05"),)])
+    assert listed(unseen(rows, rows, [F.col("day")], day="day")) == []
