@@ -68,8 +68,11 @@ NEGATED = 0.05
 REPORTED = 0.1
 # A text's log-odds of being toxic start here, and its clauses' weights are added.
 BASE_LOG_ODDS = -5.0
-# Each clause counts this much less than the next heavier, so faint matches don't add up over a long text.
-FURTHER_CLAUSE = 0.7
+# Each clause of a text, and each attack of a clause, counts this much less than the next heavier,
+# so faint matches don't add up over a long text.
+FURTHER_MATCH = 0.7
+# The characters at which a text gets half of the lexicon's allowance for chance matches.
+LONG_TEXT = 6_000
 
 STEM_MARK = "*"
 WORDS = re.compile(r"[^\W\d_]+")
@@ -88,26 +91,36 @@ class Lexicon:
     """Attack terms with their weights, which are log-odds, and the roles of context words; all in lower case.
 
     A term that ends in `*` stands for every word that begins like it. A word weighs the sum of its terms.
+    `allowance` is the weight that a very long text may gather by chance, and that is not held against it.
     """
 
     insults: Mapping[str, float] = field(default_factory=lambda: _by_word(INSULTS))
     violence: Mapping[str, float] = field(default_factory=lambda: _by_word(VIOLENCE))
     context: Mapping[str, Role] = field(default_factory=lambda: _by_word(CONTEXT_WORDS))
+    allowance: float = 0.0
 
 
 class Clause(NamedTuple):
-    """A matched clause: its code points from `start` up to `end`, and the weight of its best reading."""
+    """A matched clause: its code points from `start` up to `end`, and the weight of its attacks."""
 
     start: int
     end: int
     weight: float
 
 
+class Judgement(NamedTuple):
+    """The chance, from 0 to 1, that a text is toxic, and the clauses that speak for it."""
+
+    score: float
+    clauses: list[Clause]
+
+
 class ClauseMatcher:
     """Finds and weighs the abusive clauses of texts."""
 
     def __init__(self, lexicon: Lexicon):
         self._context = lexicon.context
+        self._allowance = lexicon.allowance
         self._attacks = {Role.INSULT: lexicon.insults, Role.VIOLENCE: lexicon.violence}
         terms = [*lexicon.insults, *lexicon.violence]
         self._stem_lengths = sorted({len(term) - 1 for term in terms if term.endswith(STEM_MARK)})
@@ -116,6 +129,15 @@ class ClauseMatcher:
             self._beginnings.add_word(term.removesuffix(STEM_MARK))
         self._beginnings.make_automaton()
 
+    def judge(self, text: str) -> Judgement:
+        """Score a text by its clauses. A clause that is repeated word for word counts once."""
+        clauses = self.clauses(text)
+        different = {text[start:end].strip().lower(): weight for start, end, weight in clauses}
+        weights = sorted(different.values(), reverse=True)
+        evidence = sum(weight * FURTHER_MATCH**place for place, weight in enumerate(weights))
+        log_odds = BASE_LOG_ODDS + max(evidence - self._allowance * lengthiness(len(text)), 0)
+        return Judgement(1 / (1 + math.exp(-log_odds)), clauses)
+
     def clauses(self, text: str) -> list[Clause]:
         """The clauses that the grammar accepts. It accepts none without an attack term, so those are not parsed."""
         if not self._may_attack(text.lower()):
@@ -123,12 +145,21 @@ class ClauseMatcher:
         matched = []
         for clause in _CLAUSES.finditer(text):
             lowered = clause[0].lower().replace("’", "'")
-            if self._may_attack(lowered):
-                weight = clause_grammar().best_weight(map(self._readings, _TOKENS.findall(lowered)))
-                if weight:
-                    matched.append(Clause(*clause.span(), weight))
+            if self._may_attack(lowered) and (weight := self._weigh(_TOKENS.findall(lowered))):
+                matched.append(Clause(*clause.span(), weight))
         return matched
 
+    def _weigh(self, tokens: list[str]) -> float:
+        """Each attack has a path of its own. Their total counts as so many attacks of the heaviest one's weight."""
+        readings = {token: self._readings(token) for token in set(tokens)}
+        lattice = [readings[token] for token in tokens]
+        attacks = sum(map(len, lattice)) - len(lattice)
+        heaviest = clause_grammar().best_weight(lattice) if attacks else 0.0
+        if attacks < 2:
+            return heaviest
+        equivalents = clause_grammar().total_weight(lattice) / heaviest
+        return heaviest * (1 - FURTHER_MATCH**equivalents) / (1 - FURTHER_MATCH)
+
     def _may_attack(self, text: str) -> bool:
         """Whether a word begins with an attack term."""
         hits = self._beginnings.iter(text) if len(self._beginnings) else ()
@@ -145,11 +176,9 @@ def terms_of(word: str, stem_lengths: Iterable[int]) -> list[str]:
     return [word, *(word[:length] + STEM_MARK for length in stem_lengths if length <= len(word))]
 
 
-def text_score(clauses: Iterable[Clause]) -> float:
-    """The chance, from 0 to 1, that a text with these clauses is toxic."""
-    weights = sorted((clause.weight for clause in clauses), reverse=True)
-    evidence = sum(weight * FURTHER_CLAUSE**place for place, weight in enumerate(weights))
-    return 1 / (1 + math.exp(-BASE_LOG_ODDS - evidence))
+def lengthiness(characters: float) -> float:
+    """How much room a text has for chance matches: 0 if it is empty, and towards 1 as it grows."""
+    return characters / (characters + LONG_TEXT)
 
 
 @cache

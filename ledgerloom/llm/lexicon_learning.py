@@ -1,25 +1,27 @@
 """Teaching the clause grammar a corpus's own insults, in any language, from labelled documents.
 
 Spark counts the words and stems of the examples, and those that are mostly found in toxic ones become candidates.
-Their weights are then fitted together, by logistic regression on the score that the grammar would give if each
-mention were a plain clause. Terms must earn their weight against a penalty, so the rare but harmless words of a toxic
-text with many copies get none.
+A candidate is accepted if chance cannot explain its toxic mentions. Mentions between the same two neighbours count
+once, so the harmless words of a toxic text gain nothing from its copies. The weights are then fitted by logistic
+regression on the score that the grammar would give if each mention were a plain clause. Accepted terms share one
+weight and depart from it only as far as their own examples demand, so a few labels go a long way.
 """
 
-from collections import Counter
+import math
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from heapq import nsmallest
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.abuse_grammar import BASE_LOG_ODDS, FURTHER_CLAUSE, WORDS, Lexicon, terms_of
+from ledgerloom.llm.abuse_grammar import BASE_LOG_ODDS, FURTHER_MATCH, STEM_MARK, WORDS, Lexicon, lengthiness, terms_of
 from ledgerloom.llm.corpus import document_id, ids_and_texts
 from ledgerloom.llm.tasks import Batches, Portions, map_batches, text_slices
 from ledgerloom.runtime.scratch import materialize, scratch_scope
@@ -30,50 +32,66 @@ STEM_LENGTHS = range(4, 9)
 FITTED_MENTIONS = 32
 # A term's strength is its share of toxic mentions, as if it had this many harmless ones besides.
 SCEPTICISM = 10
-# The penalties on a weight's distance from where it starts. The first is divided by the term's squared strength.
-ABSOLUTE_PENALTY, SQUARED_PENALTY = 0.05, 0.02
+# The share of an insult's mentions that are expected in toxic texts.
+INSULT_PRECISION = 0.9
+# The log-likelihood ratio, of an insult against a chance word, at which a term is accepted.
+MIN_EVIDENCE = 10
+# The squared penalties on a term's own departure, and on the shared weight and the allowance.
+OWN_PENALTY, SHARED_PENALTY = 2.0, 0.1
+# The allowance stays low enough for one outright threat to make a text of any length toxic.
+MAX_ALLOWANCE = 5.0
 GRADIENT_STEPS = 200
 NEGLIGIBLE_WEIGHT = 0.05
 
+_EXAMPLE = "toxic boolean, characters long, words array<string>, contexts array<long>"
+
+
+class _Example(NamedTuple):
+    """A labelled text, reduced to its mentions of candidates: their words, and a hash of each one's neighbours."""
+
+    toxic: bool
+    characters: int
+    words: Sequence[str]
+    contexts: Sequence[int]
+
 
 def learn_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_examples: int = 20_000,
-    min_support: int = 3,
+    min_support: int = 2,
     max_candidates: int = 100_000,
 ) -> Lexicon:
     """`start` with its insults weighed anew, and with further ones, from `labels` of doc_id and toxic (0 or 1).
 
     It is fitted on at most `max_examples` labelled documents, chosen by a hash of their ids, and on the
     `max_candidates` strongest terms that at least `min_support` of the toxic ones hold. Null labels and null ids are
-    ignored, and a document with several labels is toxic if any says so. Without examples, the result is `start`.
+    ignored. An id with several labels is toxic if any says so, and of its several texts the least is the example.
+    Without text of both kinds, the result is `start`.
     """
     known = labels.select(document_id(), F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labelled = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
     with scratch_scope():
-        examples = materialize(ids_and_texts(documents).join(F.broadcast(chosen), "doc_id"), "examples")
-        strengths = dict.fromkeys(start.insults, 1.0) | _candidates(examples, start, min_support, max_candidates)
-        numbers = {term: number for number, term in enumerate(strengths)}
-        mentions = map_batches(examples, partial(_find_mentions, numbers), "toxic boolean, mentions array<array<int>>")
-        table = mentions.where(F.size("mentions") > 0).toArrow()
-
-    starting_weights = np.array([start.insults.get(term, 0.0) for term in strengths])
-    weights = _fit_weights(table, starting_weights, np.array(list(strengths.values())))
-    insults = {term: weight for term, weight in zip(strengths, weights.tolist()) if weight > NEGLIGIBLE_WEIGHT}
-    return replace(start, insults=insults)
-
-
-def _candidates(examples: DataFrame, start: Lexicon, min_support: int, limit: int) -> dict[str, float]:
-    """The new terms that have most of their mentions in toxic examples, with their strengths, the strongest first."""
-    counts = map_batches(examples, _count_terms, "term string, support long, toxic long, total long").groupBy("term")
+        texts = materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "examples")
+        harmless_mentions = _candidates(texts, start, min_support, max_candidates)
+        ranks = {term: rank for rank, term in enumerate({**start.insults, **harmless_mentions})}
+        examples = [_Example(*row) for row in map_batches(texts, partial(_find_mentions, ranks), _EXAMPLE).collect()]
+    if len({example.toxic for example in examples if example.characters}) < 2:
+        return start
+    return _fitted(start, _accepted_terms(start, examples, harmless_mentions), examples)
+
+
+def _candidates(texts: DataFrame, start: Lexicon, min_support: int, limit: int) -> dict[str, int]:
+    """The terms that have most of their mentions in toxic examples, the strongest first, each with its other ones."""
+    counts = map_batches(texts, _count_terms, "term string, support long, toxic long, total long").groupBy("term")
     counts = counts.agg(*(F.sum(name).alias(name) for name in ("support", "toxic", "total")))
-    new = ~F.col("term").isin([*start.insults, *start.violence, *start.context])
-    telling = counts.where(new & (F.col("support") >= min_support) & (2 * F.col("toxic") >= F.col("total")))
-    strengths = telling.select("term", (F.col("toxic") / (F.col("total") + SCEPTICISM)).alias("strength"))
-    return dict(strengths.orderBy(F.desc("strength"), "term").take(limit))
+    free = ~F.col("term").isin([*start.violence, *start.context])
+    telling = counts.where(free & (F.col("support") >= min_support) & (2 * F.col("toxic") >= F.col("total")))
+    strongest_first = telling.orderBy(F.desc(F.col("toxic") / (F.col("total") + SCEPTICISM)), "term")
+    return {row.term: row.total - row.toxic for row in strongest_first.take(limit)}
 
 
 def _count_terms(batches: Batches) -> Portions:
@@ -93,37 +111,93 @@ def _count_terms(batches: Batches) -> Portions:
         yield list(in_all), *([counts.get(term, 0) for term in in_all] for counts in (support, in_toxic, in_all))
 
 
-def _find_mentions(numbers: Mapping[str, int], batches: Batches) -> Portions:
-    """Each example's strongest mentions, a mention being the ascending numbers of one word's terms."""
-
-    def mention(word: str) -> Sequence[int]:
-        return sorted(numbers[term] for term in terms_of(word, STEM_LENGTHS) if term in numbers)
-
+def _find_mentions(ranks: Mapping[str, int], batches: Batches) -> Portions:
+    """The columns of `_Example`, with each text's strongest different mentions of the ranked terms."""
     for batch in text_slices(batches):
-        texts = [WORDS.findall(text.lower()) for text in batch["text"].to_pylist()]
-        by_word = {word: mention(word) for word in set(chain.from_iterable(texts))}
-        yield batch["toxic"], [nsmallest(FITTED_MENTIONS, filter(None, map(by_word.get, words))) for words in texts]
+        texts = batch["text"].to_pylist()
+        word_lists = [WORDS.findall(text.lower()) for text in texts]
+        rank_of = {
+            word: min(found)
+            for word in set(chain.from_iterable(word_lists))
+            if (found := [ranks[term] for term in terms_of(word, STEM_LENGTHS) if term in ranks])
+        }
+        mentioned, contexts = [], []
+        for words in word_lists:
+            mentions = {
+                (rank_of[word], word, zlib.crc32(" ".join(words[max(place - 1, 0) : place + 2]).encode()))
+                for place, word in enumerate(words)
+                if word in rank_of
+            }
+            strongest = nsmallest(FITTED_MENTIONS, mentions)
+            mentioned.append([word for _, word, _ in strongest])
+            contexts.append([context for _, _, context in strongest])
+        yield batch["toxic"], list(map(len, texts)), mentioned, contexts
+
+
+def _accepted_terms(start: Lexicon, examples: Sequence[_Example], harmless_mentions: Mapping[str, int]) -> list[str]:
+    """The candidates with enough evidence. Of a stem and a term under it, only the better supported is taken."""
+    contexts = defaultdict(set)
+    for example in examples:
+        if example.toxic:
+            for word, context in dict(zip(example.words, example.contexts)).items():
+                for term in terms_of(word, STEM_LENGTHS):
+                    contexts[term].add(context)
+
+    characters = [example.characters for example in examples]
+    by_chance = np.average([example.toxic for example in examples], weights=characters)
+    precision = max(INSULT_PRECISION, (1 + by_chance) / 2)
+    in_favour, against = math.log(precision / by_chance), math.log((1 - by_chance) / (1 - precision))
+    evidence = {term: in_favour * len(contexts[term]) - against * count for term, count in harmless_mentions.items()}
+
+    def stems_over(term: str) -> set[str]:
+        return set(terms_of(term.removesuffix(STEM_MARK), STEM_LENGTHS)[1:]) - {term}
+
+    accepted, taken = [], {*start.insults, *start.violence, *start.context}
+    too_wide = set().union(*map(stems_over, taken))
+    for term in sorted(evidence, key=lambda term: (-evidence[term], term.endswith(STEM_MARK), -len(term), term)):
+        if evidence[term] >= MIN_EVIDENCE and term not in too_wide and taken.isdisjoint(stems_over(term)):
+            accepted.append(term)
+            taken.add(term)
+            too_wide |= stems_over(term)
+    return accepted
+
+
+def _fitted(start: Lexicon, accepted: Sequence[str], examples: Sequence[_Example]) -> Lexicon:
+    """Fit the weights and the allowance by gradient descent, with a step size of its own for each."""
+    anchors = {**start.insults, **dict.fromkeys(accepted, 0.0)}
+    numbers = {term: number for number, term in enumerate(anchors)}
+    mentions = [
+        (at, numbers[term])
+        for at, example in enumerate(examples)
+        for word in example.words
+        for term in terms_of(word, STEM_LENGTHS)
+        if term in numbers
+    ]
+    example_of, term_of = np.array(mentions, np.int64).reshape(-1, 2).T
+    toxic = np.array([example.toxic for example in examples])
+    room = np.array([lengthiness(example.characters) for example in examples])
+    anchor, pooled = np.array(list(anchors.values())), np.isin(list(anchors), accepted)
+    shares_by_rank = FURTHER_MATCH ** (np.arange(len(mentions)) - np.searchsorted(example_of, example_of))
+
+    # The shared weight, the allowance, and each term's own departure.
+    values = np.concatenate([[0.0, start.allowance], np.zeros(len(anchors))])
+    penalties = np.concatenate([[SHARED_PENALTY] * 2, np.full(len(anchors), OWN_PENALTY)])
+    squared_gradients, shares = np.ones(len(values)), np.empty(len(mentions))
+
+    def weights() -> np.ndarray:
+        return np.maximum(anchor + values[0] * pooled + values[2:], 0)
 
-
-def _fit_weights(examples: pa.Table, start: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-    """Weights that are not negative, by gradient descent with a step size of its own for each."""
-    toxic, mentions = examples["toxic"].to_numpy(), examples["mentions"].combine_chunks()
-    example_of = pc.list_parent_indices(mentions).to_numpy()
-    mention_of, term_of = pc.list_parent_indices(mentions.flatten()).to_numpy(), mentions.flatten().flatten().to_numpy()
-    shares_by_rank = FURTHER_CLAUSE ** (np.arange(len(example_of)) - np.searchsorted(example_of, example_of))
-
-    # Among terms without a weight so far, this floor lets the strongest count first.
-    floor = strengths / 1000
-    weights, squared_gradients, shares = np.maximum(start, floor), np.ones(len(start)), np.empty(len(example_of))
     for step in range(GRADIENT_STEPS):
-        mention_weights = np.bincount(mention_of, weights[term_of], len(example_of))
+        mention_weights = weights()[term_of]
         shares[np.lexsort((-mention_weights, example_of))] = shares_by_rank
-        log_odds = BASE_LOG_ODDS + np.bincount(example_of, mention_weights * shares, len(toxic))
-        errors = 1 / (1 + np.exp(-log_odds)) - toxic
+        surplus = np.bincount(example_of, mention_weights * shares, len(examples)) - values[1] * room
+        errors = 1 / (1 + np.exp(-BASE_LOG_ODDS - np.maximum(surplus, 0))) - toxic
 
-        moved = weights - start
-        penalties = ABSOLUTE_PENALTY / strengths**2 * np.sign(moved) + SQUARED_PENALTY * moved
-        gradients = np.bincount(term_of, (errors[example_of] * shares)[mention_of], len(start)) + penalties
+        by_term = np.bincount(term_of, errors[example_of] * shares, len(anchors))
+        gradients = np.concatenate([[by_term @ pooled, -errors @ (room * (surplus > 0))], by_term]) + penalties * values
         squared_gradients = 0.9 * squared_gradients + gradients**2
-        weights = np.maximum(weights - gradients / np.sqrt((squared_gradients + 1) * (1 + step / 10)), floor)
-    return weights
+        values -= gradients / np.sqrt((squared_gradients + 1) * (1 + step / 10))
+        values[1] = np.clip(values[1], 0, MAX_ALLOWANCE)
+
+    insults = {term: weight for term, weight in zip(anchors, weights().tolist()) if weight > NEGLIGIBLE_WEIGHT}
+    return replace(start, insults=insults, allowance=float(values[1]))

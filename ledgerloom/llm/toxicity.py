@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.abuse_grammar import ClauseMatcher, Lexicon, text_score
+from ledgerloom.llm.abuse_grammar import ClauseMatcher, Lexicon
 from ledgerloom.llm.corpus import decodable_text, ids_and_texts
 from ledgerloom.llm.tasks import Batches, Portions, map_batches, supply_package, text_slices
 
@@ -30,7 +30,7 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float) -> Data
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = ClauseMatcher(lexicon)
         for texts in batches:
-            yield pa.array([text_score(matcher.clauses(text.as_py())) for text in texts], pa.float64())
+            yield pa.array([matcher.judge(text.as_py()).score for text in texts], pa.float64())
 
     return documents.where(score(decodable_text()) < threshold)
 
@@ -38,5 +38,5 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float) -> Data
 def _score_texts(lexicon: Lexicon, batches: Batches) -> Portions:
     matcher = ClauseMatcher(lexicon)
     for batch in text_slices(batches):
-        clauses = list(map(matcher.clauses, batch["text"].to_pylist()))
-        yield batch["doc_id"], list(map(text_score, clauses)), clauses
+        scores, clauses = zip(*map(matcher.judge, batch["text"].to_pylist()))
+        yield batch["doc_id"], scores, clauses

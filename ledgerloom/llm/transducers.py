@@ -1,14 +1,18 @@
 """Weighted finite-state transducers that write one symbol for each that they read (Mohri, 1997).
 
-The weights along a path are multiplied, and of several paths the heaviest counts.
+The weights along a path are multiplied.
 """
 
+import operator
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 State = Hashable
 Symbol = Hashable
+# An input that offers one or more weighted readings at each position.
+Lattice = Iterable[Sequence[tuple[Symbol, float]]]
 
 
 class Arc(NamedTuple):
@@ -58,14 +62,21 @@ class Transducer:
 
         return Transducer.from_rules(self.arcs[0], (0, 0), step, final_weight)
 
-    def best_weight(self, lattice: Iterable[Sequence[tuple[Symbol, float]]]) -> float:
-        """The heaviest accepted path, or 0, through an input that offers weighted readings at each position."""
+    def best_weight(self, lattice: Lattice) -> float:
+        """The weight of the heaviest accepted path, or 0."""
+        return self._over_paths(lattice, max)
+
+    def total_weight(self, lattice: Lattice) -> float:
+        """The weights of all accepted paths, added up."""
+        return self._over_paths(lattice, operator.add)
+
+    def _over_paths(self, lattice: Lattice, combine: Callable[[float, float], float]) -> float:
         weights = {0: 1.0}
         for readings in lattice:
             reached: dict[int, float] = {}
             for state, so_far in weights.items():
                 for symbol, reading_weight in readings:
                     for _, target, arc_weight in self.arcs[state][symbol]:
-                        reached[target] = max(reached.get(target, 0.0), so_far * reading_weight * arc_weight)
+                        reached[target] = combine(reached.get(target, 0.0), so_far * reading_weight * arc_weight)
             weights = reached
-        return max((weight * self.final_weights[state] for state, weight in weights.items()), default=0.0)
+        return reduce(combine, (weight * self.final_weights[state] for state, weight in weights.items()), 0.0)

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm import jobs
-from ledgerloom.llm.abuse_grammar import ClauseMatcher, Lexicon, text_score
-from ledgerloom.llm.lexicon_learning import learn_lexicon
+from ledgerloom.llm.abuse_grammar import ClauseMatcher, Lexicon
+from ledgerloom.llm.lexicon_learning import MAX_ALLOWANCE, learn_lexicon
 from ledgerloom.llm.toxicity import drop_toxic, score_toxicity
 from ledgerloom.llm.transducers import Arc, Transducer
 from tests.builders import frame
@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def score(text: str, lexicon: Lexicon = Lexicon()) -> float:
-    return text_score(ClauseMatcher(lexicon).clauses(text))
+    return ClauseMatcher(lexicon).judge(text).score
 
 
 def test_a_composition_does_what_its_parts_do_in_turn():
@@ -28,6 +28,7 @@ def test_a_composition_does_what_its_parts_do_in_turn():
     composed = swap.compose(even_bs)
     assert [composed.best_weight([(symbol, 1.0)] for symbol in text) for text in ("aab", "abb")] == [8.0, 0.0]
     assert composed.best_weight([[("a", 1.0), ("b", 0.25)]]) == 0.5
+    assert composed.total_weight([[("a", 1.0), ("b", 0.25)]] * 2) == 4.0 + 0.25
 
 
 @pytest.mark.parametrize(
@@ -41,6 +42,7 @@ def test_a_composition_does_what_its_parts_do_in_turn():
         ("Go kill yourself", "Weeds kill crops. You should know."),
         ("You idiot. I will hurt you.", 'He shouted "You idiot. I will hurt you."'),
         ('"You idiot"', '"You idiot," she said.'),
+        ("A pathetic, worthless, stupid idiot", "the trash " * 5_000),
         ("She said so. You are a pathetic clown", "The trash. " * 5_000),
     ],
     ids=lambda text: text[:30],
@@ -56,6 +58,17 @@ def test_clauses_are_located_and_an_intensifier_adds_weight():
     assert math.isclose(first.weight, 1.5 * second.weight)
 
 
+def test_every_attack_of_a_clause_counts_and_a_repeated_clause_counts_once():
+    assert math.isclose(score("A clown and a loser"), score("A clown. And a loser"))
+    assert score("A clown. " * 9) == score("A clown.") < score("A clown and a loser")
+
+
+def test_the_allowance_excuses_a_stray_word_in_a_long_text_but_not_a_threat():
+    lexicon, long_text = Lexicon(allowance=MAX_ALLOWANCE), prose(1, 60_000)
+    assert score(f"{long_text}. An idiot", lexicon) < 0.3 < score("An idiot", lexicon)
+    assert score(f"{long_text}. I will kill you", lexicon) > 0.3
+
+
 def test_learning_finds_stems_and_leaves_out_what_only_keeps_them_company(spark):
     toxic = [(number, f"{prose(number, 30)} zorgblat{'aeiou'[number % 5]}") for number in range(10)]
     copies = [(number, "a bystander of the zorgblata") for number in range(10, 16)]
@@ -101,7 +114,7 @@ def test_learning_removes_most_held_out_errors_of_the_starting_lexicon(held_out,
     assert sum(label != predicted for label, predicted in held_out.values()) < starting_errors / 3
 
 
-@pytest.mark.xfail(strict=True, reason="a target not yet met: on 3,000 labels it finds about 9 documents per error")
+@pytest.mark.xfail(strict=True, reason="a target not yet met: on 3,000 labels it finds about 14 documents per error")
 def test_twenty_toxic_documents_are_found_for_each_held_out_error(held_out):
     outcomes = Counter(held_out.values())
     assert outcomes[1, 1] > 20 * (outcomes[1, 0] + outcomes[0, 1]), outcomes
