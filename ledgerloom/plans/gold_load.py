@@ -2,8 +2,11 @@
 
 import datetime
 import logging
+import operator
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,13 @@ log = logging.getLogger(__name__)
 LANES_PER_MONTH = 16
 
 
+class _Screened(NamedTuple):
+    """What is left to do for a table once its rows are screened. The two steps don't depend on each other."""
+
+    new_rows: Callable[[], DataFrame]
+    quarantine: Callable[[], None] = lambda: None
+
+
 class GoldLoad:
     """One load of staged rows. It only ever adds rows, and only those that are not stored yet.
 
@@ -74,7 +84,7 @@ class GoldLoad:
         return self.warehouse.table(spec).read_load(self.load_id).select(spec.columns)
 
     def _draft(self, spec: TableSpec) -> Draft:
-        new_rows: Callable[[DataFrame], DataFrame] = {
+        screen: Callable[[DataFrame], _Screened] = {
             model.DIM_DATE: self._new_days,
             model.DIM_CLIENT: self._new_clients,
             model.DIM_PRODUCT: self._new_accounts,
@@ -83,34 +93,42 @@ class GoldLoad:
         }[spec]
         stored = self.warehouse.read(spec)
         with scratch_scope():
-            return _checked_draft(self.warehouse, spec, new_rows(stored), stored)
+            new_rows, quarantine = screen(stored)
+            steps = [lambda: _checked_draft(self.warehouse, spec, new_rows(), stored), quarantine]
+            draft, _ = side_by_side(self.warehouse.spark, operator.call, steps)
+        return draft
 
-    def _new_days(self, stored: DataFrame) -> DataFrame:
-        return self.warehouse.calendar.missing_days(stored)
+    def _new_days(self, stored: DataFrame) -> _Screened:
+        return _Screened(partial(self.warehouse.calendar.missing_days, stored))
 
-    def _new_clients(self, stored: DataFrame) -> DataFrame:
+    def _new_clients(self, stored: DataFrame) -> _Screened:
         spec = model.DIM_CLIENT
         clients = cleaning.clean_clients(self.staged[model.STG_CLIENT])
         screened = dimensions.screen_clients(clients, self.warehouse.calendar)
         candidates = materialize(dimensions.unstored_members(screened, stored, spec), "new-clients")
-        self._quarantine_members(spec, model.STG_CLIENT, candidates)
-        return dimensions.with_member_keys(accepted(candidates), stored, spec)
+        return _Screened(
+            partial(dimensions.with_member_keys, accepted(candidates), stored, spec),
+            partial(self._quarantine_members, spec, model.STG_CLIENT, candidates),
+        )
 
-    def _new_accounts(self, stored: DataFrame) -> DataFrame:
+    def _new_accounts(self, stored: DataFrame) -> _Screened:
         spec = model.DIM_PRODUCT
         enrollments = cleaning.clean_enrollments(self.staged[model.STG_PRODUCT])
         unknown = dimensions.unknown_member(self.warehouse.spark, min(self.batches, default=None))
         screened = stack([dimensions.screen_accounts(enrollments), unknown])
         candidates = materialize(dimensions.unstored_members(screened, stored, spec), "new-accounts")
-        self._quarantine_members(spec, model.STG_PRODUCT, candidates)
-        accounts = dimensions.with_member_keys(accepted(candidates), stored, spec)
-        return accounts.withColumn("source_batch", F.col("batch_date"))
+        keyed = partial(dimensions.with_member_keys, accepted(candidates), stored, spec)
+        return _Screened(
+            lambda: keyed().withColumn("source_batch", F.col("batch_date")),
+            partial(self._quarantine_members, spec, model.STG_PRODUCT, candidates),
+        )
 
     def _quarantine_members(self, spec: TableSpec, source: TableSpec, screened: DataFrame) -> None:
         raw = dimensions.rows_behind_rejections(self.staged[source], screened, spec)
         self.warehouse.quarantine(spec).add(raw, source.columns)
 
-    def _new_transactions(self, stored: DataFrame) -> DataFrame:
+    def _new_transactions(self, stored: DataFrame) -> _Screened:
+        spec = model.FACT_TRANSACTION
         ensure_unknown_member(self.warehouse)
         resolved = facts.resolve_transactions(
             cleaning.clean_transactions(self.staged[model.STG_TRANSACTION], as_delivered(model.STG_TRANSACTION)),
@@ -119,28 +137,25 @@ class GoldLoad:
             self.warehouse.calendar,
         )
         orphaned_from = F.when(F.col("is_orphan"), F.col("account_number")).alias("delivered_account")
-        loadable = self._loadable(model.FACT_TRANSACTION, resolved, stored, orphaned_from)
-        return _unstored(loadable, stored, facts.transaction_identity())
+        keyed = _keyed_facts(spec, resolved, stored, orphaned_from)
+        return _Screened(
+            partial(_unstored, accepted(keyed).drop("delivered"), stored, facts.transaction_identity()),
+            partial(self.warehouse.quarantine(spec).add_delivered, keyed),
+        )
 
-    def _new_interactions(self, stored: DataFrame) -> DataFrame:
+    def _new_interactions(self, stored: DataFrame) -> _Screened:
         spec = model.FACT_INTERACTION
         resolved = facts.resolve_interactions(
             cleaning.typed_interactions(self.staged[model.STG_INTERACTION], as_delivered(model.STG_INTERACTION)),
             self._members(model.DIM_CLIENT),
             self.warehouse.calendar,
         )
-        alike = self._loadable(spec, resolved, stored).groupBy(*spec.attributes, *batch_columns(resolved))
-        return _unstored(alike.agg(F.min(spec.key).alias(spec.key)), stored, facts.interaction_identity())
-
-    def _loadable(self, spec: TableSpec, resolved: DataFrame, stored: DataFrame, *notes: Column) -> DataFrame:
-        """Quarantine the rejected rows, and give the others their keys."""
-        # Both outcomes are read from one written copy, in which only rejected rows keep their raw values.
-        evidence = F.when(F.col("reason").isNotNull(), F.col("delivered")).alias("delivered")
-        screened = resolved.select(*spec.attributes, *notes, *batch_columns(resolved), "reason", evidence)
-        # Keys are given this early because they tell equal rows apart, which lets later shuffles spread them.
-        keyed = with_unique_keys(screened, stored, spec.key)
-        self.warehouse.quarantine(spec).add_delivered(keyed)
-        return accepted(keyed).drop("delivered")
+        keyed = _keyed_facts(spec, resolved, stored)
+        alike = accepted(keyed).groupBy(*spec.attributes, *batch_columns(resolved))
+        return _Screened(
+            partial(_unstored, alike.agg(F.min(spec.key).alias(spec.key)), stored, facts.interaction_identity()),
+            partial(self.warehouse.quarantine(spec).add_delivered, keyed),
+        )
 
     def _members(self, spec: TableSpec) -> DataFrame:
         """The dimension as the facts of this load may see it."""
@@ -151,6 +166,14 @@ class GoldLoad:
         return members.withColumn("known_from", F.when(~added_in.isin(overtaking), added_in))
 
 
+def _keyed_facts(spec: TableSpec, resolved: DataFrame, stored: DataFrame, *notes: Column) -> DataFrame:
+    """One written copy of the accepted and the rejected rows, in which only the latter keep their raw values."""
+    evidence = F.when(F.col("reason").isNotNull(), F.col("delivered")).alias("delivered")
+    screened = resolved.select(*spec.attributes, *notes, *batch_columns(resolved), "reason", evidence)
+    # Keys are given this early because they tell equal rows apart, which lets later shuffles spread them.
+    return with_unique_keys(screened, stored, spec.key)
+
+
 def _unstored(loadable: DataFrame, stored: DataFrame, identity: Sequence[Column]) -> DataFrame:
     batch = "batch_date" if batch_columns(loadable) else None
     return arranged_by_month(unseen(loadable, stored, identity, day="date_key", batch=batch))

@@ -71,5 +71,6 @@ class Folder:
 
     def hadoop_path(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system that holds the folder, and its path there."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Under its full name the class takes one call to find; package by package it takes five, all slower.
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -234,3 +234,9 @@ def test_overlong_text_is_refused_if_widths_are_checked(spark, tmp_path):
     strict = Warehouse(spark, tmp_path / "strict", check_widths=True)
     with pytest.raises(ConstraintViolation, match=r"width\(account_status\)"):
         GoldLoad(strict, stage(extract(spark, enrollment(account_status="x" * 21)))).run([DIM_PRODUCT])
+
+
+def test_facts_are_not_published_while_their_rejected_rows_are_not_kept(spark, warehouse):
+    with crash_before_publishing("quarantine/fact_transaction"), pytest.raises(Crash):
+        load_extract(warehouse, extract(spark, *DELIVERY), "march")
+    assert not warehouse.table(model.FACT_TRANSACTION).has_load("march")
