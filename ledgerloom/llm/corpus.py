@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import shuffle_partitions
+
+LOT_BITS = 62
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `documents`, `embeddings` or `labels` of a data folder."""
@@ -27,11 +31,27 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_id(), decodable_text())
 
 
+def with_lots(texts: DataFrame) -> DataFrame:
+    """Add `lot`, the leading `LOT_BITS` of a hash of doc_id and text. It orders and spreads rows that share an id."""
+    return texts.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - LOT_BITS))
+
+
 def one_row_per_key(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each value in the only column of `wanted`, one of the documents whose `key` it is.
 
-    The join and the removal of repeated rows share one shuffle of the documents.
+    The removal of repeated rows and the join share one shuffle of the documents. Each task drops its own repeats
+    before it, so a row with any number of them is sent once per task.
     """
     # Were the key cast only in the join, Spark would not see that the rows are partitioned by it afterwards.
     keyed = documents.select(key.cast(wanted.schema[0].dataType).alias("key"), F.struct("*").alias("document"))
-    return keyed.join(wanted.toDF("key"), "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return keyed.dropDuplicates(["key"]).join(wanted.toDF("key"), "key", "left_semi").select("document.*")
+
+
+def replicated(rows: DataFrame, times: str, run_length: int = 10_000) -> DataFrame:
+    """Each row as often as its column `times` says, without that column. Many tasks share a frequent row, in runs."""
+    runs = rows.where(F.col(times) > 0).select(
+        F.struct("*").dropFields(times).alias("row"),
+        F.explode(F.sequence(times, F.lit(1), F.lit(-run_length))).alias("left"),
+    )
+    run = F.array_repeat(F.lit(0), F.least("left", F.lit(run_length)).cast("int"))
+    return runs.repartition(shuffle_partitions(rows), "row", "left").select("row", F.explode(run)).select("row.*")

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm.corpus import ids_and_texts
+from ledgerloom.llm.corpus import LOT_BITS, ids_and_texts, replicated, with_lots
 from ledgerloom.llm.count_min import CountMin, pack_ascending, unpack_ascending
 from ledgerloom.llm.tasks import Portions, map_cogroups, map_groups
+from ledgerloom.runtime.scratch import materialize
 
+_WORD = r"[^\x20\x09-\x0D]+"
 # The 64-bit FNV prime, by which a window's hash takes in one word after another.
 _WINDOW_MULTIPLIER = np.uint64(0x100000001B3)
 # A bucket of the second pass gets the windows of this many chunks if all of them are estimated repeated.
@@ -38,8 +40,9 @@ def remove_repeated_passages(
     """Each row's doc_id, n_words, n_removed and `text`, its remaining words joined by single spaces.
 
     Words are parted by ASCII white space and compared unchanged. Earlier means a smaller doc_id, or an earlier start
-    in the same document. Null ids come first, and rows with equal ids in the order of their texts, so one of two
-    identical rows stays. Windows are judged on the input. A text with fewer words than a window loses nothing.
+    in the same document. Null ids come first, and rows with equal ids in the order of their unsigned
+    `xxhash64(doc_id, text)`, so one of several identical rows stays. Windows are judged on the input. A null text is
+    empty, and a text with fewer words than a window loses nothing. Any share of the rows may have one id or text.
 
     The sketch has `depth` rows of `counters_per_byte` counters for each byte of the corpus, which lets through about
     5% of the unique windows of prose. A task holds `chunk_bytes` of text, with some 40 times that in working memory,
@@ -48,12 +51,44 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("a window needs a word")
-    texts = ids_and_texts(documents)
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    texts = with_lots(ids_and_texts(documents))
+    corpus_bytes, heaviest_repeats = _measure(texts)
     sketch = CountMin(math.ceil(corpus_bytes * counters_per_byte), depth, shard_counters)
     chunk_count = math.ceil(corpus_bytes / chunk_bytes)
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunk_count)))
+    if heaviest_repeats <= chunk_bytes:
+        return _without_repeats(texts, window_words, sketch, chunk_count)
+
+    # Identical rows share a chunk, and these would swamp it. One of each is enough to judge all others by.
+    tallies = materialize(texts.groupBy(texts.columns).agg((F.count("*") - 1).alias("repeats")), "different-rows")
+    firsts = _without_repeats(tallies.drop("repeats"), window_words, sketch, chunk_count)
+    return firsts.unionByName(_repeated_rows(tallies, window_words))
+
+
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of the corpus, and the most that the repeats of any one row take."""
+    size = F.octet_length("text") + 1
+    alike = texts.groupBy("lot").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    corpus_bytes, heaviest_repeats = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    return corpus_bytes or 1, heaviest_repeats or 0
+
+
+def _repeated_rows(tallies: DataFrame, window_words: int) -> DataFrame:
+    """The results of the rows that repeat another one: they lose every word, unless they have no window."""
+    worded = tallies.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    n_words = F.size("words").cast("long")
+    results = worded.select(
+        "doc_id",
+        n_words.alias("n_words"),
+        F.when(n_words < window_words, 0).otherwise(n_words).alias("n_removed"),
+        F.when(n_words < window_words, F.array_join("words", " ")).otherwise("").alias("text"),
+        "repeats",
+    )
+    return replicated(results, "repeats")
+
 
+def _without_repeats(texts: DataFrame, window_words: int, sketch: CountMin, chunk_count: int) -> DataFrame:
+    """The three passes: sketch the windows, group those estimated repeated, and cut. A chunk is a range of lots."""
+    chunks = texts.withColumn("chunk", F.call_function("div", F.col("lot"), F.lit(2**LOT_BITS // chunk_count + 1)))
     sketches = map_groups(
         chunks, "chunk", partial(_sketch_chunk, sketch, window_words), "chunk long, shard long, message binary"
     )
@@ -81,7 +116,8 @@ class _Chunk:
     """The words of a chunk's documents in one row, earliest first. A window is known by its start in that row."""
 
     def __init__(self, documents: pa.Table, window_words: int):
-        documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+        order = [(name, "ascending") for name in ("doc_id", "lot", "text")]
+        documents = documents.sort_by(order, null_placement="at_start")
         texts = [text.split() for text in documents["text"].cast(pa.binary()).to_pylist()]
         self.number = documents["chunk"][0].as_py()
         self.doc_ids = documents["doc_id"].combine_chunks()
@@ -157,9 +193,10 @@ def _candidate_windows(
 
 def _later_occurrences(messages: pa.Table) -> Portions:
     """Group one bucket's windows, and tell each chunk the starts of those that are not the first of their group."""
+    messages = messages.sort_by("chunk")
     digests = np.frombuffer(b"".join(messages["digests"].to_pylist()), np.uint64).reshape(-1, 2)
     doc_ids = [unpack_ascending(packed) for packed in messages["doc_ids"].to_pylist()]
-    # A chunk sends a digest once, and an id lies in one chunk, so the ids alone order a group.
+    # A chunk sends a digest once, and chunks are in the order of their lots, so id and chunk order a group.
     by_id = np.argsort(np.concatenate(doc_ids), kind="stable")
     later = np.empty(len(digests), bool)
     later[by_id] = _repeats_an_earlier_row(digests[by_id])

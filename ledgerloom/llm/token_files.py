@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import pfor
-from ledgerloom.llm.corpus import ids_and_texts
+from ledgerloom.llm.corpus import ids_and_texts, with_lots
 from ledgerloom.llm.tasks import Batches, Portions, map_batches, runs, text_slices
 from ledgerloom.llm.tokens import TOKEN_ID, Vocabulary
 
@@ -39,11 +39,13 @@ class TokenFiles:
         """Tokenize the documents into a new folder, each block as wide as `percentile` percent of its values need.
 
         An empty or null text is stored as its end id alone. Null ids come first, and rows with equal ids are all
-        stored, in the order of their texts.
+        stored, in the order of their unsigned `xxhash64(doc_id, text)`. An id on very many rows spans several parts.
         """
         if not 0 < percentile <= 100:
             raise ValueError("percentile must be above 0 and at most 100")
-        ordered = ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        texts = with_lots(ids_and_texts(documents)).withColumn("origin", F.spark_partition_id())
+        ranged = texts.repartitionByRange("doc_id", "lot", "origin")
+        ordered = ranged.sortWithinPartitions("doc_id", "lot", "text").select("doc_id", "text")
         segments = map_batches(ordered, partial(_encode_part, vocabulary, percentile), _SEGMENT)
         segments.withColumn("part", F.spark_partition_id()).write.options(**_FILE_OPTIONS).save(
             f"{self.path}/segments", format="parquet"

@@ -1,6 +1,7 @@
 """Small made-up corpora, and the tokenizer used directly as the truth about token ids."""
 
 import random
+from collections import Counter
 from collections.abc import Sequence
 from functools import cache
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from ledgerloom.llm import settings
 
@@ -52,9 +54,20 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING_NAMES))
 
 
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage returns."""
+    return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
+
+
 def in_id_order(rows: Sequence[tuple]) -> list[tuple]:
-    """Null ids first, and equal ids by text."""
-    return sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    """Null ids first, and equal ids by a hash that takes in the id and then the text, as Spark's does."""
+
+    def precedence(row: tuple) -> tuple:
+        doc_id, text = row[:2]
+        seed = 42 if doc_id is None else xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+        return doc_id is not None, doc_id, xxh64_intdigest((text or "").encode(), seed)
+
+    return sorted(rows, key=precedence)
 
 
 def true_ids(text: str | None) -> list[int]:

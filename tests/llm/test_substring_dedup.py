@@ -6,12 +6,15 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import jobs, sql
+from ledgerloom.llm.corpus import replicated
 from ledgerloom.llm.count_min import CountMin, pack_ascending, unpack_ascending
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
+from tests.builders import frame
 from tests.comparison import assert_matches_sql, bag, listed
-from tests.llm.corpora import ODD_ROWS, documents, in_id_order, prose
+from tests.llm.corpora import ODD_ROWS, documents, in_id_order, largest_partition, prose
 
 
 def plain_removal(rows: list[tuple], window: int) -> Counter:
@@ -60,6 +63,27 @@ def test_removal_equals_brute_force(spark, many_partitions, plan_of, counters_pe
     assert plan_of(remaining).count("ReusedExchange") == 2
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_different_texts_under_one_id_are_spread_and_judged_in_one_order(spark, many_partitions, shared_id):
+    rows = [(shared_id, f"{prose(number, 20)} {prose(-1 - number % 5, 5 + number % 7)}") for number in range(10, 310)]
+    remaining = remove_repeated_passages(documents(spark, rows), 5, chunk_bytes=1_000)
+    assert bag(remaining) == plain_removal(rows, 5)
+    assert largest_partition(remaining) < len(rows) / 3
+
+
+def test_very_many_identical_rows_are_judged_by_one_of_them(spark):
+    repeated = [(5, prose(5, 30)), (None, " too\tshort "), (6, None)] * 200
+    rows = [*ODD_ROWS[:-1], *repeated, (1, prose(5, 8)), (9, prose(5, 40))]
+    assert bag(remove_repeated_passages(documents(spark, rows), 5, chunk_bytes=2_000)) == plain_removal(rows, 5)
+
+
+def test_a_frequent_row_is_replicated_by_many_tasks(spark):
+    times = {"never": 0, "once": 1, "one run": 10, None: 1_003}
+    rows = replicated(frame(spark, "name string, times long", list(times.items())), "times", run_length=10)
+    assert bag(rows) == Counter({(name,): count for name, count in times.items()})
+    assert largest_partition(rows.where(F.col("name").isNull())) < times[None] / 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "too short"), (2, "too short"), (3, None)]], ids=["no rows", "no windows"])
 def test_nothing_to_compare(spark, rows):
     assert Counter(listed(remove_repeated_passages(documents(spark, rows)))) == plain_removal(rows, 20)

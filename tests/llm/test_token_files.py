@@ -5,6 +5,7 @@ from itertools import accumulate, chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -91,3 +92,14 @@ def test_the_job_reports_places_and_checksums(spark, small_data):
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row["doc_id"], start, len(own), zlib.crc32(own)) for row, start, own in zip(rows, starts, ids)]
     assert sorted(listed(jobs.token_file_contents(spark, small_data))) == expected
+
+
+@pytest.mark.parametrize("different_texts", [1, 400])
+def test_an_id_on_most_rows_spans_several_parts(spark, tmp_path, many_partitions, different_texts):
+    rows = [*((7, prose(number % different_texts, 5)) for number in range(400)), (None, "before"), (9, "after")]
+    TokenFiles(spark, str(tmp_path)).write(documents(spark, rows).repartition(8), settings.vocabulary())
+    stored = sorted(TokenFiles(spark, str(tmp_path)).documents().collect(), key=lambda row: row.start)
+    expected = [(doc_id, true_ids(text)) for doc_id, text in in_id_order(rows)]
+    assert [(row.doc_id, id_list(row.token_ids)) for row in stored] == expected
+    segments = spark.read.parquet(str(tmp_path / "segments")).selectExpr("part", "size(doc_ids) AS documents")
+    assert max(count for _, count in segments.groupBy("part").sum("documents").collect()) < len(rows) / 3
