@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import literal_table, shuffle_partitions
+from ledgerloom.operators.joins import slices_of_hot_keys
+from ledgerloom.operators.ranking import with_position
 
 # Weights are rounded to shares of this many slots, and a positive weight gets at least one.
 RESOLUTION = 10_000
@@ -75,7 +77,7 @@ def schedule_documents(
     short, which leaves a gap in the positions. Weights are shared out among the sources that have documents.
 
     Texts are not read. The order within a source follows from `seed` and doc_id, so rows with equal or null ids
-    are neighbours, in no fixed order.
+    are neighbours, in no fixed order. Neither a source nor an id is gathered in one task, however many rows it has.
     """
     spark = documents.sparkSession
     names = literal_table(spark, enumerate(mixture.weights), "stream int, name string")
@@ -158,8 +160,11 @@ def _whole_shares(weights: Mapping[int, float]) -> dict[int, int]:
 def _ranked(streams: DataFrame) -> DataFrame:
     """Add each row's rank by `lot` in its stream, from 0, without gathering a stream in one task.
 
-    Lots are uniform, so their leading bits cut even the largest stream into equal buckets that are in order.
+    Lots are uniform, so their leading bits cut even the largest stream into equal buckets that are in order. Only an
+    id on very many rows would crowd a bucket; a range sort then gives the same ranks, at the price of a stored copy.
     """
+    if slices_of_hot_keys(streams, F.col("lot")):
+        return _ranked_in_ranges(streams)
     bits = (4 * shuffle_partitions(streams)).bit_length()
     bucketed = streams.withColumn("bucket", F.shiftright("lot", 64 - bits))
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
@@ -168,6 +173,13 @@ def _ranked(streams: DataFrame) -> DataFrame:
     return bucketed.join(offsets, ["stream", "bucket"]).withColumn("rank", F.col("before") + within)
 
 
+def _ranked_in_ranges(streams: DataFrame) -> DataFrame:
+    """Rows of one lot are parted by the partition that they come from, which a retried task reproduces."""
+    ordered = with_position(streams.withColumn("origin", F.spark_partition_id()), ["stream", "lot", "origin"], "rank")
+    firsts = ordered.groupBy("stream").agg(F.min("rank").alias("first"))
+    return ordered.join(F.broadcast(firsts), "stream").withColumn("rank", F.col("rank") - F.col("first"))
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from ledgerloom.llm import jobs
 from ledgerloom.llm.mixing import Mixture, mixed_documents, pfair_period, schedule_documents, tempered_mixture
 from tests.comparison import bag, listed
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, largest_partition
 
 
 def corpus(spark, sizes: dict, partitions: int = 3):
@@ -55,6 +55,20 @@ def test_the_mix_holds_its_weights_until_a_source_runs_dry(spark, no_broadcast,
     assert listed(mixed, "doc_id", "slot") == [(row.doc_id, "theirs") for row in selected]
 
 
+@pytest.mark.parametrize("shared_id", ["7", "NULL"])
+def test_an_id_on_most_rows_is_ranked_by_many_tasks(spark, many_partitions, monkeypatch, shared_id):
+    docs = spark.range(0, 6_000, numPartitions=16).selectExpr(
+        f"IF(id % 5 = 0, id, {shared_id}) AS doc_id", "IF(id % 4 = 0, 'code', 'web') AS source"
+    )
+    schedule = schedule_documents(docs, Mixture({"web": 2, "code": 1}))
+    assert largest_partition(schedule) < 2_000
+
+    monkeypatch.setattr("ledgerloom.llm.mixing.slices_of_hot_keys", lambda *_: {})
+    in_buckets = schedule_documents(docs, Mixture({"web": 2, "code": 1}))
+    assert largest_partition(in_buckets) > 3_000
+    assert bag(schedule) == bag(in_buckets)
+
+
 def test_a_small_source_is_read_again_up_to_its_epochs(spark):
     schedule = schedule_documents(corpus(spark, {"web": 100, "books": 10}), Mixture({"books": 0.5}, 0.5), 1, epochs=3)
     reads = bag(mixed_documents(schedule), "source", "doc_id")
