@@ -40,7 +40,8 @@ def assign_shards(
     A node's width is its range in a numeric dimension and its number of different values in any other, as a share
     of the whole corpus's; of equal widths the first counts. Nulls sort first, and ties are split by a hash, so a value
     that most rows share is cut like any other. Equal texts, repeated rows among them, lie at the least of their
-    values. With fewer documents than shards, some shards are empty.
+    values, and are parted only if they would fill over half a shard. With fewer documents than shards, some shards
+    are empty.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either shards or target_bytes")
@@ -50,6 +51,7 @@ def assign_shards(
         document_id(),
         (F.octet_length(whole_text()).cast("long") + RECORD_BYTES).alias("size"),
         F.xxhash64(whole_text()).alias("unit"),
+        F.monotonically_increasing_id().alias("row"),
         *(F.col(dimension).alias(axis) for dimension, axis in zip(dimensions, axes)),
         *carried,
     )
@@ -57,12 +59,13 @@ def assign_shards(
     total, *extents = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), *(_extent(rows, axis) for axis in axes)).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    rows = _with_heavy_groups_dissolved(rows, MAX_GROUP_SHARE * total / shards)
+    for parted_by in ("doc_id", "row"):
+        rows = _with_heavy_units_parted(rows, MAX_GROUP_SHARE * total / shards, parted_by)
     units = rows.groupBy("unit").agg(F.sum("size").alias("size"), *(F.min(axis).alias(axis) for axis in axes))
     units = materialize(units.withColumns({"shard": F.lit(0), "end": F.lit(shards)}), "shard-units")
     for _ in range((shards - 1).bit_length()):
         units = _split_nodes(units, dict(zip(axes, extents)), total / shards)
-    return _with_slots(skew_safe_join(rows.drop(*axes), units.select("unit", "shard"), ["unit"]).drop("unit"))
+    return _with_slots(skew_safe_join(rows.drop(*axes), units.select("unit", "shard"), ["unit"])).drop("unit", "row")
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None:
@@ -78,10 +81,11 @@ def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None
     placed.repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _with_heavy_groups_dissolved(rows: DataFrame, limit: float) -> DataFrame:
-    """Make each document of a group over `limit` bytes a unit of its own. There are at most two such per shard."""
+def _with_heavy_units_parted(rows: DataFrame, limit: float, by: str) -> DataFrame:
+    """Part each unit of over `limit` bytes by the values of a column. There are at most two such units per shard."""
     heavy = rows.groupBy("unit").agg((F.sum("size") > limit).alias("heavy")).where("heavy")
-    unit = F.when(F.col("heavy"), F.xxhash64("unit", "doc_id")).otherwise(F.col("unit"))
+    heavy = materialize(heavy, "heavy-units")
+    unit = F.when(F.col("heavy"), F.xxhash64("unit", by)).otherwise(F.col("unit"))
     return rows.join(F.broadcast(heavy), "unit", "left").withColumn("unit", unit).drop("heavy")
 
 
@@ -113,7 +117,7 @@ def _split_nodes(units: DataFrame, extents: dict[str, float], shard_bytes: float
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:
-    positioned = with_position(rows, ["shard", "doc_id", "size"], "slot")
+    positioned = with_position(rows, ["shard", "doc_id", "size", "unit", "row"], "slot")
     firsts = positioned.groupBy("shard").agg(F.min("slot").alias("first"))
     return positioned.join(F.broadcast(firsts), "shard").select(
         *rows.columns, (F.col("slot") - F.col("first")).alias("slot")

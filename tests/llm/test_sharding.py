@@ -64,3 +64,10 @@ def test_the_job_makes_shards_that_are_equal_to_within_one_group(spark, medium_d
     groups = [(len(text) + 8) * copies for text, copies in Counter(texts.values()).items()]
     sizes = [sum(row.size for row in shards[shard]) for shard in range(24)]
     assert sizes == pytest.approx([sum(groups) / 24] * 24, abs=max(groups))
+
+
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_one_row_repeated_beyond_half_a_shard_is_parted(spark, shared_id):
+    rows = [(shared_id, "same", "web")] * 300 + [(number, f"{number:04}", "code") for number in range(100, 200)]
+    placed = listed(assign_shards(documents(spark, rows), ["source"], shards=4), "shard", "slot")
+    assert sorted(placed) == [(shard, slot) for shard in range(4) for slot in range(100)]
