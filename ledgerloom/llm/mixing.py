@@ -4,26 +4,55 @@ A source's documents are shuffled and cut into blocks, and each slot of the mix
 block j is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes to the released
 block with the earliest deadline. After any t slots, every source then has w * t blocks, give or take less than one.
 
-With weights as whole shares of a period, the schedule repeats. One period is worked out from the weights alone,
-and Spark places every document by arithmetic on its rank. No row passes through Python.
+Sources of equal weight form a team and take its slots in rotation. Block j of member k of m is the team's block
+j * m + k, whose window lies within the member's own, so the bound holds for each of them. Tempering n documents gives
+fewer than sqrt(2 * n) different weights, however many sources there are.
+
+With weights as whole shares of a period, the schedule repeats. The teams' slots in one period are worked out
+first, and Spark places every document by arithmetic on its rank. No document or source passes through Python.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heappop, heappush
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import literal_table, shuffle_partitions
-from ledgerloom.operators.joins import slices_of_hot_keys
+from ledgerloom.operators.joins import skew_safe_join, slices_of_hot_keys
 from ledgerloom.operators.ranking import with_position
+from ledgerloom.runtime.scratch import materialize
 
-# Weights are rounded to shares of this many slots, and a positive weight gets at least one.
+# Weights are rounded to shares of at least this many slots.
 RESOLUTION = 10_000
+# The period grows until the lightest team has this many, so rounding moves no weight by over a thousandth of itself.
+LEAST_SHARE = 1_000
+
+_BROADCAST_TURNS = 200_000
+_TURNS_PER_ROW = 1_000
+
+
+class TabledWeights(Mapping):
+    """Weights that stay in a table of source and weight. They are fetched only if they are read as a mapping."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    @cached_property
+    def _fetched(self) -> dict[str | None, float]:
+        return dict(self.table.collect())
+
+    def __getitem__(self, source: str | None) -> float:
+        return self._fetched[source]
 
-_OTHER_SOURCES = -1
+    def __iter__(self) -> Iterator[str | None]:
+        return iter(self._fetched)
+
+    def __len__(self) -> int:
+        return len(self._fetched)
 
 
 @dataclass(frozen=True)
@@ -37,34 +66,28 @@ class Mixture:
     other_sources: float = 0.0
 
     def __post_init__(self):
-        if not all(0 <= weight < math.inf for weight in [*self.weights.values(), self.other_sources]):
-            raise ValueError("weights must be finite and not negative")
+        listed = () if isinstance(self.weights, TabledWeights) else self.weights.values()
+        _check_weights(*listed, self.other_sources)
 
 
-def tempered_mixture(
-    documents: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, min_share: float = 0.001
-) -> Mixture:
-    """Weights in proportion to each source's number of documents to the power `exponent`, from 0 to 1.
+def tempered_mixture(documents: DataFrame, exponent: float = 0.5, max_boost: float = 1.25) -> Mixture:
+    """A weight for every source, in proportion to its number of documents to the power `exponent`, from 0 to 1.
 
-    No source gets more than `max_boost` times its natural share, so that none runs dry before about 1 / max_boost of
-    the corpus is used. Sources under `min_share` are mixed as one stream, which bounds the number of weights. If
-    even that stream is under `min_share`, the smallest of the others joins it.
+    No source gets more than `max_boost` times its natural share, so that none runs dry before the mix has about
+    1 / max_boost as many positions as the corpus has documents.
     """
-    total = documents.count()
-    counts = documents.groupBy(_source()).count().where(F.col("count") >= min_share * total)
-    named = sorted(counts.collect(), key=lambda row: (-row["count"], repr(row.source)))
-    if 0 < total - sum(count for _, count in named) < min_share * total:
-        named.pop()
-    sizes = {**dict(named), _OTHER_SOURCES: total - sum(count for _, count in named)}
-
-    waiting = {source: size**exponent for source, size in sizes.items() if size}
-    weights = {}
-    for source in sorted(waiting, key=sizes.get):
-        tempered = (1 - sum(weights.values())) * waiting[source] / sum(waiting.values())
-        weights[source] = min(tempered, max_boost * sizes[source] / total)
-        del waiting[source]
-    other_sources = weights.pop(_OTHER_SOURCES, 0.0)
-    return Mixture(weights, other_sources)
+    sources = materialize(documents.groupBy(_source()).agg(F.count("*").alias("size")), "source-sizes")
+    sizes = sorted(sources.groupBy("size").count().collect())
+    total = sum(size * count for size, count in sizes)
+
+    weights, left, waiting = {}, 1.0, math.fsum(size**exponent * count for size, count in sizes)
+    for size, count in sizes:
+        weights[size] = min(left * size**exponent / waiting, max_boost * size / total)
+        left -= weights[size] * count
+        waiting -= size**exponent * count
+    _check_weights(*weights.values())
+    by_size = literal_table(documents.sparkSession, weights.items(), "size long, weight double")
+    return Mixture(TabledWeights(sources.join(F.broadcast(by_size), "size").select("source", "weight")))
 
 
 def schedule_documents(
@@ -80,47 +103,55 @@ def schedule_documents(
     are neighbours, in no fixed order. Neither a source nor an id is gathered in one task, however many rows it has.
     """
     spark = documents.sparkSession
-    names = literal_table(spark, enumerate(mixture.weights), "stream int, name string")
-    sourced = documents.select(
-        F.struct("*").alias("document"), _source(), F.xxhash64(F.lit(seed), "doc_id").alias("lot")
+    sources = _sources(documents, mixture)
+    blocks = _div(F.col("size") * epochs + block_documents - 1, F.lit(block_documents))
+    by_weight = sources.where(F.col("target") > 0).groupBy("target")
+    summaries = by_weight.agg(
+        F.min("stream").alias("first"),
+        (F.max("stream") - F.min("stream") + 1).alias("members"),
+        F.min(F.struct(blocks.alias("blocks"), "stream")).alias("shortest"),
+        F.max(blocks).alias("most_blocks"),
     )
-    streams = sourced.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "document", "lot", F.coalesce("stream", F.lit(_OTHER_SOURCES)).alias("stream")
+    teams = {team.first: team for team in summaries.collect()}
+    shares = _whole_shares({first: team.target * team.members for first, team in teams.items()})
+    needed = {first: team.most_blocks * team.members + 1 for first, team in teams.items()}
+    slots, period = pfair_period(shares, needed), max(sum(shares.values()), 1)
+
+    def first_slot_without_a_block(first: int) -> int:
+        team = teams[first]
+        cycle, turn = divmod(team.shortest.blocks * team.members + team.shortest.stream - first, shares[first])
+        return cycle * period + slots[first][turn]
+
+    end = min(map(first_slot_without_a_block, teams), default=0)
+    supplies = literal_table(
+        spark,
+        [(team.target, first, team.members, shares[first]) for first, team in teams.items()],
+        "target double, team long, members long, share long",
     )
-
-    sizes = dict(streams.groupBy("stream").count().collect())
-    weights = {**dict(enumerate(mixture.weights.values())), _OTHER_SOURCES: mixture.other_sources}
-    shares = _whole_shares({stream: weights[stream] for stream in sizes if weights[stream]})
-    slots, period = pfair_period(shares), max(sum(shares.values()), 1)
-
-    def first_slot_without_a_block(stream: int) -> int:
-        cycle, turn = divmod(-(-sizes[stream] * epochs // block_documents), shares[stream])
-        return cycle * period + slots[stream][turn]
-
-    end = min(map(first_slot_without_a_block, shares), default=0)
-    supplies = [(stream, share, sizes[stream]) for stream, share in shares.items()]
-    turns = [(stream, turn, slot) for stream in shares for turn, slot in enumerate(slots[stream])]
+    sourced = documents.select(
+        F.struct("*").alias("document"), _source_key(), F.xxhash64(F.lit(seed), "doc_id").alias("lot")
+    )
+    streams = skew_safe_join(sourced, sources, ["key"], "left", keys_like=sources, weight="count").drop("key", "count")
 
     index, block, share = F.col("epoch") * F.col("size") + F.col("rank"), F.col("block"), F.col("share")
-    slot = _div(block, share) * period + F.col("slot_in_period")
+    team_block = block * F.col("members") + F.col("stream") - F.col("team")
+    slot = _div(team_block, share) * period + F.col("slot_in_period")
+    # A member gets `share` of this many slots. Its multiples can outgrow 64 bits.
+    rotation = F.col("members").cast("decimal(38, 0)") * period
     return (
         _ranked(streams)
-        .join(F.broadcast(literal_table(spark, supplies, "stream int, share long, size long")), "stream", "left")
+        .join(F.broadcast(supplies), "target", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("block", _div(index, F.lit(block_documents)))
-        .withColumn("turn", block % share)
-        .join(
-            F.broadcast(literal_table(spark, turns, "stream int, turn long, slot_in_period long")),
-            ["stream", "turn"],
-            "left",
-        )
+        .withColumn("turn", F.coalesce(team_block % share, block))
+        .join(_turns(spark, slots), ["team", "turn"], "left")
         .select(
             "document",
-            (share / period).alias("weight"),
+            (share / rotation.cast("double")).alias("weight"),
             "epoch",
             "block",
-            _div(block * period, share).alias("release"),
-            _div((block + 1) * period + share - 1, share).alias("deadline"),
+            _div(block * rotation, share).alias("release"),
+            _div((block + 1) * rotation + share - 1, share).alias("deadline"),
             slot.alias("slot"),
             (slot * block_documents + index % block_documents).alias("position"),
             F.coalesce(slot < end, F.lit(False)).alias("selected"),
@@ -134,27 +165,72 @@ def mixed_documents(schedule: DataFrame) -> DataFrame:
     return schedule.where("selected").orderBy("position").select("document.*")
 
 
-def pfair_period(shares: Mapping[int, int]) -> dict[int, list[int]]:
-    """The slots that each stream gets among the first sum(shares). Of equal deadlines, the least stream wins."""
-    period = sum(shares.values())
-    slots: dict[int, list[int]] = {stream: [] for stream in shares}
-    unreleased, released = sorted((0, stream) for stream in shares), []
-    for slot in range(period):
+def pfair_period(shares: Mapping[int, int], needed: Mapping[int, int] | None = None) -> dict[int, list[int]]:
+    """The slots that each team gets among the first sum(shares). Of equal deadlines, the least team wins.
+
+    A team leaves once it has its `needed` slots, so a long period costs no more than the blocks that it has to place.
+    """
+    period, needed = sum(shares.values()), needed or shares
+    slots: dict[int, list[int]] = {team: [] for team in shares}
+    slot, unreleased, released = 0, sorted((0, team) for team in shares), []
+    while unreleased or released:
+        if not released:
+            slot = max(slot, unreleased[0][0])
         while unreleased and unreleased[0][0] <= slot:
-            _, stream = heappop(unreleased)
-            heappush(released, (math.ceil((len(slots[stream]) + 1) * period / shares[stream]), stream))
-        _, stream = heappop(released)
-        slots[stream].append(slot)
-        heappush(unreleased, (len(slots[stream]) * period // shares[stream], stream))
+            _, team = heappop(unreleased)
+            heappush(released, (-(-(len(slots[team]) + 1) * period // shares[team]), team))
+        _, team = heappop(released)
+        slots[team].append(slot)
+        if len(slots[team]) < min(shares[team], needed[team]):
+            heappush(unreleased, (len(slots[team]) * period // shares[team], team))
+        slot += 1
     return slots
 
 
+def _check_weights(*weights: float) -> None:
+    if not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("weights must be finite and not negative")
+
+
 def _whole_shares(weights: Mapping[int, float]) -> dict[int, int]:
     """Positive weights as whole numbers. Small whole numbers are kept exactly."""
-    total = sum(weights.values())
+    total = math.fsum(weights.values())
     exact = total <= RESOLUTION and all(weight == int(weight) for weight in weights.values())
-    scale = 1 if exact else RESOLUTION / total
-    return {stream: max(1, round(weight * scale)) for stream, weight in weights.items()}
+    scale = 1 if exact else max(RESOLUTION / total, LEAST_SHARE / min(weights.values()))
+    return {team: round(weight * scale) for team, weight in weights.items()}
+
+
+def _sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's key and count, and its stream with that one's size and target weight.
+
+    Streams are numbered by falling weight, so the members of a team have consecutive numbers.
+    """
+    if isinstance(mixture.weights, TabledWeights):
+        weights = mixture.weights.table
+    else:
+        listed = [(source, float(weight)) for source, weight in mixture.weights.items()]
+        weights = literal_table(documents.sparkSession, listed, "source string, weight double")
+    named = weights.select(_source_key(), _source_key().alias("name"), "weight")
+    counts = documents.groupBy(_source_key()).count().join(named, "key", "left").fillna("others", "name")
+    target = F.coalesce("weight", F.lit(float(mixture.other_sources))).alias("target")
+    sizes = counts.groupBy("name", target).agg(F.sum("count").alias("size"))
+    streams = with_position(sizes, [F.desc("target"), F.xxhash64("name"), "name"], "stream")
+    return materialize(skew_safe_join(counts, streams, ["name"]).drop("name", "weight"), "sources")
+
+
+def _turns(spark: SparkSession, slots: Mapping[int, list[int]]) -> DataFrame:
+    """The slot in the period of each team's every turn, as a table to join. A long one is not broadcast."""
+    runs = [
+        (team, start, own[start : start + _TURNS_PER_ROW])
+        for team, own in slots.items()
+        for start in range(0, len(own), _TURNS_PER_ROW)
+    ]
+    turns = (
+        literal_table(spark, runs, "team long, start long, slots array<long>")
+        .select("team", "start", F.posexplode("slots").alias("place", "slot_in_period"))
+        .select("team", (F.col("start") + F.col("place")).alias("turn"), "slot_in_period")
+    )
+    return turns.hint("broadcast" if sum(map(len, slots.values())) <= _BROADCAST_TURNS else "merge")
 
 
 def _ranked(streams: DataFrame) -> DataFrame:
@@ -177,12 +253,17 @@ def _ranked_in_ranges(streams: DataFrame) -> DataFrame:
     """Rows of one lot are parted by the partition that they come from, which a retried task reproduces."""
     ordered = with_position(streams.withColumn("origin", F.spark_partition_id()), ["stream", "lot", "origin"], "rank")
     firsts = ordered.groupBy("stream").agg(F.min("rank").alias("first"))
-    return ordered.join(F.broadcast(firsts), "stream").withColumn("rank", F.col("rank") - F.col("first"))
+    return skew_safe_join(ordered, firsts, ["stream"], "left").withColumn("rank", F.col("rank") - F.col("first"))
 
 
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _source_key() -> Column:
+    """The source as a key that is never null, so that the documents without one are joined like any others."""
+    return F.coalesce(F.concat(F.lit("="), _source()), F.lit("none")).alias("key")
+
+
 def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

@@ -76,11 +76,34 @@ def test_a_small_source_is_read_again_up_to_its_epochs(spark):
     assert reads.total() in (60, 61)
 
 
-def test_tempering_lifts_small_sources_within_bounds_and_pools_tiny_ones(spark):
+def test_tempering_lifts_small_sources_within_bounds_however_tiny(spark):
     unbounded = tempered_mixture(corpus(spark, {"a": 900, "b": 100}), max_boost=9)
     assert unbounded.weights == pytest.approx({"a": 0.75, "b": 0.25})
-    mixture = tempered_mixture(corpus(spark, {"a": 800, "b": 150, "c": 49, "d": 1}), min_share=0.01)
-    assert mixture.weights == pytest.approx({"a": 0.75, "b": 0.1875}) and mixture.other_sources == pytest.approx(0.0625)
+    mixture = tempered_mixture(corpus(spark, {"a": 800, "b": 150, "c": 49, "d": 1}))
+    assert mixture.weights == pytest.approx({"a": 0.75, "b": 0.1875, "c": 0.06125, "d": 0.00125})
+    assert mixture.other_sources == 0
+
+
+@pytest.mark.parametrize("small", [[8] * 2_000, [1, 1, 1, *range(1, 150)]], ids=["equal", "unequal"])
+def test_each_of_many_small_sources_keeps_to_a_weight_of_its_own(spark, no_broadcast, monkeypatch, small):
+    monkeypatch.setattr("ledgerloom.llm.mixing._BROADCAST_TURNS", 4_500, raising=False)
+    sizes = {None: sum(small) // 2, **{f"site{number}": size for number, size in enumerate(small)}}
+    docs = corpus(spark, sizes).select("doc_id", "source")
+    rows = schedule_documents(docs, tempered_mixture(docs, max_boost=99)).select("document.*", "*").collect()
+    assert len({row.doc_id for row in rows}) == len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+
+    roots = sum(size**0.5 for size in sizes.values())
+    weights = {row.source: row.weight for row in rows}
+    assert weights == pytest.approx({source: size**0.5 / roots for source, size in sizes.items()}, rel=1e-3)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+    owners, served = {row.slot: row.source for row in rows if row.selected}, Counter()
+    for slot in range(len(owners)):
+        source = owners[slot]
+        assert slot * weights[source] - 1 < served[source] < (slot + 1) * weights[source]
+        served[source] += 1
+    assert all(abs(served[source] - len(owners) * weights[source]) < 1 for source in sizes)
+    assert any(4 * served[source] >= size for source, size in sizes.items())
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
