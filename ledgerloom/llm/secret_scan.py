@@ -5,8 +5,10 @@ parses as a private key or a signed token, or hides another credential. So image
 raise no alarm.
 """
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby, product
 from typing import NamedTuple
 
 import pyarrow.compute as pc
@@ -25,15 +27,23 @@ ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_NUMBER = r"[0-9a-f]{32,}"
 MIN_ASSIGNED_LENGTH = 8
+# The base64 digits of the shortest credential that can be confirmed, which is an assignment to the shortest name.
+MIN_ENCODED_LENGTH = math.ceil((len("token=") + MIN_ASSIGNED_LENGTH) * 4 / 3)
 
 _ASSIGNMENT = re.compile(ASSIGNMENT, re.ASCII)
 _PLAIN_PATTERNS = {"access": re.compile(ACCESS_KEY), "hex": re.compile(HEX_NUMBER)}
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----(?P<body>[A-Za-z0-9+/=\\\s]++)-----END \1-----")
 _LINE_BREAKS = re.compile(r"\\+[rn]|\s")
 _DOTTED_TOKEN = re.compile(r"(?<![\w-])(?P<header>e[wy][\w-]{10,}+)\.[\w-]*+\.(?P<signature>[\w-]{32,}+)", re.ASCII)
-_ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
+_DIGIT = "[A-Za-z0-9+/_-]"
+_WRAP = r"[ \t]*(?:[\r\n]|\\+[rn]){1,2}[ \t]*"
+_WRAPPED_DIGITS = f"{_DIGIT}(?:(?:{_WRAP})?{_DIGIT}){{{MIN_ENCODED_LENGTH - 1},}}"
+_PADDING = f"(?:=?{_WRAP}==?(?!=)|=?=?)"
+# Digits on one line or several. The letter of an escaped line break is not the first of them.
+_ENCODED_RUN = re.compile(rf"(?:(?<!{_DIGIT})|(?<=\\[rn]))(?!(?<=\\)[rn]){_WRAPPED_DIGITS}+{_PADDING}")
+_ENCODED_LINE = re.compile(f"(?:{_WRAP})?(?P<digits>{_DIGIT}+=*|=+)")
 # Every text with a span matches this. Arrow tests it in one linear pass, which spares most texts the rest.
-_ANY_CANDIDATE = "|".join([ASSIGNMENT, ACCESS_KEY, "-----BEGIN ", _ENCODED_RUN.pattern])
+_ANY_CANDIDATE = "|".join([ASSIGNMENT, ACCESS_KEY, "-----BEGIN ", _WRAPPED_DIGITS])
 
 
 class Span(NamedTuple):
@@ -84,22 +94,63 @@ def _confirmed_spans(text: str) -> list[Span]:
     def dotted(match: re.Match) -> str:
         return claim(match, "signed_token", signature_algorithm(match["header"], match["signature"]))
 
-    for match in _ENCODED_RUN.finditer(_DOTTED_TOKEN.sub(dotted, _ARMOURED.sub(armoured, text))):
-        data = decode_candidate(match[0])
-        if key_format := private_key_format(data):
-            spans.append(Span("private_key", *match.span(), key_format))
-        elif hidden_kind := _hidden_kind(data):
-            spans.append(Span("encoded", *match.span(), hidden_kind))
+    rest = _DOTTED_TOKEN.sub(dotted, _ARMOURED.sub(armoured, text))
+    for run in _ENCODED_RUN.finditer(rest):
+        spans += _decoded_spans(list(_ENCODED_LINE.finditer(rest, *run.span())))
     return spans
 
 
-def _hidden_kind(data: bytes) -> str | None:
-    """The kind of the first credential in decoded text. Each decoding shortens the text, so the nesting ends."""
+def _decoded_spans(lines: Sequence[re.Match]) -> Iterator[Span]:
+    """The keys and hidden credentials in consecutive lines of digits, joined or one by one. None share a line."""
+    alone = [range(at, at + 1) for at in range(len(lines))]
+    joined = [part for part in dict.fromkeys(_wrappings([len(line["digits"]) for line in lines])) if len(part) > 1]
+    decoded = {part: decode_candidate("".join(lines[at]["digits"] for at in part)) for part in [*joined, *alone]}
+    claimed, read = set(), set()
+
+    def claim(part: range, kind: str, confirmed_as: str) -> Span:
+        claimed.update(part)
+        return Span(kind, lines[part[0]].start("digits"), lines[part[-1]].end(), confirmed_as)
+
+    for part, data in decoded.items():
+        if claimed.isdisjoint(part) and (key_format := private_key_format(data)):
+            yield claim(part, "private_key", key_format)
+
+    own_kinds = [_hidden_kind(_as_text(decoded[part])) for part in alone]
+    for part in joined:
+        # A line is searched in one joined text only, or the work would multiply with each level of nesting.
+        if claimed.isdisjoint(part) and read.isdisjoint(part) and (text := _as_text(decoded[part])):
+            read.update(part)
+            if not all(own_kinds[at] for at in part) and (hidden_kind := _hidden_kind(text)):
+                yield claim(part, "encoded", hidden_kind)
+    for part, hidden_kind in zip(alone, own_kinds):
+        if hidden_kind and claimed.isdisjoint(part):
+            yield claim(part, "encoded", hidden_kind)
+
+
+def _wrappings(widths: Sequence[int]) -> Iterator[range]:
+    """The lines that may spell one value: all of them, or those of one width with the shorter ones at their ends.
+
+    A line at either end may be a word of the surrounding text, so each is tried with and without.
+    """
+    yield from (range(*ends) for ends in product((0, 1), (len(widths), len(widths) - 1)))
+    end = 0
+    for width, equal in groupby(widths):
+        start, end = end, end + len(list(equal))
+        head = start > 0 and widths[start - 1] < width
+        tail = end < len(widths) and widths[end] < width
+        yield from (range(*ends) for ends in product((start - head, start), (end + tail, end)))
+
+
+def _as_text(data: bytes) -> str:
     try:
-        text = data.decode()
+        return data.decode()
     except UnicodeDecodeError:
-        return None
-    return next((span.kind for span in find_secrets(text) if span.kind != "hex"), None)
+        return ""
+
+
+def _hidden_kind(text: str) -> str | None:
+    """The kind of the first credential in decoded text. Each decoding shortens the text, so the nesting ends."""
+    return next((span.kind for span in find_secrets(text) if span.kind != "hex"), None) if text else None
 
 
 def _scan_texts(batches: Batches) -> Portions:

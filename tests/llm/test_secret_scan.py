@@ -121,6 +121,40 @@ def test_signed_tokens_and_credentials_inside_encodings():
     ]
 
 
+def test_the_shortest_credentials_are_found_in_base64(spark):
+    kinds = {"token=abcdefgh": "assign", "password=not-real": "assign", "AKIA" + "MADEUP00" * 2: "access"}
+    spelt = [(b64(plain.encode()).rstrip("="), kind) for plain, kind in kinds.items()]
+    spelt += [(textwrap.fill(text, 8), kind) for text, kind in spelt]
+    found = scan_secrets(documents(spark, [(number, text) for number, (text, _) in enumerate(spelt)]))
+    expected = [(number, "encoded", 0, len(text), kind) for number, (text, kind) in enumerate(spelt)]
+    assert bag(found.selectExpr("doc_id", "inline(spans)")) == Counter(expected)
+
+
+@pytest.mark.parametrize("key_format", KEYS)
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", "\n    "])
+@pytest.mark.parametrize("width", [16, 30, 64, 76])
+def test_a_wrapped_key_needs_no_armour(key_format, line_break, width):
+    spelt, cut_short = (line_break.join(textwrap.wrap(b64(KEYS[key_format][:end]), width)) for end in (None, -3))
+    for before in ("", "key: ", f"key:{line_break}", f"a{line_break}key{line_break}"):
+        text = f"{before}{spelt}{line_break}the{line_break}end"
+        assert confirmed(text) == [Span("private_key", len(before), len(before + spelt), key_format)]
+    assert confirmed(cut_short) == []
+
+
+def test_a_credential_may_cross_lines_but_those_on_their_own_lines_stay_apart():
+    wrapped = textwrap.fill(b64(b"x " * 25 + b"password=not-a-real-one"), 76)
+    assert confirmed(wrapped) == [Span("encoded", 0, len(wrapped), "assign")]
+    line = b64(b"password=not-a-real-one!")
+    assert [span[1:3] for span in confirmed(f"{line}\n{line}")] == [(0, 32), (33, 65)]
+
+
+@pytest.mark.parametrize("data, found", [(b"token=abcdefgh", 1), (b"nothing to see", 0)])
+def test_deeply_nested_wrapping_is_followed_to_its_end(data, found):
+    for _ in range(20):
+        data = base64.encodebytes(data)
+    assert len(confirmed(data.decode())) == found
+
+
 @given(st.sampled_from(list(KEYS.values())), st.integers(0, 40), st.binary(max_size=6))
 @examples(deadline=None, database=None, max_examples=300)
 def test_damaged_keys_never_break_the_parser(key, place, damage):
