@@ -9,7 +9,7 @@ weight and depart from it only as far as their own examples demand, so a few lab
 
 import math
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -43,16 +43,15 @@ MAX_ALLOWANCE = 5.0
 GRADIENT_STEPS = 200
 NEGLIGIBLE_WEIGHT = 0.05
 
-_EXAMPLE = "toxic boolean, characters long, words array<string>, contexts array<long>"
+_EXAMPLE = "toxic boolean, characters long, words array<string>"
 
 
 class _Example(NamedTuple):
-    """A labelled text, reduced to its mentions of candidates: their words, and a hash of each one's neighbours."""
+    """A labelled text, reduced to the words of the mentions that its weights are fitted on."""
 
     toxic: bool
     characters: int
     words: Sequence[str]
-    contexts: Sequence[int]
 
 
 def learn_lexicon(
@@ -77,11 +76,12 @@ def learn_lexicon(
     with scratch_scope():
         texts = materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "examples")
         harmless_mentions = _candidates(texts, start, min_support, max_candidates)
+        toxic_contexts = _toxic_contexts(texts, frozenset(harmless_mentions))
         ranks = {term: rank for rank, term in enumerate({**start.insults, **harmless_mentions})}
         examples = [_Example(*row) for row in map_batches(texts, partial(_find_mentions, ranks), _EXAMPLE).collect()]
     if len({example.toxic for example in examples if example.characters}) < 2:
         return start
-    return _fitted(start, _accepted_terms(start, examples, harmless_mentions), examples)
+    return _fitted(start, _accepted_terms(start, examples, toxic_contexts, harmless_mentions), examples)
 
 
 def _candidates(texts: DataFrame, start: Lexicon, min_support: int, limit: int) -> dict[str, int]:
@@ -111,6 +111,30 @@ def _count_terms(batches: Batches) -> Portions:
         yield list(in_all), *([counts.get(term, 0) for term in in_all] for counts in (support, in_toxic, in_all))
 
 
+def _toxic_contexts(texts: DataFrame, candidates: frozenset[str]) -> Counter[str]:
+    """The number of different contexts that each candidate has in the whole texts of the toxic examples."""
+    contexts = map_batches(texts.where("toxic"), partial(_find_contexts, candidates), "term string, context long")
+    return Counter(dict(contexts.distinct().groupBy("term").count().collect()))
+
+
+def _find_contexts(candidates: frozenset[str], batches: Batches) -> Portions:
+    """Candidates and their contexts. A word gives one per text, just as it counts once in a harmless text."""
+    for batch in text_slices(batches):
+        mentions = set()
+        for text in batch["text"].to_pylist():
+            words, greatest = WORDS.findall(text.lower()), {}
+            for place, word in enumerate(words):
+                greatest[word] = max(greatest.get(word, 0), _context(words, place))
+            mentions.update(greatest.items())
+        found = [(term, at) for word, at in mentions for term in terms_of(word, STEM_LENGTHS) if term in candidates]
+        yield [term for term, _ in found], [context for _, context in found]
+
+
+def _context(words: Sequence[str], place: int) -> int:
+    """A hash of a word and its two neighbours."""
+    return zlib.crc32(" ".join(words[max(place - 1, 0) : place + 2]).encode())
+
+
 def _find_mentions(ranks: Mapping[str, int], batches: Batches) -> Portions:
     """The columns of `_Example`, with each text's strongest different mentions of the ranked terms."""
     for batch in text_slices(batches):
@@ -121,33 +145,24 @@ def _find_mentions(ranks: Mapping[str, int], batches: Batches) -> Portions:
             for word in set(chain.from_iterable(word_lists))
             if (found := [ranks[term] for term in terms_of(word, STEM_LENGTHS) if term in ranks])
         }
-        mentioned, contexts = [], []
+        mentioned = []
         for words in word_lists:
             mentions = {
-                (rank_of[word], word, zlib.crc32(" ".join(words[max(place - 1, 0) : place + 2]).encode()))
-                for place, word in enumerate(words)
-                if word in rank_of
+                (rank_of[word], word, _context(words, place)) for place, word in enumerate(words) if word in rank_of
             }
-            strongest = nsmallest(FITTED_MENTIONS, mentions)
-            mentioned.append([word for _, word, _ in strongest])
-            contexts.append([context for _, _, context in strongest])
-        yield batch["toxic"], list(map(len, texts)), mentioned, contexts
+            mentioned.append([word for _, word, _ in nsmallest(FITTED_MENTIONS, mentions)])
+        yield batch["toxic"], list(map(len, texts)), mentioned
 
 
-def _accepted_terms(start: Lexicon, examples: Sequence[_Example], harmless_mentions: Mapping[str, int]) -> list[str]:
+def _accepted_terms(
+    start: Lexicon, examples: Sequence[_Example], contexts: Counter[str], harmless_mentions: Mapping[str, int]
+) -> list[str]:
     """The candidates with enough evidence. Of a stem and a term under it, only the better supported is taken."""
-    contexts = defaultdict(set)
-    for example in examples:
-        if example.toxic:
-            for word, context in dict(zip(example.words, example.contexts)).items():
-                for term in terms_of(word, STEM_LENGTHS):
-                    contexts[term].add(context)
-
     characters = [example.characters for example in examples]
     by_chance = np.average([example.toxic for example in examples], weights=characters)
     precision = max(INSULT_PRECISION, (1 + by_chance) / 2)
     in_favour, against = math.log(precision / by_chance), math.log((1 - by_chance) / (1 - precision))
-    evidence = {term: in_favour * len(contexts[term]) - against * count for term, count in harmless_mentions.items()}
+    evidence = {term: in_favour * contexts[term] - against * count for term, count in harmless_mentions.items()}
 
     def stems_over(term: str) -> set[str]:
         return set(terms_of(term.removesuffix(STEM_MARK), STEM_LENGTHS)[1:]) - {term}

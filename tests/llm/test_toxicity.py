@@ -10,7 +10,7 @@ import pytest
 
 from ledgerloom.llm import jobs
 from ledgerloom.llm.abuse_grammar import ClauseMatcher, Lexicon
-from ledgerloom.llm.lexicon_learning import MAX_ALLOWANCE, learn_lexicon
+from ledgerloom.llm.lexicon_learning import FITTED_MENTIONS, MAX_ALLOWANCE, learn_lexicon
 from ledgerloom.llm.toxicity import drop_toxic, score_toxicity
 from ledgerloom.llm.transducers import Arc, Transducer
 from tests.builders import frame
@@ -81,6 +81,15 @@ def test_learning_finds_stems_and_leaves_out_what_only_keeps_them_company(spark)
     assert score("a moron", lexicon) < 0.3 < score("a moron")
 
 
+def test_a_word_in_many_contexts_does_not_crowd_out_a_rarer_insult(spark):
+    rants = [" zorgblat ".join(prose(number, 2 * FITTED_MENTIONS).split()) for number in range(20)]
+    toxic = [(number, f"{rant} quibfyx" if number < 10 else rant) for number, rant in enumerate(rants)]
+    clean = [(number, prose(number, 200)) for number in range(20, 120)]
+    labels = frame(spark, "doc_id long, toxic int", [(number, int(number < 20)) for number in range(120)])
+    lexicon = learn_lexicon(documents(spark, [*toxic, *clean]), labels)
+    assert lexicon.insults.keys() - Lexicon().insults.keys() == {"zorgblat", "quibfyx"}
+
+
 def test_without_examples_the_starting_lexicon_stands(spark):
     assert learn_lexicon(documents(spark, []), frame(spark, "doc_id long, toxic int", [])) == Lexicon()
     assert listed(score_toxicity(documents(spark, []), Lexicon())) == []
