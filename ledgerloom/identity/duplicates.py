@@ -30,6 +30,7 @@ def near_duplicate_clients(clients: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of clients born on the same day whose full names, case aside, are `max_edits` or fewer apart.
 
     Different names are matched first. Only the names that match are then turned back into their clients.
+    Clients and matches both grow with the table and compress well, so neither is ever broadcast.
     """
     name = F.lower(F.concat("first_name", F.lit(" "), "last_name")).alias("name")
     named = clients.select("client_number", "date_of_birth", name).dropna()
@@ -41,7 +42,7 @@ def near_duplicate_clients(clients: DataFrame, max_edits: int = 2) -> DataFrame:
     matches = materialize(similar_texts(named, "date_of_birth", "name", max_edits).unionByName(namesakes), "names")
     for side in ("a", "b"):
         bearers = named.withColumnsRenamed({"client_number": side, "name": f"text_{side}"})
-        matches = many_to_many_join(bearers, matches, ["date_of_birth", f"text_{side}"])
+        matches = many_to_many_join(bearers, matches, ["date_of_birth", f"text_{side}"], may_broadcast=False)
 
     return matches.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("client_a"),

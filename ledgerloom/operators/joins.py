@@ -4,6 +4,9 @@ If either side's input is under Spark's broadcast threshold, the join is left to
 key is cut into slices in proportion to its share of the rows, and its partners are repeated once per slice.
 Adaptive execution cannot be relied on for this: it leaves a skewed join alone when one side is an aggregate
 on the join key, as most lookups are.
+
+Spark judges a side by its compressed files, however many rows it makes of them, and builds a broadcast in one
+process. With `may_broadcast=False`, a join whose sides far outweigh their files is sliced and shuffled at any size.
 """
 
 import math
@@ -33,6 +36,7 @@ def skew_safe_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
     weight: str | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` for a lookup with few rows per key and rows with any number.
 
@@ -43,17 +47,19 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     salt = []
-    if not (is_small(lookup) or is_small(rows)):
+    if not (may_broadcast and (is_small(lookup) or is_small(rows))):
         rows, lookup, salt = _sliced(rows, lookup, on, "_slice", rows if keys_like is None else keys_like, weight)
-    return rows.join(lookup, [*on, *salt], how).drop(*salt)
+    return rows.join(lookup if may_broadcast else lookup.hint("merge"), [*on, *salt], how).drop(*salt)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], may_broadcast: bool = True) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
-    if is_small(left) or is_small(right):
+    if may_broadcast and (is_small(left) or is_small(right)):
         return left.join(right, list(on))
     sliced_left, repeated_right, left_salt = _sliced(left, right, on, "_left_slice", left)
     sliced_right, repeated_left, right_salt = _sliced(repeated_right, sliced_left, on, "_right_slice", right)
+    if not may_broadcast:
+        sliced_right = sliced_right.hint("merge")
     return repeated_left.join(sliced_right, [*on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 

@@ -38,7 +38,8 @@ def similar_texts(
     common = materialize(owners.where(F.col("texts") > F.col("size") * texts_per_character).select(_MATCH), "pieces")
 
     rare_pieces = skew_safe_join(pieces, common, _MATCH, "left_anti")
-    by_pieces = skew_safe_join(_side(stretches, "text_b"), _side(rare_pieces, "text_a"), _MATCH)
+    # Spark takes the signatures for no larger than the file of their texts, and would broadcast millions of them.
+    by_pieces = skew_safe_join(_side(stretches, "text_b"), _side(rare_pieces, "text_a"), _MATCH, may_broadcast=False)
 
     crowded = skew_safe_join(stretches, common, _MATCH, "left_semi").select("block", "text").distinct()
     variants = _deletions(_spread(crowded), max_edits)

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads."""
+"""Counting the rows that Spark reads and moves."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def rows_scanned(spark: SparkSession, scan: str, work: Callable[[], object]) -> int:
     """How many rows the scans whose description holds `scan` put out during some work, by Spark's own metrics."""
+    return _metric_total(spark, "Scan", "number of output rows", work, scan)
+
+
+def rows_broadcast(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows were broadcast during some work."""
+    return _metric_total(spark, "BroadcastExchange", "number of output rows", work)
+
+
+def _metric_total(spark: SparkSession, kind: str, name: str, work: Callable[[], object], holding: str = "") -> int:
+    """The sum of the named metric over the plan nodes of a kind whose description holds some text."""
     store = spark._jsparkSession.sharedState().statusStore()
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -22,9 +32,9 @@ def rows_scanned(spark: SparkSession, scan: str, work: Callable[[], object]) ->
     for execution in range(before + 1, last_execution()):
         if store.execution(execution).isEmpty():
             continue
-        nodes = [node for node in as_java(store.planGraph(execution).allNodes()) if node.name().startswith("Scan")]
-        metrics = [metric for node in nodes if scan in node.desc() for metric in as_java(node.metrics())]
-        wanted = {metric.accumulatorId() for metric in metrics if metric.name() == "number of output rows"}
+        nodes = [node for node in as_java(store.planGraph(execution).allNodes()) if node.name().startswith(kind)]
+        metrics = [metric for node in nodes if holding in node.desc() for metric in as_java(node.metrics())]
+        wanted = {metric.accumulatorId() for metric in metrics if metric.name() == name}
         values = as_java(store.executionMetrics(execution).toSeq()) if wanted else []
         counts |= {pair._1(): int(pair._2().replace(",", "")) for pair in values if pair._1() in wanted}
     return sum(counts.values())

@@ -1,8 +1,12 @@
 """All names and contact details here are made up."""
 
+from pyspark.sql import functions as F
+
 from ledgerloom.identity import duplicates, groups
+from ledgerloom.runtime.scratch import materialize
 from tests.builders import UNKNOWN_KEY, account, client, day, star_of, transaction
 from tests.comparison import listed
+from tests.measuring import rows_broadcast
 
 BORN = day("1980-05-05")
 
@@ -42,6 +46,18 @@ def test_near_duplicates_ignore_case_and_count_a_swap_as_two_edits(spark):
     ]
 
 
+def test_near_duplicates_broadcast_neither_signatures_nor_clients_nor_matches(spark):
+    in_pairs = spark.range(2_000).select(
+        F.format_string("C%04d", "id").alias("client_number"),
+        F.md5(F.floor(F.col("id") / 2).cast("string")).alias("first_name"),
+        F.when(F.col("id") % 2 == 0, "Lee").otherwise("Lea").alias("last_name"),
+        F.lit(BORN).alias("date_of_birth"),
+    )
+    clients, found = materialize(in_pairs, "clients"), []
+    assert rows_broadcast(spark, lambda: found.extend(listed(duplicates.near_duplicate_clients(clients)))) < 200
+    assert sorted(found) == [(f"C{key:04}", f"C{key + 1:04}", BORN, 1) for key in range(0, 2_000, 2)]
+
+
 def test_only_known_accounts_and_stored_clients_tie_a_group(spark):
     used = [(1, 1), (2, 1), (2, 2), (3, 2), (3, 3), (3, UNKNOWN_KEY), (4, UNKNOWN_KEY), (4, 4), (77, 4), (77, 1)]
     star = star_of(spark, map(client, range(1, 5)), map(account, range(1, 5)), [transaction(*keys) for keys in used])

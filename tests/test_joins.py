@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import increments, joins
 from ledgerloom.operators.increments import possible_matches, unseen
 from ledgerloom.operators.joins import many_to_many_join, skew_safe_join
+from ledgerloom.runtime.scratch import materialize
 from tests.builders import day, frame
 from tests.comparison import bag, listed
+from tests.measuring import rows_broadcast
 
 
 @pytest.fixture
@@ -51,6 +53,14 @@ def test_small_inputs_are_joined_without_slices(spark, capsys):
     assert "_slice" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("join", [skew_safe_join, many_to_many_join])
+def test_small_files_are_sliced_and_shuffled_if_they_may_not_be_broadcast(spark, skewed, lookup, join):
+    joined = join(materialize(skewed, "rows"), materialize(lookup, "lookup"), ["key"], may_broadcast=False)
+    hot_keys = rows_broadcast(spark, lambda: joined)
+    assert 0 < hot_keys < 20
+    assert bag(joined) == bag(skewed.join(lookup, "key"))
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         skew_safe_join(skewed, lookup, ["key"], "full")
