@@ -22,10 +22,13 @@ def upsert_clients(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """
     spec = model.DIM_CLIENT
     complete_calendar(warehouse)
+    # Every event restates its client. Neither the surviving values nor the quarantine depend on how often, so the
+    # extract is read once, and only its different statements are sorted by client and searched for rejections.
     stated = extract.select(*model.STG_CLIENT.columns, *batch_columns(extract))
+    stated = materialize(stated.distinct(), "stated-clients")
     screened = dimensions.screen_clients(cleaning.clean_clients(stated), warehouse.calendar)
     screened = materialize(screened, "incoming-clients")
-    refused = dimensions.rows_behind_rejections(stated, screened, spec).distinct()
+    refused = dimensions.rows_behind_rejections(stated, screened, spec)
     warehouse.quarantine(spec).add(refused, model.STG_CLIENT.columns)
     incoming = accepted(screened)
     if batch_columns(incoming):

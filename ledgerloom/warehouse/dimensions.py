@@ -12,10 +12,14 @@ from ledgerloom.model import TableSpec
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.joins import skew_safe_join
 from ledgerloom.operators.keys import with_consecutive_keys
+from ledgerloom.runtime.scratch import materialize
 from ledgerloom.warehouse.calendar import Calendar
 from ledgerloom.warehouse.quarantine import rejected
 from ledgerloom.warehouse.staging import batch_columns, with_batch_date
 
+# The most rejected clients or accounts that are broadcast to find their raw rows.
+BROADCAST_REJECTIONS = 200_000
+
 
 def screen_clients(clients: DataFrame, calendar: Calendar) -> DataFrame:
     """Reject cleaned clients who signed up off the calendar. An unknown signup date is fine."""
@@ -33,10 +37,18 @@ def screen_accounts(enrollments: DataFrame) -> DataFrame:
 
 
 def rows_behind_rejections(staged: DataFrame, screened: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every raw row of the clients or accounts that screening rejected, with the reason."""
+    """Every raw row of the clients or accounts that screening rejected, with the reason.
+
+    Spark takes the rejections for as many as all screened rows, and would shuffle every staged row to find a few.
+    So they are counted first, for which `screened` should be a written table. If they are too many to broadcast,
+    the staged rows are shuffled once, however often the result is read.
+    """
     members = rejected(screened).select(F.col(spec.business_key).alias("member"), *batch_columns(staged), "reason")
     named = staged.withColumn("member", tidy(spec.business_key))
-    return skew_safe_join(named, members, ["member", *batch_columns(staged)]).drop("member")
+    on = ["member", *batch_columns(staged)]
+    if members.count() <= BROADCAST_REJECTIONS:
+        return named.join(F.broadcast(members), on).drop("member")
+    return materialize(skew_safe_join(named, members, on, may_broadcast=False).drop("member"), "rejected-rows")
 
 
 def unknown_member(spark: SparkSession, batch_date: datetime.date | None = None) -> DataFrame:

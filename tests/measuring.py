@@ -15,6 +15,11 @@ def rows_broadcast(spark: SparkSession, work: Callable[[], object]) -> int:
     return _metric_total(spark, "BroadcastExchange", "number of output rows", work)
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows were written to shuffles during some work."""
+    return _metric_total(spark, "Exchange", "shuffle records written", work)
+
+
 def _metric_total(spark: SparkSession, kind: str, name: str, work: Callable[[], object], holding: str = "") -> int:
     """The sum of the named metric over the plan nodes of a kind whose description holds some text."""
     store = spark._jsparkSession.sharedState().statusStore()

@@ -1,15 +1,19 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.model import DIM_CLIENT, DIM_PRODUCT, FACT_TRANSACTION
+from ledgerloom.model import DIM_CLIENT, DIM_PRODUCT, FACT_TRANSACTION, STG_CLIENT
 from ledgerloom.plans.dimension_merge import update_accounts, upsert_clients
 from ledgerloom.plans.gold_load import GoldLoad
 from ledgerloom.plans.monthly_summary import MonthlySummary
+from ledgerloom.runtime.scratch import materialize
+from ledgerloom.warehouse import dimensions
 from ledgerloom.warehouse.staging import stage
-from tests.builders import batches, day, enrollment, extract, payment
+from tests.builders import batches, day, enrollment, extract, frame, payment
 from tests.comparison import bag, listed
 from tests.failures import Crash, crash_before_publishing
+from tests.measuring import rows_scanned, rows_shuffled
 
 
 def test_clients_are_overwritten_under_their_keys(spark, warehouse):
@@ -41,6 +45,37 @@ def test_clients_are_overwritten_under_their_keys(spark, warehouse):
     assert listed(warehouse.quarantine(DIM_CLIENT).read(), "reason") == [("signup_off_calendar",)]
 
 
+def test_a_client_merge_reads_the_events_once_and_does_not_shuffle_them(spark, settings, no_broadcast, warehouse):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    statements = extract(spark, payment("C1"), payment("C2", signup_date="2062-05-14"), payment(" C2", city="Padded"))
+    events = materialize(statements.crossJoin(spark.range(10_000)).drop("id"), "repeated-events")
+    assert 0 < rows_shuffled(spark, lambda: upsert_clients(warehouse, events)) < 30_000
+    assert rows_scanned(spark, "repeated-events", lambda: upsert_clients(warehouse, events)) == 30_000
+    assert listed(warehouse.read(DIM_CLIENT), "client_number") == [("C1",)]
+    quarantined = warehouse.quarantine(DIM_CLIENT).records(STG_CLIENT.schema)
+    assert bag(quarantined, "client_number", "city") == {("C2", None): 1, (" C2", "Padded"): 1}
+
+
+@pytest.mark.parametrize("are_few", [True, False], ids=["few", "many"])
+def test_staged_rows_are_shuffled_only_for_many_rejections(spark, no_broadcast, monkeypatch, are_few):
+    if not are_few:
+        monkeypatch.setattr(dimensions, "BROADCAST_REJECTIONS", 0)
+    first, second = day("2025-01-01"), day("2025-01-08")
+    rows = [("A1", first), (" A1", first), ("A1", second), ("A2", first), (None, first)] * 100
+    staged = frame(spark, "account_number string, batch_date date", rows)
+    verdicts = [("A1", first, "conflict"), ("A1", second, None), ("A2", first, None)]
+    screened = frame(spark, "account_number string, batch_date date, reason string", verdicts)
+
+    def find():
+        return dimensions.rows_behind_rejections(staged, screened, DIM_PRODUCT)
+
+    assert (rows_shuffled(spark, find) < 100) == are_few
+    assert bag(find(), "account_number", "batch_date", "reason") == {
+        ("A1", first, "conflict"): 100,
+        (" A1", first, "conflict"): 100,
+    }
+
+
 def test_an_older_batch_cannot_undo_a_newer_one(spark, warehouse):
     newer = {
         "2025-01-08": [enrollment(account_balance="2"), enrollment(account="UNKNOWN")],
